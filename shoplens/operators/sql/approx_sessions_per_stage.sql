@@ -1,0 +1,2 @@
+-- Exact distinct sessions per stage; the estimate must lie within 5% of these.
+SELECT stage, stage_order, count(DISTINCT session_id) AS sessions_estimate FROM web_events GROUP BY 1, 2

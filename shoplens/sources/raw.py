@@ -9,45 +9,63 @@ instead of producing silently wrong numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Declared schemas of the raw inputs (nullability is not enforced here).
+_TEXT, _INT, _LONG = StringType(), IntegerType(), LongType()
+_TS, _DATE, _MONEY = TimestampNTZType(), DateType(), DecimalType(18, 2)
+
+
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind, True) for name, kind in fields])
+
+
 RAW_SCHEMAS: dict[str, StructType] = {
-    "web_events": StructType.fromDDL(
-        "event_id bigint, session_id string, channel_id int, stage string, stage_order int, "
-        "stage_timestamp timestamp_ntz, ingested_at timestamp_ntz, page_url string"
+    "web_events": _schema(
+        ("event_id", _LONG), ("session_id", _TEXT), ("channel_id", _INT), ("stage", _TEXT),
+        ("stage_order", _INT), ("stage_timestamp", _TS), ("ingested_at", _TS), ("page_url", _TEXT),
     ),
-    "shop_orders": StructType.fromDDL(
-        "order_id string, customer_id string, order_status string, "
-        "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
-        "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
-        "order_estimated_delivery_date timestamp_ntz, channel_id int, updated_at timestamp_ntz"
+    "shop_orders": _schema(
+        ("order_id", _TEXT), ("customer_id", _TEXT), ("order_status", _TEXT),
+        ("order_purchase_timestamp", _TS), ("order_approved_at", _TS),
+        ("order_delivered_carrier_date", _TS), ("order_delivered_customer_date", _TS),
+        ("order_estimated_delivery_date", _TS), ("channel_id", _INT), ("updated_at", _TS),
     ),
-    "shop_customers": StructType.fromDDL(
-        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
-        "customer_city string, customer_state string"
+    "shop_customers": _schema(
+        ("customer_id", _TEXT), ("customer_unique_id", _TEXT), ("customer_zip_code_prefix", _TEXT),
+        ("customer_city", _TEXT), ("customer_state", _TEXT),
     ),
-    "order_lines": StructType.fromDDL(
-        "order_id string, order_item_id int, product_id string, seller_id string, "
-        "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)"
+    "order_lines": _schema(
+        ("order_id", _TEXT), ("order_item_id", _INT), ("product_id", _TEXT), ("seller_id", _TEXT),
+        ("shipping_limit_date", _TS), ("price", _MONEY), ("freight_value", _MONEY),
     ),
-    "order_payments": StructType.fromDDL(
-        "order_id string, payment_sequential int, payment_type string, payment_installments int, "
-        "payment_value decimal(18,2)"
+    "order_payments": _schema(
+        ("order_id", _TEXT), ("payment_sequential", _INT), ("payment_type", _TEXT),
+        ("payment_installments", _INT), ("payment_value", _MONEY),
     ),
-    "catalog_products": StructType.fromDDL(
-        "product_id string, product_category_name string, product_name_length int, "
-        "product_description_length int, product_photos_qty int, product_weight_g int, "
-        "product_length_cm int, product_height_cm int, product_width_cm int"
+    "catalog_products": _schema(
+        ("product_id", _TEXT), ("product_category_name", _TEXT), ("product_name_length", _INT),
+        ("product_description_length", _INT), ("product_photos_qty", _INT), ("product_weight_g", _INT),
+        ("product_length_cm", _INT), ("product_height_cm", _INT), ("product_width_cm", _INT),
     ),
-    "category_names": StructType.fromDDL("category_name string, category_name_english string"),
-    "channels": StructType.fromDDL(
-        "channel_id int, channel_name string, channel_type string, "
-        "avg_cost_per_session decimal(18,2), acquisition_weight decimal(5,2)"
+    "category_names": _schema(("category_name", _TEXT), ("category_name_english", _TEXT)),
+    "channels": _schema(
+        ("channel_id", _INT), ("channel_name", _TEXT), ("channel_type", _TEXT),
+        ("avg_cost_per_session", _MONEY), ("acquisition_weight", DecimalType(5, 2)),
     ),
-    "ad_spend": StructType.fromDDL(
-        "spend_date date, channel_id int, campaign_id string, spend_amount decimal(18,2), "
-        "reported_at timestamp_ntz"
+    "ad_spend": _schema(
+        ("spend_date", _DATE), ("channel_id", _INT), ("campaign_id", _TEXT), ("spend_amount", _MONEY),
+        ("reported_at", _TS),
     ),
 }
 
