@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
-_FOLDERS = (_HERE / "operators" / "sql", _HERE / "plans" / "sql")
+_FOLDERS = (_HERE / "operators" / "sql", _HERE / "plans" / "sql", _HERE / "streaming" / "sql")
 
 
 def sql_specs() -> dict[str, str]:
