@@ -66,13 +66,17 @@ def _feature_stages(categorical: list[str], numeric: list[str]) -> list:
 FIRST_ORDER_NUMERIC = ["first_day_orders", "log_first_revenue", "first_month", "first_weekday"]
 
 
+def churn_pipeline() -> Pipeline:
+    """Logistic regression of 180-day churn (``label``) on first-order traits."""
+    return Pipeline(
+        stages=[*_feature_stages(["channel"], FIRST_ORDER_NUMERIC), LogisticRegression(maxIter=50, regParam=0.01)]
+    )
+
+
 def churn_propensity(features: DataFrame) -> DataFrame:
     """Fit churn on eligible persons; score persons not yet eligible with a churn probability."""
     train = features.where("eligible").withColumn("label", F.col("is_churned").cast("double"))
-    pipeline = Pipeline(
-        stages=[*_feature_stages(["channel"], FIRST_ORDER_NUMERIC), LogisticRegression(maxIter=50, regParam=0.01)]
-    )
-    model = pipeline.fit(train)
+    model = churn_pipeline().fit(train)
     scored = model.transform(features.where(~F.col("eligible")))
     return scored.select(
         "user_key",
@@ -84,7 +88,8 @@ def churn_propensity(features: DataFrame) -> DataFrame:
 
 def early_value(features: DataFrame) -> DataFrame:
     """Fit 180-day revenue on eligible persons; predict it for persons not yet eligible."""
-    train = features.where("eligible").withColumn("label", F.col("revenue_window").cast("double"))
+    revenue = F.coalesce(F.col("revenue_window"), F.lit(0)).cast("double")
+    train = features.where("eligible").withColumn("label", revenue)
     pipeline = Pipeline(
         stages=[*_feature_stages(["channel"], FIRST_ORDER_NUMERIC), LinearRegression(maxIter=50, regParam=0.1)]
     )
@@ -139,15 +144,19 @@ def session_paths(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
     )
 
 
+def session_pipeline() -> Pipeline:
+    """Logistic regression of a session's purchase (``label``) on its pre-purchase stage path."""
+    numeric = [f"reached_{s}" for s in PATH_STAGES] + [f"log_n_{s}" for s in PATH_STAGES] + ["log_minutes"]
+    return Pipeline(
+        stages=[VectorAssembler(inputCols=numeric, outputCol="features"), LogisticRegression(maxIter=50, regParam=0.01)]
+    )
+
+
 def session_purchase_propensity(spark: SparkSession, tables_dir: str, idle_minutes: int = 30) -> DataFrame:
     """Purchase probability of open sessions, learned from the stage paths of ended sessions."""
     paths = session_paths(RawTables(spark, tables_dir).web_events, idle_minutes)
-    numeric = [f"reached_{s}" for s in PATH_STAGES] + [f"log_n_{s}" for s in PATH_STAGES] + ["log_minutes"]
     train = paths.where(~F.col("open")).withColumn("label", F.col("bought").cast("double"))
-    pipeline = Pipeline(
-        stages=[VectorAssembler(inputCols=numeric, outputCol="features"), LogisticRegression(maxIter=50, regParam=0.01)]
-    )
-    model = pipeline.fit(train)
+    model = session_pipeline().fit(train)
     scored = model.transform(paths.where("open"))
     return scored.select("session_id", vector_to_array("probability")[1].alias("purchase_probability"))
 

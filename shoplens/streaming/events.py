@@ -259,8 +259,13 @@ def decide_open_windows(events: DataFrame, decided: DataFrame) -> DataFrame:
     carts = (
         rows.where(F.col("stage") == "add_to_cart")
         .groupBy("session_id")
-        .agg(F.min_by(F.struct("stage_timestamp", "channel_id"), F.struct("stage_timestamp", "channel_id")).alias("_c"))
-        .select("session_id", F.col("_c.stage_timestamp").alias("cart_time"), F.col("_c.channel_id").alias("channel_id"))
+        .agg(
+            F.min("stage_timestamp").alias("cart_time"),
+            # Ties on the cart time go to the smallest channel id, NULL last.
+            F.min_by("channel_id", F.struct("stage_timestamp", F.coalesce("channel_id", F.lit(2**31 - 1)))).alias(
+                "channel_id"
+            ),
+        )
     )
     purchases = rows.where(F.col("stage") == "purchase").select("session_id", F.col("stage_timestamp").alias("_p"))
     hits = (

@@ -1,5 +1,8 @@
 -- Each event id once, with the earliest landing time among its copies.
-SELECT event_id, arg_min(session_id, ingested_at) AS session_id, arg_min(channel_id, ingested_at) AS channel_id,
-       arg_min(stage, ingested_at) AS stage, arg_min(stage_order, ingested_at) AS stage_order,
-       arg_min(stage_timestamp, ingested_at) AS stage_timestamp, min(ingested_at) AS first_ingested_at
-FROM web_events GROUP BY event_id
+WITH r AS (
+  SELECT event_id, session_id, channel_id, stage, stage_order, stage_timestamp,
+         min(ingested_at) OVER (PARTITION BY event_id) AS first_ingested_at,
+         row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS k
+  FROM web_events
+)
+SELECT event_id, session_id, channel_id, stage, stage_order, stage_timestamp, first_ingested_at FROM r WHERE k = 1
