@@ -144,16 +144,22 @@ def load_lookup_csvs(spark: SparkSession, paths: dict[str, str], warehouse: str)
 
 
 def upsert_latest(
-    batch: DataFrame, table: str, warehouse: str, keys: Sequence[str], version_column: str
+    batch: DataFrame,
+    table: str,
+    warehouse: str,
+    keys: Sequence[str],
+    version_column: str,
+    full_reload: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` keeping, per key, the row with the greatest ``version_column``.
 
     Rows tied on the version are copies. The merge is a grouped ``max_by`` over
     the stored rows and the batch, so batch order and replays do not matter.
+    ``full_reload`` ignores what is stored and rebuilds the table from ``batch``.
     """
     spark = batch.sparkSession
     combined = batch
-    if spark.catalog.tableExists(table):
+    if not full_reload and spark.catalog.tableExists(table):
         combined = spark.table(table).select(*batch.columns).unionByName(batch)
     rest = [c for c in batch.columns if c not in keys and c != version_column]
     merged = combined.groupBy(*keys).agg(
@@ -163,11 +169,11 @@ def upsert_latest(
     return replace_table(out, table, warehouse)
 
 
-def append_distinct(batch: DataFrame, table: str, warehouse: str) -> DataFrame:
+def append_distinct(batch: DataFrame, table: str, warehouse: str, full_reload: bool = False) -> DataFrame:
     """Add ``batch`` rows to ``table`` unless an equal row is already stored (replays are harmless)."""
     spark = batch.sparkSession
     combined = batch
-    if spark.catalog.tableExists(table):
+    if not full_reload and spark.catalog.tableExists(table):
         combined = spark.table(table).select(*batch.columns).unionByName(batch)
     return replace_table(combined.distinct(), table, warehouse)
 
@@ -183,27 +189,34 @@ def order_snapshot_is_bad(statuses: Sequence[str] = ORDER_STATUSES):
 
 
 def merge_order_snapshots(
-    batch: DataFrame, warehouse: str, table: str = "current_orders", quarantine: str = "order_snapshot_quarantine"
+    batch: DataFrame,
+    warehouse: str,
+    table: str = "current_orders",
+    quarantine: str = "order_snapshot_quarantine",
+    full_reload: bool = False,
 ) -> DataFrame:
     """Upsert one batch of order snapshots; rows failing validation go to the quarantine table."""
     bad = order_snapshot_is_bad()
-    append_distinct(batch.where(bad), quarantine, warehouse)
-    return upsert_latest(batch.where(~bad), table, warehouse, ["order_id"], "updated_at")
+    append_distinct(batch.where(bad), quarantine, warehouse, full_reload)
+    return upsert_latest(batch.where(~bad), table, warehouse, ["order_id"], "updated_at", full_reload)
 
 
 def ingest_order_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge all order snapshot rows into the current-orders table and return it."""
+    """Rebuild the current-orders table from all order snapshot rows and return it."""
     raw = RawTables(spark, tables_dir)
-    return merge_order_snapshots(raw.shop_orders, _warehouse(spark, warehouse))
+    return merge_order_snapshots(raw.shop_orders, _warehouse(spark, warehouse), full_reload=True)
 
 
-def merge_spend_reports(batch: DataFrame, warehouse: str, table: str = "daily_ad_spend") -> DataFrame:
+def merge_spend_reports(
+    batch: DataFrame, warehouse: str, table: str = "daily_ad_spend", full_reload: bool = False
+) -> DataFrame:
     """Upsert one batch of campaign reports into the daily spend table; the latest report wins."""
     cols = ["spend_date", "campaign_id", "channel_id", "spend_amount", "reported_at"]
-    return upsert_latest(batch.select(*cols), table, warehouse, ["spend_date", "campaign_id"], "reported_at")
+    keys = ["spend_date", "campaign_id"]
+    return upsert_latest(batch.select(*cols), table, warehouse, keys, "reported_at", full_reload)
 
 
 def merge_ad_spend_reports(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Merge all campaign spend reports into the daily spend table and return it."""
+    """Rebuild the daily spend table from all campaign spend reports and return it."""
     raw = RawTables(spark, tables_dir)
-    return merge_spend_reports(raw.ad_spend, _warehouse(spark, warehouse))
+    return merge_spend_reports(raw.ad_spend, _warehouse(spark, warehouse), full_reload=True)
