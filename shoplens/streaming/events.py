@@ -227,7 +227,7 @@ def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         state.setTimeoutTimestamp((cart + ALERT_WINDOW_US) // 1000)
 
 
-def cart_alert_decisions(events: DataFrame, lateness: str = "3 days") -> DataFrame:
+def cart_alert_decisions(events: DataFrame, lateness: str = "4 days") -> DataFrame:
     """Streaming decisions, one per session with a cart: alerted when no purchase in 30 minutes.
 
     A session's window closes when the event-time watermark (latest event time
@@ -277,22 +277,33 @@ def decide_open_windows(events: DataFrame, decided: DataFrame) -> DataFrame:
     return carts.join(hits, "session_id", "left_anti")
 
 
-def streaming_cart_abandonment_alerts(spark: SparkSession, tables_dir: str, lateness: str = "3 days") -> DataFrame:
-    """Alerts for sessions that added to cart and bought nothing within 30 minutes."""
-    run = run_folder(spark, "cart_alerts")
-    target = f"{run}/decisions"
-    decisions = cart_alert_decisions(table_stream(spark, tables_dir, "web_events"), lateness)
-    query = (
-        decisions.writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
-        .option("checkpointLocation", f"{run}/checkpoint")
+def start_cart_alerts(events: DataFrame, target: str, checkpoint: str, lateness: str = "4 days"):
+    """Start the alert stream; each micro-batch's decisions go to partition ``batch_id`` of ``target``."""
+    return (
+        cart_alert_decisions(events, lateness)
+        .writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(query)
+
+
+def alerts_at_end_of_input(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:
+    """Alerts decided by the stream plus those of windows still open when the input ended."""
     decided = read_batches(spark, target, DECISION_SCHEMA)
     streamed = decided.where("alerted").select(
         "session_id", "channel_id", F.timestamp_micros("cart_us").cast("timestamp_ntz").alias("cart_time")
     )
-    events = spark.read.schema(RAW_SCHEMAS["web_events"]).parquet(f"{tables_dir.rstrip('/')}/web_events.parquet")
     closing = decide_open_windows(events, decided).select("session_id", "channel_id", "cart_time")
     return streamed.unionByName(closing)
+
+
+def streaming_cart_abandonment_alerts(spark: SparkSession, tables_dir: str, lateness: str = "4 days") -> DataFrame:
+    """Alerts for sessions that added to cart and bought nothing within 30 minutes."""
+    run = run_folder(spark, "cart_alerts")
+    query = start_cart_alerts(
+        table_stream(spark, tables_dir, "web_events"), f"{run}/decisions", f"{run}/checkpoint", lateness
+    )
+    run_until_caught_up(query)
+    events = spark.read.schema(RAW_SCHEMAS["web_events"]).parquet(f"{tables_dir.rstrip('/')}/web_events.parquet")
+    return alerts_at_end_of_input(spark, f"{run}/decisions", events)

@@ -67,21 +67,29 @@ def order_state_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def run_order_changes(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """Run the change stream over the snapshot landing and return the change log."""
-    run = run_folder(spark, job)
-    target = f"{run}/changes"
-    query = (
-        order_state_changes(table_stream(spark, tables_dir, "shop_orders"))
+def start_order_changes(snapshots: DataFrame, target: str, checkpoint: str):
+    """Start the change stream from a snapshot stream; the change log goes to ``target``."""
+    return (
+        order_state_changes(snapshots)
         .writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
-        .option("checkpointLocation", f"{run}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    run_until_caught_up(query)
+
+
+def read_changes(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, CHANGE_SCHEMA)
 
 
+def run_order_changes(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Run the change stream over the snapshot landing and return the change log."""
+    run = run_folder(spark, job)
+    query = start_order_changes(table_stream(spark, tables_dir, "shop_orders"), f"{run}/changes", f"{run}/checkpoint")
+    run_until_caught_up(query)
+    return read_changes(spark, f"{run}/changes")
+
+
 def status_counts(changes: DataFrame) -> DataFrame:
     """Orders per current status (NULL a group) from the signed change log."""
     return (
