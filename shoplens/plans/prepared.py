@@ -60,11 +60,14 @@ def customer_persons(shop_customers: DataFrame) -> DataFrame:
     """``customer_id`` → person (``user_key``) and the state stored on that row.
 
     Rows repeating a ``customer_id`` are copies; a plain distinct removes them
-    without a per-key buffer.
+    without a per-key buffer. Partitioning on ``customer_id`` first lets the
+    distinct and the joins on ``customer_id`` that follow share one shuffle.
     """
-    return shop_customers.select(
-        "customer_id", F.col("customer_unique_id").alias("user_key"), "customer_state"
-    ).distinct()
+    return (
+        shop_customers.select("customer_id", F.col("customer_unique_id").alias("user_key"), "customer_state")
+        .repartition("customer_id")
+        .distinct()
+    )
 
 
 def order_payment_totals(order_payments: DataFrame) -> DataFrame:

@@ -99,9 +99,14 @@ def build_fact_orders(shop_orders: DataFrame, shop_customers: DataFrame, order_p
 
 
 def order_lines_once(order_lines: DataFrame) -> DataFrame:
-    """Order lines with repeated ``(order_id, order_item_id)`` rows counted once."""
-    return order_lines.select("order_id", "order_item_id", "product_id", "price").dropDuplicates(
-        ["order_id", "order_item_id"]
+    """Order lines with repeated ``(order_id, order_item_id)`` rows counted once.
+
+    Partitioned on ``order_id`` so the joins to orders that follow reuse the shuffle.
+    """
+    return (
+        order_lines.select("order_id", "order_item_id", "product_id", "price")
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "order_item_id"])
     )
 
 
