@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.common import broadcast_if_small
 from shoplens.sources.raw import RawTables
 
 
@@ -49,7 +50,7 @@ def validate_raw_tables(raw: RawTables) -> DataFrame:
              ("web_events", "shop_orders", "shop_customers", "order_lines", "order_payments",
               "catalog_products", "category_names", "channels", "ad_spend")]
     order_ids = raw.shop_orders.select("order_id").distinct()
-    channel_ids = raw.channels.select("channel_id")
+    channel_ids = broadcast_if_small(raw.channels.select("channel_id"))
     products = raw.catalog_products.select("product_id")
     for table in ("order_lines", "order_payments"):
         orphans = raw.table(table).join(order_ids, "order_id", "left_anti")
@@ -58,7 +59,7 @@ def validate_raw_tables(raw: RawTables) -> DataFrame:
                              raw.order_lines.join(products, "product_id", "left_anti")))
     for table in ("web_events", "shop_orders", "ad_spend"):
         unknown = raw.table(table).where(F.col("channel_id").isNotNull()).join(
-            F.broadcast(channel_ids), "channel_id", "left_anti"
+            channel_ids, "channel_id", "left_anti"
         )
         parts.append(_count_rows(table, "unknown_channel", unknown))
     events = raw.web_events
@@ -72,7 +73,7 @@ def validate_raw_tables(raw: RawTables) -> DataFrame:
     )
 
 
-class LookupError_(ValueError):
+class LookupRejected(ValueError):
     """A lookup table holds a malformed value, a NULL key or a repeated key."""
 
 
@@ -81,14 +82,17 @@ def checked_lookup(df: DataFrame, table: str, key: str, required: tuple[str, ...
 
     Lookups are small and fixed, so the check is one aggregate over them.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(key).alias("keys"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
-    ).first()
+    try:
+        stats = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(key).alias("keys"),
+            *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
+        ).first()
+    except Exception as err:  # a value that does not fit its declared type
+        raise LookupRejected(f"lookup {table} rejected: malformed value ({err.__class__.__name__})") from err
     problems = [f"{stats[f'null_{c}']} NULL {c}" for c in required if stats[f"null_{c}"]]
     if stats["keys"] != stats["rows"] - stats[f"null_{key}"]:
         problems.append(f"repeated {key}")
     if problems:
-        raise LookupError_(f"lookup {table} rejected: " + ", ".join(problems))
+        raise LookupRejected(f"lookup {table} rejected: " + ", ".join(problems))
     return df

@@ -11,7 +11,7 @@ from conftest import tables
 from helpers import rows_of, same_rows
 from shoplens import reports
 from shoplens.plans import jobs
-from shoplens.sources.quality import LookupError_
+from shoplens.sources.quality import LookupRejected
 from shoplens.sources.raw import RAW_SCHEMAS, RawTables
 
 SF = "sf0.001"
@@ -82,7 +82,7 @@ def test_spend_merge_ignores_batch_order(spark, scratch_dir):
 def test_lookup_with_repeated_key_fails_and_is_not_stored(spark, scratch_dir):
     channels = RawTables(spark, tables(SF)).channels
     bad = channels.unionByName(channels.limit(1))
-    with pytest.raises(LookupError_, match="channels"):
+    with pytest.raises(LookupRejected, match="channels"):
         jobs.load_lookups(spark, {"channels": bad}, f"{scratch_dir}/lk")
     assert not os.path.exists(f"{scratch_dir}/lk/channels")
 
@@ -104,7 +104,7 @@ def test_lookup_csv_with_bad_value_fails(spark, scratch_dir):
     path = f"{scratch_dir}/channels.csv"
     with open(path, "w") as f:
         f.write("channel_id,channel_name,channel_type,avg_cost_per_session,acquisition_weight\nx,Web,Paid,1.00,0.50\n")
-    with pytest.raises(Exception):
+    with pytest.raises(LookupRejected, match="channels"):
         jobs.load_lookup_csvs(spark, {"channels": path}, f"{scratch_dir}/lk2")
 
 
