@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import shared_folder
+
 # Order states that do not count as a sale.
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
@@ -108,6 +110,7 @@ def with_global_rank(df: DataFrame, order_by: Iterable[Column], name: str) -> Da
     global position. The sorted, indexed rows are checkpointed so the counts and
     the rows come from the same materialised partitioning.
     """
+    shared_folder(df.sparkSession)  # checkpoints need the shared folder
     keys = list(order_by)
     indexed = (
         df.repartitionByRange(*keys)
