@@ -295,3 +295,21 @@ def customer_rfm_scores(days: DataFrame, buckets: int = 5) -> DataFrame:
         ntile_from_rank("_f", n, buckets).alias("f_score"),
         ntile_from_rank("_m", n, buckets).alias("m_score"),
     )
+
+
+def value_by_cohort_and_channel(value: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """Repeat rate and mean first-window orders and revenue per cohort month and acquisition channel."""
+    repeat, orders, revenue = f"is_repeat_{window_days}d", f"orders_{window_days}d", f"revenue_{window_days}d"
+    out = value.groupBy("cohort_month", "channel_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(repeat).cast("bigint").alias("repeat_customers"),
+        F.sum(orders).alias("_orders"),
+        F.sum(revenue).alias("_revenue"),
+    )
+    return (
+        out.withColumn("repeat_rate_pct", rounded_ratio("repeat_customers", "customers"))
+        .withColumn(f"avg_orders_{window_days}d", rounded_ratio("_orders", "customers", scale=1))
+        .withColumn(f"avg_revenue_{window_days}d", rounded_ratio("_revenue", "customers", scale=1))
+        .drop("_orders", "_revenue")
+        .orderBy("cohort_month", F.asc_nulls_last("channel_id"))
+    )

@@ -182,6 +182,10 @@ def new_vs_returning_revenue_by_month(spark: SparkSession, tables_dir: str) -> D
     return retention.new_vs_returning_revenue_by_month(_days(_raw(spark, tables_dir)))
 
 
+def value_by_cohort_and_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.value_by_cohort_and_channel(customer_value(spark, tables_dir))
+
+
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.customer_rfm_scores(_days(_raw(spark, tables_dir)))
 
@@ -216,6 +220,13 @@ def orders_without_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.orders_without_payments(cur, order_payment_totals(raw.order_payments))
 
 
+def late_delivery_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    dates = ["order_delivered_customer_date", "order_estimated_delivery_date"]
+    orders = valid_orders(raw.shop_orders, extra_columns=dates)
+    return sales.late_delivery_rate_by_state(orders, customer_persons(raw.shop_customers))
+
+
 def _state_category_revenue(raw: RawTables) -> DataFrame:
     items = star.build_fact_order_items(raw.order_lines, raw.shop_orders, raw.shop_customers)
     users = star.build_dim_users(raw.shop_orders, raw.shop_customers)
