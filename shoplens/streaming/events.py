@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -165,15 +166,23 @@ DECISION_SCHEMA = "session_id string, channel_id int, cart_us long, alerted bool
 ALERT_STATE_SCHEMA = "cart_us long, channel_id int, decided boolean, purchases array<long>"
 
 
-def _prune_purchases(points: list[int], low: int, high: int | None) -> list[int]:
+def _prune_purchases(points, low: int, high: int | None) -> list[int]:
     """Keep the purchase times that can still answer "any purchase in [c, c + 30 min]".
 
     Times before ``low`` or after ``high`` cannot fall in any window still
-    possible. Of three times within 30 minutes, the middle one is never the only
-    one inside a 30-minute window, so it is dropped; at most two times per half
-    hour of event time remain, whatever the session's volume.
+    possible. Within each 30-minute bucket only the earliest and latest time
+    matter: a 30-minute window holding any time of a bucket also holds one of
+    those two. Then, of three times within 30 minutes, the middle one is never
+    the only one inside a window, so it is dropped. At most two times per half
+    hour of event time remain, whatever the session's volume, and the bulk of
+    the work is vectorised.
     """
-    pts = sorted({p for p in points if p >= low and (high is None or p <= high)})
+    ts = np.asarray(points, dtype=np.int64)
+    ts = ts[(ts >= low) & ((ts <= high) if high is not None else True)]
+    if ts.size:
+        buckets = pd.Series(ts).groupby(ts // ALERT_WINDOW_US)
+        ts = np.unique(np.concatenate([buckets.min().to_numpy(), buckets.max().to_numpy()]))
+    pts = ts.tolist()
     kept: list[int] = []
     for i, p in enumerate(pts):
         nxt = pts[i + 1] if i + 1 < len(pts) else None
@@ -193,13 +202,13 @@ def _decision(session: str, cart: int, channel, purchases: list[int]) -> pd.Data
 def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     session = key[0]
     if state.exists:
-        cart, channel, decided, purchases = state.get
-        purchases = list(purchases or [])
+        cart, channel, decided, stored = state.get
+        purchases = [np.asarray(stored if stored is not None else [], dtype=np.int64)]
     else:
         cart, channel, decided, purchases = None, None, False, []
     if state.hasTimedOut:
         if not decided and cart is not None:
-            yield _decision(session, int(cart), channel, purchases)
+            yield _decision(session, int(cart), channel, np.concatenate(purchases).tolist() if purchases else [])
         state.update((cart, channel, True, []))
         return
     for pdf in batches:
@@ -211,13 +220,13 @@ def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
             if cart is None or int(first["ts_us"]) < cart:
                 cart = int(first["ts_us"])
                 channel = None if pd.isna(first["channel_id"]) else int(first["channel_id"])
-        purchases.extend(int(x) for x in pdf.loc[pdf["stage"] == "purchase", "ts_us"])
+        purchases.append(pdf.loc[pdf["stage"] == "purchase", "ts_us"].to_numpy(dtype=np.int64))
     if decided:
         return
     watermark_us = state.getCurrentWatermarkMs() * 1000
     low = min(cart, watermark_us) if cart is not None else watermark_us
     high = cart + ALERT_WINDOW_US if cart is not None else None
-    purchases = _prune_purchases(purchases, low, high)
+    purchases = _prune_purchases(np.concatenate(purchases) if purchases else [], low, high)
     if cart is not None and (cart + ALERT_WINDOW_US) // 1000 < state.getCurrentWatermarkMs():
         yield _decision(session, cart, channel, purchases)
         state.update((cart, channel, True, []))

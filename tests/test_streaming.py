@@ -8,6 +8,8 @@ must equal the plain SQL statement over the whole table.
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -97,3 +99,19 @@ def test_prune_purchases_keeps_window_answers():
     assert len(kept) < len(scaled)
     for c in range(0, 270 * window // 30, window // 60):
         assert any(c <= p <= c + window for p in scaled) == any(c <= p <= c + window for p in kept)
+
+
+W_MIN = 30
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 600), max_size=60))
+def test_prune_purchases_property(minutes):
+    # Random purchase minutes: every 30-minute window keeps its answer after pruning.
+    unit = ev.ALERT_WINDOW_US // W_MIN
+    points = [m * unit for m in minutes]
+    kept = ev._prune_purchases(points, low=0, high=None)
+    assert set(kept) <= set(points)
+    for c in range(-W_MIN, 631):
+        lo, hi = c * unit, c * unit + ev.ALERT_WINDOW_US
+        assert any(lo <= p <= hi for p in points) == any(lo <= p <= hi for p in kept)
