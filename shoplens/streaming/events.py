@@ -276,7 +276,14 @@ def decide_open_windows(events: DataFrame, decided: DataFrame) -> DataFrame:
             ),
         )
     )
-    purchases = rows.where(F.col("stage") == "purchase").select("session_id", F.col("stage_timestamp").alias("_p"))
+    # Earliest and latest purchase per 30-minute bucket answer every 30-minute window exactly,
+    # and bound what a busy session contributes to the join below.
+    purchases = (
+        rows.where(F.col("stage") == "purchase")
+        .groupBy("session_id", F.window("stage_timestamp", "30 minutes").alias("_b"))
+        .agg(F.min("stage_timestamp").alias("_lo"), F.max("stage_timestamp").alias("_hi"))
+        .select("session_id", F.explode(F.array("_lo", "_hi")).alias("_p"))
+    )
     hits = (
         carts.join(purchases, "session_id")
         .where((F.col("_p") >= F.col("cart_time")) & (F.col("_p") <= F.col("cart_time") + F.expr("INTERVAL 30 MINUTES")))
