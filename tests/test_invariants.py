@@ -60,3 +60,28 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = retention.customer_value(person_days(orders))
     b = reports.customer_value(spark, tables(SF))
     assert same_rows(rows_of(a), rows_of(b))
+
+
+def test_monthly_orders_agree_between_trend_and_order_churn(spark):
+    # Holds when every valid order has a customer row, as in these tables.
+    trend = reports.order_value_trend(spark, tables(SF)).select("year_month", "orders")
+    churn = reports.order_churn_summary(spark, tables(SF)).select(
+        F.date_format("cohort_month", "yyyy-MM").alias("year_month"), "orders"
+    )
+    assert same_rows(rows_of(trend), rows_of(churn))
+
+
+def test_cohort_totals_equal_retention_rows(spark):
+    eligible = reports.churn_by_cohort(spark, tables(SF)).agg(F.sum("eligible_customers")).first()[0]
+    assert eligible == reports.customer_retention(spark, tables(SF)).count()
+
+
+def test_episodes_cover_every_valid_order(spark):
+    episodes = reports.customer_lifecycle_episodes(spark, tables(SF)).agg(F.sum("orders")).first()[0]
+    assert episodes == reports.order_next_gap(spark, tables(SF)).count()
+
+
+def test_new_orders_are_one_per_person(spark):
+    new = reports.new_vs_returning_revenue_by_month(spark, tables(SF)).where("customer_type = 'new'")
+    persons = reports.customer_rfm_scores(spark, tables(SF)).count()
+    assert new.agg(F.sum("orders")).first()[0] == persons
