@@ -50,9 +50,11 @@ def append_new_events(target: str):
     """foreachBatch sink: append each event id once to the events table at ``target``.
 
     Within the batch, copies collapse to the earliest landing; ids already
-    stored by an earlier batch are dropped by an anti-join on the stored ids
-    (only the ``event_id`` column is read). The batch is written as its own
-    partition, so a batch replayed after a restart replaces its own rows.
+    stored by an earlier batch are dropped by an anti-join on the stored ids.
+    Only the ``event_id`` column of stored rows inside the batch's id range is
+    read, so with time-ordered ids each batch scans recent files only, however
+    large the table grows. The batch is written as its own partition, so a
+    batch replayed after a restart replaces its own rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -61,11 +63,22 @@ def append_new_events(target: str):
             F.min_by(F.struct(*EVENT_COLUMNS), "ingested_at").alias("_e"),
             F.min("ingested_at").alias("first_ingested_at"),
         )
-        firsts = firsts.select("event_id", *[f"_e.{c}" for c in EVENT_COLUMNS], "first_ingested_at")
-        if path_exists(spark, target):
-            stored = spark.read.parquet(target).where(F.col("batch_id") < batch_id).select("event_id")
-            firsts = firsts.join(stored, "event_id", "left_anti")
-        write_batch_partition(firsts, target, batch_id)
+        cached = firsts.select("event_id", *[f"_e.{c}" for c in EVENT_COLUMNS], "first_ingested_at").persist()
+        firsts = cached
+        try:
+            lo, hi = cached.agg(F.min("event_id"), F.max("event_id")).first()
+            if lo is not None and path_exists(spark, target):
+                # Only stored ids inside this batch's id range can be copies; the range
+                # filter reaches the Parquet scan, which skips files outside it.
+                stored = (
+                    spark.read.parquet(target)
+                    .where((F.col("batch_id") < batch_id) & F.col("event_id").between(lo, hi))
+                    .select("event_id")
+                )
+                firsts = firsts.join(stored, "event_id", "left_anti")
+            write_batch_partition(firsts, target, batch_id)
+        finally:
+            cached.unpersist()
 
     return write
 
