@@ -42,37 +42,45 @@ def _spend(raw: RawTables) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sessions per stage, share of the first stage, stage-over-stage rate and drop-off."""
     return funnel.conversion_funnel(_raw(spark, tables_dir).web_events)
 
 
 def funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end conversion per marketing channel."""
     raw = _raw(spark, tables_dir)
     return funnel.funnel_by_channel(raw.web_events, raw.channels)
 
 
 def stage_transition_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes from the preceding row to each stage in sessions labelled converted."""
     return funnel.stage_transition_times(_raw(spark, tables_dir).web_events)
 
 
 def funnel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions reaching each stage per month of session start, as a share of that month's starts."""
     return funnel.funnel_by_month(_raw(spark, tables_dir).web_events)
 
 
 def funnel_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, purchases and conversion per channel and month of session start."""
     raw = _raw(spark, tables_dir)
     return funnel.funnel_by_channel_month(raw.web_events, raw.channels)
 
 
 def cart_abandonment_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of a channel's cart sessions that have no purchase row on that channel."""
     raw = _raw(spark, tables_dir)
     return funnel.cart_abandonment_by_channel(raw.web_events, raw.channels)
 
 
 def conversion_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session conversion by the hour (0-23) of the session's earliest event, as stored."""
     return funnel.conversion_by_hour_of_day(_raw(spark, tables_dir).web_events)
 
 
 def session_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions whose converted label disagrees with whether they hold a purchase row."""
     return funnel.session_label_mismatch(_raw(spark, tables_dir).web_events)
 
 
@@ -80,45 +88,53 @@ def session_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per newly acquired customer (CAC) by channel and month."""
     raw = _raw(spark, tables_dir)
     orders = current_orders(raw.shop_orders, ["customer_id", "order_purchase_timestamp", "channel_id"])
     return marketing.acquisition_cost(orders, customer_persons(raw.shop_customers), _spend(raw), raw.channels)
 
 
 def return_on_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time revenue over spend (ROAS) per channel, by the order's own channel."""
     raw = _raw(spark, tables_dir)
     orders = valid_orders(raw.shop_orders, raw.order_payments)
     return marketing.return_on_ad_spend(orders, _spend(raw), raw.channels)
 
 
 def roas_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of valid orders placed in a month over that month's spend, per channel."""
     raw = _raw(spark, tables_dir)
     orders = valid_orders(raw.shop_orders, raw.order_payments)
     return marketing.roas_by_month(orders, _spend(raw), raw.channels)
 
 
 def spend_per_session_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual spend per session next to the channel's listed cost per session."""
     raw = _raw(spark, tables_dir)
     return marketing.spend_per_session_by_channel_month(raw.web_events, _spend(raw), raw.channels)
 
 
 def revenue_per_session_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time valid-order revenue per storefront session, per channel."""
     raw = _raw(spark, tables_dir)
     orders = valid_orders(raw.shop_orders, raw.order_payments)
     return marketing.revenue_per_session_by_channel(raw.web_events, orders, raw.channels)
 
 
 def value_by_acquisition_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat rate and mean first-window orders and revenue by first-order channel (NULL a group)."""
     return marketing.value_by_acquisition_channel(customer_value(spark, tables_dir))
 
 
 def cac_to_value_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time acquisition cost per acquired customer against their mean first-window revenue."""
     raw = _raw(spark, tables_dir)
     value = retention.customer_value(_days(raw))
     return marketing.cac_to_value_by_channel(value, _spend(raw), raw.channels)
 
 
 def spend_share_vs_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's share of all ad spend against its share of valid-order revenue."""
     raw = _raw(spark, tables_dir)
     orders = valid_orders(raw.shop_orders, raw.order_payments)
     return marketing.spend_share_vs_revenue_share(orders, _spend(raw), raw.channels)
@@ -128,22 +144,27 @@ def spend_share_vs_revenue_share(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and second valid order and 180-day churn flags per eligible customer."""
     return retention.customer_retention(_days(_raw(spark, tables_dir), with_payments=False))
 
 
 def churn_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn and repeat rates of eligible customers by month of first valid order."""
     return retention.churn_by_cohort(customer_retention(spark, tables_dir))
 
 
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue in each eligible customer's first ``window_days`` days."""
     return retention.customer_value(_days(_raw(spark, tables_dir)))
 
 
 def order_churn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of valid orders with no follow-up by the same person within the window."""
     return retention.order_churn_summary(_days(_raw(spark, tables_dir), with_payments=False))
 
 
 def order_next_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid order with the person's next valid order date, the gap and the churn flag."""
     raw = _raw(spark, tables_dir)
     orders = person_orders(raw.shop_orders, raw.shop_customers)
     gaps = retention.order_next_gap(orders, person_days(orders))
@@ -151,42 +172,51 @@ def order_next_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_churn_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of valid orders not followed by another within the window, per order channel."""
     raw = _raw(spark, tables_dir)
     orders = person_orders(raw.shop_orders, raw.shop_customers)
     return retention.order_churn_by_channel(retention.order_next_gap(orders, person_days(orders)))
 
 
 def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-order cohort active in each later month (no censoring)."""
     return retention.cohort_retention_matrix(_days(_raw(spark, tables_dir), with_payments=False))
 
 
 def churn_by_cohort_and_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn and repeat rates by first-order month and acquisition channel (NULL is a group)."""
     return retention.churn_by_cohort_and_channel(customer_retention(spark, tables_dir))
 
 
 def repeat_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """180-day repeat rate of eligible customers by home state (NULL is a group)."""
     raw = _raw(spark, tables_dir)
     users = star.build_dim_users(raw.shop_orders, raw.shop_customers)
     return retention.repeat_rate_by_state(retention.customer_retention(_days(raw, with_payments=False)), users)
 
 
 def days_to_second_order_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per bucket of days from first to second order (NULL: no second order)."""
     return retention.days_to_second_order_distribution(customer_value(spark, tables_dir))
 
 
 def customer_lifecycle_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split each person's valid orders into episodes separated by gaps over ``gap_days``."""
     return retention.customer_lifecycle_episodes(_days(_raw(spark, tables_dir)))
 
 
 def new_vs_returning_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue split between persons' first valid orders and their repeat orders."""
     return retention.new_vs_returning_revenue_by_month(_days(_raw(spark, tables_dir)))
 
 
 def value_by_cohort_and_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat rate and 180-day value per cohort month and acquisition channel."""
     return retention.value_by_cohort_and_channel(customer_value(spark, tables_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per person with NTILE-style 1..5 scores."""
     return retention.customer_rfm_scores(_days(_raw(spark, tables_dir)))
 
 
@@ -194,33 +224,39 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly valid orders, revenue, average order value and its moving average."""
     raw = _raw(spark, tables_dir)
     return sales.order_value_trend(valid_orders(raw.shop_orders, raw.order_payments))
 
 
 def running_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue (0 when NULL), its running total and change from the previous month present."""
     raw = _raw(spark, tables_dir)
     return sales.running_revenue_by_month(valid_orders(raw.shop_orders, raw.order_payments))
 
 
 def order_value_trend_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly valid orders, revenue and AOV per state of the order's own customer row."""
     raw = _raw(spark, tables_dir)
     orders = valid_orders(raw.shop_orders, raw.order_payments)
     return sales.order_value_trend_by_state(orders, customer_persons(raw.shop_customers))
 
 
 def payment_type_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of valid-order payment value by payment type and month."""
     raw = _raw(spark, tables_dir)
     return sales.payment_type_mix_by_month(valid_orders(raw.shop_orders), raw.order_payments)
 
 
 def orders_without_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders whose payment rows are absent or all NULL."""
     raw = _raw(spark, tables_dir)
     cur = current_orders(raw.shop_orders, ["order_status"])
     return sales.orders_without_payments(cur, order_payment_totals(raw.order_payments))
 
 
 def late_delivery_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delivered valid orders that arrived late, per customer state and month."""
     raw = _raw(spark, tables_dir)
     dates = ["order_delivered_customer_date", "order_estimated_delivery_date"]
     orders = valid_orders(raw.shop_orders, extra_columns=dates)
@@ -235,14 +271,17 @@ def _state_category_revenue(raw: RawTables) -> DataFrame:
 
 
 def top_category_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling category per state, for the ``limit`` states with the highest such revenue."""
     return sales.top_category_by_state(_state_category_revenue(_raw(spark, tables_dir)))
 
 
 def top_categories_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ``top_n`` categories within every state with rank and share of the state's revenue."""
     return sales.top_categories_per_state(_state_category_revenue(_raw(spark, tables_dir)))
 
 
 def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item revenue, units and orders per product category and month, valid orders only."""
     raw = _raw(spark, tables_dir)
     lines = star.order_lines_once(raw.order_lines)
     products = star.build_dim_products(raw.catalog_products, raw.category_names)
@@ -253,24 +292,29 @@ def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_sessions_per_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct sessions reaching each stage; copies of an event change nothing."""
     return approx.approx_sessions_per_stage(_raw(spark, tables_dir).web_events)
 
 
 def approx_buyers_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buying persons per state of the order's customer row and month."""
     raw = _raw(spark, tables_dir)
     return approx.approx_buyers_by_state_month(valid_orders(raw.shop_orders), customer_persons(raw.shop_customers))
 
 
 def approx_order_value_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of valid-order payment per month."""
     raw = _raw(spark, tables_dir)
     return approx.approx_order_value_quantiles_by_month(valid_orders(raw.shop_orders, raw.order_payments))
 
 
 def approx_days_to_second_order_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of days from first to second order among repeat customers."""
     return approx.approx_days_to_second_order_quantiles(customer_value(spark, tables_dir))
 
 
 def approx_top_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products by units in valid orders (top 20)."""
     raw = _raw(spark, tables_dir)
     return approx.top_products_by_units(star.order_lines_once(raw.order_lines), valid_orders(raw.shop_orders))
 
@@ -279,36 +323,44 @@ def approx_top_products_by_units(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def build_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar day from the earliest to the latest order date, of any status."""
     return star.build_dim_date(_raw(spark, tables_dir).shop_orders)
 
 
 def build_dim_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per person with their first order time and that order's stored state."""
     raw = _raw(spark, tables_dir)
     return star.build_dim_users(raw.shop_orders, raw.shop_customers)
 
 
 def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with the English category name, or the original where the lookup has none."""
     raw = _raw(spark, tables_dir)
     return star.build_dim_products(raw.catalog_products, raw.category_names)
 
 
 def build_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's current state with its person, channel, date key and total payments."""
     raw = _raw(spark, tables_dir)
     return star.build_fact_orders(raw.shop_orders, raw.shop_customers, raw.order_payments)
 
 
 def build_fact_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line of a known order (any status) with its person, product and price."""
     raw = _raw(spark, tables_dir)
     return star.build_fact_order_items(raw.order_lines, raw.shop_orders, raw.shop_customers)
 
 
 def build_fact_channel_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend per channel from the latest campaign reports; all-NULL months give 0."""
     return star.build_fact_channel_spend(_raw(spark, tables_dir).ad_spend)
 
 
 def build_fact_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ``event_id``; re-delivered copies (differing only in ``ingested_at``) count once."""
     return star.build_fact_events(_raw(spark, tables_dir).web_events)
 
 
 def validate_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality counts for every raw table."""
     return _validate(_raw(spark, tables_dir))
