@@ -216,35 +216,37 @@ def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
     session = key[0]
     if state.exists:
         cart, channel, decided, stored = state.get
-        purchases = [np.asarray(stored if stored is not None else [], dtype=np.int64)]
+        purchases = np.asarray(stored if stored is not None else [], dtype=np.int64)
     else:
-        cart, channel, decided, purchases = None, None, False, []
+        cart, channel, decided, purchases = None, None, False, np.empty(0, dtype=np.int64)
     if state.hasTimedOut:
         if not decided and cart is not None:
-            yield _decision(session, int(cart), channel, np.concatenate(purchases).tolist() if purchases else [])
+            yield _decision(session, int(cart), channel, purchases.tolist())
         state.update((cart, channel, True, []))
         return
+    if decided:
+        return
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    # Rows older than the watermark never reach this function, so no later cart can
+    # start before ``low``; the upper bound only shrinks as earlier carts arrive.
+    low = min(cart, watermark_us) if cart is not None else watermark_us
     for pdf in batches:
-        if decided:
-            continue
         carts = pdf[pdf["stage"] == "add_to_cart"]
         if len(carts):
             first = carts.sort_values(["ts_us", "channel_id"], na_position="last").iloc[0]
             if cart is None or int(first["ts_us"]) < cart:
                 cart = int(first["ts_us"])
                 channel = None if pd.isna(first["channel_id"]) else int(first["channel_id"])
-        purchases.append(pdf.loc[pdf["stage"] == "purchase", "ts_us"].to_numpy(dtype=np.int64))
-    if decided:
-        return
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    low = min(cart, watermark_us) if cart is not None else watermark_us
-    high = cart + ALERT_WINDOW_US if cart is not None else None
-    purchases = _prune_purchases(np.concatenate(purchases) if purchases else [], low, high)
+        chunk = pdf.loc[pdf["stage"] == "purchase", "ts_us"].to_numpy(dtype=np.int64)
+        high = cart + ALERT_WINDOW_US if cart is not None else None
+        # Pruning after every chunk keeps memory bounded for a very busy session.
+        purchases = np.asarray(_prune_purchases(np.concatenate([purchases, chunk]), low, high), dtype=np.int64)
+    kept = purchases.tolist()
     if cart is not None and (cart + ALERT_WINDOW_US) // 1000 < state.getCurrentWatermarkMs():
-        yield _decision(session, cart, channel, purchases)
+        yield _decision(session, cart, channel, kept)
         state.update((cart, channel, True, []))
         return
-    state.update((cart, channel, False, purchases))
+    state.update((cart, channel, False, kept))
     if cart is not None:
         state.setTimeoutTimestamp((cart + ALERT_WINDOW_US) // 1000)
 
