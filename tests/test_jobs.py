@@ -117,3 +117,15 @@ def test_validate_raw_tables_counts(spark):
     ev = raw.web_events
     assert checks[("web_events", "repeated_event_id")] == ev.count() - ev.select("event_id").distinct().count()
     assert checks[("shop_orders", "null_order_status")] == raw.shop_orders.where("order_status IS NULL").count()
+
+
+def test_changed_raw_schema_fails_naming_the_table(spark, scratch_dir):
+    from shoplens.sources.raw import SchemaMismatch
+
+    raw = RawTables(spark, tables(SF))
+    # A made-up export where channel_id arrives as text.
+    raw.shop_orders.withColumn("channel_id", F.col("channel_id").cast("string")).write.parquet(
+        f"{scratch_dir}/shop_orders.parquet"
+    )
+    with pytest.raises(SchemaMismatch, match="shop_orders.*channel_id"):
+        RawTables(spark, scratch_dir).shop_orders
