@@ -49,14 +49,13 @@ def customer_history(days: DataFrame, window_days: int = WINDOW_DAYS) -> DataFra
         ),
     )
     second = F.when(F.col("_first_day_orders") >= 2, F.col("first_order_date")).otherwise(F.col("_next_day"))
-    repeat = (
-        F.when(F.col("second_order_date") <= F.date_add("first_order_date", window_days), 1).otherwise(0).cast("int")
-    )
-    return (
-        agg.withColumn("second_order_date", second)
-        .withColumn("is_repeat", repeat)
-        .withColumn("is_churned", (1 - F.col("is_repeat")).cast("int"))
-        .drop("_first_day_orders", "_next_day")
+    repeat = F.when(second <= F.date_add("first_order_date", window_days), 1).otherwise(0).cast("int")
+    kept = [c for c in agg.columns if c not in ("_first_day_orders", "_next_day")]
+    return agg.select(
+        *kept,
+        second.alias("second_order_date"),
+        repeat.alias("is_repeat"),
+        (1 - repeat).cast("int").alias("is_churned"),
     )
 
 
@@ -111,8 +110,12 @@ def _churn_counts(retention: DataFrame, keys: list, window_days: int) -> DataFra
             F.sum(churn).cast("bigint").alias("churned_customers"),
             F.sum(repeat).cast("bigint").alias("repeat_customers"),
         )
-        .withColumn("churn_rate_pct", rounded_ratio("churned_customers", "eligible_customers"))
-        .withColumn(f"repeat_rate_{window_days}d_pct", rounded_ratio("repeat_customers", "eligible_customers"))
+        .withColumns(
+            {
+                "churn_rate_pct": rounded_ratio("churned_customers", "eligible_customers"),
+                f"repeat_rate_{window_days}d_pct": rounded_ratio("repeat_customers", "eligible_customers"),
+            }
+        )
     )
 
 
@@ -151,12 +154,15 @@ def order_next_gap(orders: DataFrame, days: DataFrame, window_days: int = WINDOW
     d = days.select("user_key", "order_date", "last_order_id", "next_date")
     joined = orders.join(d, ["user_key", "order_date"])
     nxt = F.when(F.col("order_id") < F.col("last_order_id"), F.col("order_date")).otherwise(F.col("next_date"))
-    gap = F.datediff("next_order_date", "order_date")
-    return (
-        joined.withColumn("next_order_date", nxt)
-        .withColumn("gap_days", gap)
-        .withColumn("churned_after", F.col("next_order_date").isNull() | (F.col("gap_days") > window_days))
-        .select("order_id", "user_key", "order_date", "next_order_date", "gap_days", "churned_after", "channel_id")
+    gap = F.datediff(nxt, F.col("order_date"))
+    return joined.select(
+        "order_id",
+        "user_key",
+        "order_date",
+        nxt.alias("next_order_date"),
+        gap.alias("gap_days"),
+        (nxt.isNull() | (gap > window_days)).alias("churned_after"),
+        "channel_id",
     )
 
 

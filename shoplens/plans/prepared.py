@@ -149,9 +149,11 @@ def person_days(orders: DataFrame) -> DataFrame:
         ]
     days = orders.groupBy("user_key", "order_date").agg(*aggs)
     w = Window.partitionBy("user_key").orderBy("order_date")
-    return (
-        days.withColumn("day_no", F.row_number().over(w))
-        .withColumn("prev_date", F.lag("order_date").over(w))
-        .withColumn("next_date", F.lead("order_date").over(w))
-        .withColumn("first_order_date", F.first("order_date").over(w))
+    return days.withColumns(
+        {
+            "day_no": F.row_number().over(w),
+            "prev_date": F.lag("order_date").over(w),
+            "next_date": F.lead("order_date").over(w),
+            "first_order_date": F.first("order_date").over(w),
+        }
     )

@@ -104,9 +104,27 @@ def check_schema(df: DataFrame, expected: StructType, table: str) -> DataFrame:
     return df.select(*[field.name for field in expected.fields])
 
 
+# (location, modification time) of stored tables whose schema has been checked.
+_CHECKED: set[tuple[str, int]] = set()
+
+
+def _modified(spark: SparkSession, location: str) -> int:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType, table: str) -> DataFrame:
-    """Scan one Parquet table and check it against ``schema``."""
-    return check_schema(spark.read.parquet(location), schema, table)
+    """Scan one Parquet table and check it against ``schema``.
+
+    The stored schema is read from the file footers once per location and
+    modification time; later scans of the unchanged table use the declared
+    schema directly and skip footer inference.
+    """
+    key = (location, _modified(spark, location))
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(location), schema, table)
+        _CHECKED.add(key)
+    return spark.read.schema(schema).parquet(location)
 
 
 class RawTables:
