@@ -86,14 +86,18 @@ def churn_propensity(features: DataFrame) -> DataFrame:
     )
 
 
+def value_pipeline() -> Pipeline:
+    """Linear regression of 180-day revenue (``label``) on first-order traits."""
+    return Pipeline(
+        stages=[*_feature_stages(["channel"], FIRST_ORDER_NUMERIC), LinearRegression(maxIter=50, regParam=0.1)]
+    )
+
+
 def early_value(features: DataFrame) -> DataFrame:
     """Fit 180-day revenue on eligible persons; predict it for persons not yet eligible."""
     revenue = F.coalesce(F.col("revenue_window"), F.lit(0)).cast("double")
     train = features.where("eligible").withColumn("label", revenue)
-    pipeline = Pipeline(
-        stages=[*_feature_stages(["channel"], FIRST_ORDER_NUMERIC), LinearRegression(maxIter=50, regParam=0.1)]
-    )
-    model = pipeline.fit(train)
+    model = value_pipeline().fit(train)
     scored = model.transform(features.where(~F.col("eligible")))
     return scored.select(
         "user_key",
@@ -161,9 +165,9 @@ def session_purchase_propensity(spark: SparkSession, tables_dir: str, idle_minut
     return scored.select("session_id", vector_to_array("probability")[1].alias("purchase_probability"))
 
 
-def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
-    """k-means segments on standardised log recency, frequency and monetary value."""
-    feats = rfm.select(
+def segment_features(rfm: DataFrame) -> DataFrame:
+    """Log recency, frequency and monetary value per person, ready for scaling."""
+    return rfm.select(
         "user_key",
         "recency_days",
         "frequency",
@@ -172,14 +176,23 @@ def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("_f"),
         F.log1p(F.col("monetary").cast("double")).alias("_m"),
     )
-    pipeline = Pipeline(
+
+
+def segment_pipeline(k: int = 4) -> Pipeline:
+    """Standardise the three log features, then k-means with ``k`` clusters."""
+    return Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
             StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=SEED, maxIter=40),
         ]
     )
-    model = pipeline.fit(feats)
+
+
+def customer_segments(rfm: DataFrame, k: int = 4) -> DataFrame:
+    """k-means segments on standardised log recency, frequency and monetary value."""
+    feats = segment_features(rfm)
+    model = segment_pipeline(k).fit(feats)
     return model.transform(feats).select(
         "user_key", "recency_days", "frequency", "monetary", F.col("prediction").cast("int").alias("segment")
     )

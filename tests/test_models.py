@@ -36,3 +36,52 @@ def test_segments_cover_every_customer(spark):
     seg = models.customer_segments_kmeans(spark, tables(SF), k=4)
     assert seg.select("segment").distinct().count() <= 4
     assert seg.count() == seg.select("user_key").distinct().count()
+
+
+def _eligible_features(spark):
+    from shoplens.plans.prepared import person_days, person_orders
+
+    raw = RawTables(spark, tables(SF))
+    days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
+    return models.first_order_features(days).where("eligible")
+
+
+def test_value_forecast_beats_the_mean_on_held_out_customers(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    data = _eligible_features(spark).withColumn(
+        "label", F.coalesce(F.col("revenue_window"), F.lit(0)).cast("double")
+    )
+    train, test = data.randomSplit([0.8, 0.2], seed=3)
+    rmse = RegressionEvaluator(metricName="rmse").evaluate(models.value_pipeline().fit(train).transform(test))
+    mean = train.agg(F.avg("label")).first()[0]
+    baseline = test.select(F.sqrt(F.avg((F.col("label") - F.lit(mean)) ** 2))).first()[0]
+    assert rmse < baseline
+
+
+def test_churn_model_ranks_better_than_chance(spark):
+    data = _eligible_features(spark).withColumn("label", F.col("is_churned").cast("double"))
+    train, test = data.randomSplit([0.8, 0.2], seed=3)
+    auc = BinaryClassificationEvaluator().evaluate(models.churn_pipeline().fit(train).transform(test))
+    assert auc > 0.5
+
+
+def test_segments_are_nearest_centres(spark):
+    import numpy as np
+
+    from shoplens.plans.prepared import person_days, person_orders
+
+    raw = RawTables(spark, tables(SF))
+    days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
+    rfm = days.groupBy("user_key").agg(
+        F.max("order_date").alias("_last"), F.sum("orders").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("monetary"),
+    ).select("user_key", F.datediff(F.lit(days.select(F.max("order_date")).scalar()), "_last").alias("recency_days"),
+             "frequency", "monetary")
+    feats = models.segment_features(rfm)
+    model = models.segment_pipeline(4).fit(feats)
+    centres = np.array(model.stages[-1].clusterCenters())
+    rows = model.transform(feats).select("features", "prediction").collect()
+    for r in rows:
+        x = r["features"].toArray()
+        assert int(np.argmin(((centres - x) ** 2).sum(axis=1))) == r["prediction"]
