@@ -129,3 +129,17 @@ def test_changed_raw_schema_fails_naming_the_table(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch, match="shop_orders.*channel_id"):
         RawTables(spark, scratch_dir).shop_orders
+
+
+def test_reader_of_the_previous_version_survives_a_swap(spark, scratch_dir):
+    from shoplens.sources.sinks import replace_table
+
+    first = spark.range(5).withColumnRenamed("id", "n")
+    replace_table(first, "swap_check", scratch_dir)
+    before = spark.table("swap_check")  # resolved against the first version
+    replace_table(spark.range(7).withColumnRenamed("id", "n"), "swap_check", scratch_dir)
+    assert before.count() == 5
+    assert spark.table("swap_check").count() == 7
+    replace_table(spark.range(9).withColumnRenamed("id", "n"), "swap_check", scratch_dir)
+    assert spark.table("swap_check").count() == 9
+    assert len([d for d in os.listdir(f"{scratch_dir}/swap_check") if d.startswith("v-")]) == 2
