@@ -155,3 +155,38 @@ class RawTables:
         """Check every raw table's schema (reads only file footers)."""
         for name in RAW_SCHEMAS:
             self.table(name)
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a raw table exported as CSV with a header, against its declared schema.
+
+    Malformed values fail the read (``FAILFAST``); text is kept exactly,
+    surrounding spaces included; timestamps are read as timestamps without time
+    zone, and a leading byte-order mark is ignored.
+    """
+    return (
+        spark.read.schema(RAW_SCHEMAS[table])
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )
+
+
+def land_raw_csvs(spark: SparkSession, csv_paths: dict[str, str], tables_dir: str) -> dict[str, int]:
+    """Land raw CSV exports as the Parquet tables the analyses read.
+
+    Each ``csv_paths[table]`` is read with the table's declared schema and
+    written to ``tables_dir/<table>.parquet``; an existing table there is an
+    error, never overwritten. Returns the rows landed per table.
+    """
+    landed = {}
+    for table, path in csv_paths.items():
+        df = read_raw_csv(spark, path, table)
+        df.write.mode("errorifexists").parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
+        landed[table] = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").count()
+    return landed

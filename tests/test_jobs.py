@@ -143,3 +143,21 @@ def test_reader_of_the_previous_version_survives_a_swap(spark, scratch_dir):
     replace_table(spark.range(9).withColumnRenamed("id", "n"), "swap_check", scratch_dir)
     assert spark.table("swap_check").count() == 9
     assert len([d for d in os.listdir(f"{scratch_dir}/swap_check") if d.startswith("v-")]) == 2
+
+
+def test_raw_csv_landing_round_trips(spark, scratch_dir):
+    from shoplens.sources.raw import land_raw_csvs
+
+    raw = RawTables(spark, tables("odd"))
+    paths = {}
+    for name in RAW_SCHEMAS:
+        path = f"{scratch_dir}/csv/{name}"
+        raw.table(name).write.option("header", True).option("ignoreTrailingWhiteSpace", False).option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+        paths[name] = path
+    landed = land_raw_csvs(spark, paths, f"{scratch_dir}/landed")
+    back = RawTables(spark, f"{scratch_dir}/landed")
+    for name in RAW_SCHEMAS:
+        assert landed[name] == raw.table(name).count()
+        assert same_rows(rows_of(back.table(name)), rows_of(raw.table(name))), name
