@@ -105,12 +105,18 @@ def check_schema(df: DataFrame, expected: StructType, table: str) -> DataFrame:
 
 
 # (location, modification time) of stored tables whose schema has been checked.
-_CHECKED: set[tuple[str, int]] = set()
+_CHECKED: set[tuple[str, int | None]] = set()
 
 
-def _modified(spark: SparkSession, location: str) -> int:
+def _modified(spark: SparkSession, location: str) -> int | None:
+    """Modification time of a stored table, or None where the store keeps none (object-store prefixes)."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+    try:
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    except Exception:
+        return None
+    modified = status.getModificationTime()
+    return modified if modified > 0 else None
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType, table: str) -> DataFrame:
@@ -120,10 +126,12 @@ def read_table(spark: SparkSession, location: str, schema: StructType, table: st
     modification time; later scans of the unchanged table use the declared
     schema directly and skip footer inference.
     """
-    key = (location, _modified(spark, location))
-    if key not in _CHECKED:
+    modified = _modified(spark, location)
+    key = (location, modified)
+    if modified is None or key not in _CHECKED:
         check_schema(spark.read.parquet(location), schema, table)
-        _CHECKED.add(key)
+        if modified is not None:
+            _CHECKED.add(key)
     return spark.read.schema(schema).parquet(location)
 
 
