@@ -175,6 +175,7 @@ def streaming_hourly_sessions_by_channel(spark: SparkSession, tables_dir: str) -
 # Cart abandonment alerts -------------------------------------------------------
 
 ALERT_WINDOW_US = 30 * 60 * 1_000_000
+_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 DECISION_SCHEMA = "session_id string, channel_id int, cart_us long, alerted boolean"
 ALERT_STATE_SCHEMA = "cart_us long, channel_id int, decided boolean, purchases array<long>"
 
@@ -259,12 +260,14 @@ def cart_alert_decisions(events: DataFrame, lateness: str = "4 days") -> DataFra
     until then the session keeps its earliest cart and a pruned set of purchase
     times as state. Each session is decided once.
     """
-    # Watermarks need a zoned timestamp; state times are microseconds of that column.
+    # Watermarks need a zoned timestamp. It is built from the microseconds since the
+    # zone-less epoch, so no session time zone (or daylight-saving jump) moves it.
+    micros = F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, F.col("stage_timestamp"))
     rows = (
         events.where(F.col("stage").isin("add_to_cart", "purchase"))
-        .withColumn("event_time", F.col("stage_timestamp").cast("timestamp"))
+        .select("session_id", "stage", "channel_id", micros.alias("ts_us"))
+        .withColumn("event_time", F.timestamp_micros("ts_us"))
         .withWatermark("event_time", lateness)
-        .select("session_id", "stage", "channel_id", "event_time", F.unix_micros("event_time").alias("ts_us"))
     )
     return rows.groupBy("session_id").applyInPandasWithState(
         _alert_step, DECISION_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
@@ -323,7 +326,7 @@ def alerts_at_end_of_input(spark: SparkSession, target: str, events: DataFrame)
     """Alerts decided by the stream plus those of windows still open when the input ended."""
     decided = read_batches(spark, target, DECISION_SCHEMA)
     streamed = decided.where("alerted").select(
-        "session_id", "channel_id", F.timestamp_micros("cart_us").cast("timestamp_ntz").alias("cart_time")
+        "session_id", "channel_id", F.timestamp_add("MICROSECOND", F.col("cart_us"), _NTZ_EPOCH).alias("cart_time")
     )
     closing = decide_open_windows(events, decided).select("session_id", "channel_id", "cart_time")
     return streamed.unionByName(closing)
