@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -175,7 +175,10 @@ def streaming_hourly_sessions_by_channel(spark: SparkSession, tables_dir: str) -
 # Cart abandonment alerts -------------------------------------------------------
 
 ALERT_WINDOW_US = 30 * 60 * 1_000_000
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 DECISION_SCHEMA = "session_id string, channel_id int, cart_us long, alerted boolean"
 ALERT_STATE_SCHEMA = "cart_us long, channel_id int, decided boolean, purchases array<long>"
 
@@ -262,7 +265,7 @@ def cart_alert_decisions(events: DataFrame, lateness: str = "4 days") -> DataFra
     """
     # Watermarks need a zoned timestamp. It is built from the microseconds since the
     # zone-less epoch, so no session time zone (or daylight-saving jump) moves it.
-    micros = F.timestamp_diff("MICROSECOND", _NTZ_EPOCH, F.col("stage_timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", _ntz_epoch(), F.col("stage_timestamp"))
     rows = (
         events.where(F.col("stage").isin("add_to_cart", "purchase"))
         .select("session_id", "stage", "channel_id", micros.alias("ts_us"))
@@ -326,7 +329,7 @@ def alerts_at_end_of_input(spark: SparkSession, target: str, events: DataFrame)
     """Alerts decided by the stream plus those of windows still open when the input ended."""
     decided = read_batches(spark, target, DECISION_SCHEMA)
     streamed = decided.where("alerted").select(
-        "session_id", "channel_id", F.timestamp_add("MICROSECOND", F.col("cart_us"), _NTZ_EPOCH).alias("cart_time")
+        "session_id", "channel_id", F.timestamp_add("MICROSECOND", F.col("cart_us"), _ntz_epoch()).alias("cart_time")
     )
     closing = decide_open_windows(events, decided).select("session_id", "channel_id", "cart_time")
     return streamed.unionByName(closing)
