@@ -214,3 +214,45 @@ def test_top_category_by_state_in_order(spark, golden):
         ("MG", None, D("60.00")),
         ("SP", "audio", D("40.00")),
     ]
+
+
+def test_order_next_gap(spark, golden):
+    got = sorted((r[0], str(r[3]) if r[3] else None, r[4], r[5]) for r in _rows(reports.order_next_gap(spark, golden)))
+    assert got == [
+        ("o01", "2021-06-30", 180, False),
+        ("o02", None, None, True),
+        ("o03", "2021-07-01", 181, True),
+        ("o04", None, None, True),
+        ("o05", "2021-01-15", 0, False),
+        ("o06", None, None, True),
+        ("o08", None, None, True),
+        ("o09", None, None, True),
+        ("o10", "2021-12-31", 179, False),
+        ("o11", None, None, True),
+    ]
+
+
+def test_customer_lifecycle_episodes(spark, golden):
+    got = sorted((r[0], r[1], str(r[2]), str(r[3]), r[4], r[5]) for r in _rows(
+        reports.customer_lifecycle_episodes(spark, golden)))
+    assert got == [
+        ("u1", 1, "2021-01-01", "2021-06-30", 2, D("150.00")),
+        ("u2", 1, "2021-01-01", "2021-01-01", 1, D("80.00")),
+        ("u2", 2, "2021-07-01", "2021-07-01", 1, D("20.00")),
+        ("u3", 1, "2021-01-15", "2021-01-15", 2, D("40.00")),
+        ("u4", 1, "2021-03-10", "2021-03-10", 1, D("60.00")),
+        ("u5", 1, "2021-07-04", "2021-07-04", 1, D("0.00")),
+        ("u6", 1, "2021-07-05", "2021-12-31", 2, D("110.00")),
+    ]
+
+
+def test_new_vs_returning_revenue_in_order(spark, golden):
+    assert _rows(reports.new_vs_returning_revenue_by_month(spark, golden)) == [
+        ("2021-01", "new", 3, 3, D("210.00")),
+        ("2021-01", "returning", 1, 1, D("10.00")),
+        ("2021-03", "new", 1, 1, D("60.00")),
+        ("2021-06", "returning", 1, 1, D("50.00")),
+        ("2021-07", "new", 2, 2, D("40.00")),
+        ("2021-07", "returning", 1, 1, D("20.00")),
+        ("2021-12", "returning", 1, 1, D("70.00")),
+    ]
