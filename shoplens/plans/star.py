@@ -51,10 +51,14 @@ def build_dim_users(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFr
     aggregate.
     """
     persons = customer_persons(shop_customers)
-    orders = shop_orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    joined = orders.join(persons, "customer_id")
+    # One row per customer id (snapshot repeats collapse map-side), aggregated on the
+    # same key the join below uses, so the two share one shuffle.
+    per_customer = shop_orders.groupBy("customer_id").agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id")).alias("_o")
+    )
+    joined = per_customer.join(persons, "customer_id")
     first = joined.groupBy("user_key").agg(
-        F.min(F.struct("order_purchase_timestamp", "order_id", "customer_state")).alias("_f")
+        F.min(F.struct("_o.order_purchase_timestamp", "_o.order_id", "customer_state")).alias("_f")
     )
     return first.select(
         "user_key",
@@ -114,7 +118,8 @@ def build_fact_order_items(
     order_lines: DataFrame, shop_orders: DataFrame, shop_customers: DataFrame
 ) -> DataFrame:
     """Each line of a known order (any status) with its person, product and price."""
-    order_customer = shop_orders.select("order_id", "customer_id").distinct()
+    # Partitioned on order_id like the lines, so the join to them needs no further shuffle.
+    order_customer = shop_orders.select("order_id", "customer_id").repartition("order_id").distinct()
     persons = customer_persons(shop_customers).select("customer_id", "user_key")
     return (
         order_lines_once(order_lines)
