@@ -314,15 +314,17 @@ def decide_open_windows(events: DataFrame, decided: DataFrame) -> DataFrame:
     return carts.join(hits, "session_id", "left_anti")
 
 
-def start_cart_alerts(events: DataFrame, target: str, checkpoint: str, lateness: str = "4 days"):
+def start_cart_alerts(
+    events: DataFrame, target: str, checkpoint: str, lateness: str = "4 days", available_now: bool = True
+):
     """Start the alert stream; each micro-batch's decisions go to partition ``batch_id`` of ``target``."""
-    return (
+    writer = (
         cart_alert_decisions(events, lateness)
         .writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def alerts_at_end_of_input(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:

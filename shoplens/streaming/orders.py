@@ -67,15 +67,19 @@ def order_state_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def start_order_changes(snapshots: DataFrame, target: str, checkpoint: str):
-    """Start the change stream from a snapshot stream; the change log goes to ``target``."""
-    return (
+def start_order_changes(snapshots: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the change stream from a snapshot stream; the change log goes to ``target``.
+
+    ``available_now`` processes what has landed and stops; otherwise the stream
+    runs a micro-batch every minute.
+    """
+    writer = (
         order_state_changes(snapshots)
         .writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def read_changes(spark: SparkSession, target: str) -> DataFrame:
