@@ -42,6 +42,11 @@ def test_csv_export_has_header_order_and_replaces(spark, scratch_dir):
     assert lines[0] == "cohort_month,orders,churned_after,churn_rate_pct"
     months = [line.split(",")[0] for line in lines[1:]]
     assert months == sorted(months) and len(months) == back.count()
+    import re
+
+    for line in lines[1:]:
+        month, orders, churned, rate = line.split(",")
+        assert re.fullmatch(r"\d{4}-\d{2}-01", month) and re.fullmatch(r"-?\d+\.\d{2}", rate), line
     assert same_rows(rows_of(back), rows_of(reports.order_churn_summary(spark, tables(SF))))
 
 
