@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck, tables
@@ -10,22 +11,24 @@ from shoplens import reports
 SF = "sf0.01"
 
 
-def test_sessions_per_stage_within_five_percent(spark):
-    est = {(r[0], r[1]): r[2] for r in reports.approx_sessions_per_stage(spark, tables(SF)).collect()}
-    exact = {(r[0], r[1]): r[2] for r in duck(tables(SF)).execute(
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_sessions_per_stage_within_five_percent(spark, folder):
+    est = {(r[0], r[1]): r[2] for r in reports.approx_sessions_per_stage(spark, tables(folder)).collect()}
+    exact = {(r[0], r[1]): r[2] for r in duck(tables(folder)).execute(
         "SELECT stage, stage_order, count(DISTINCT session_id) FROM web_events GROUP BY 1, 2").fetchall()}
     assert est.keys() == exact.keys()
     for k, n in exact.items():
         assert 0 <= est[k] and abs(est[k] - n) <= 0.05 * n
 
 
-def test_buyers_by_state_month_within_bound(spark):
-    est = reports.approx_buyers_by_state_month(spark, tables(SF))
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_buyers_by_state_month_within_bound(spark, folder):
+    est = reports.approx_buyers_by_state_month(spark, tables(folder))
     from shoplens.plans.prepared import customer_persons, valid_orders
     from shoplens.sources.raw import RawTables
     from shoplens.functions import year_month
 
-    raw = RawTables(spark, tables(SF))
+    raw = RawTables(spark, tables(folder))
     truth = (
         valid_orders(raw.shop_orders)
         .join(customer_persons(raw.shop_customers), "customer_id")
