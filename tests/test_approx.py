@@ -49,8 +49,9 @@ def _rank_ok(values, v, q):
     return any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
 
 
-def test_order_value_quantiles_within_rank_bound(spark):
-    con = duck(tables(SF))
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_order_value_quantiles_within_rank_bound(spark, folder):
+    con = duck(tables(folder))
     vals = {}
     sql = (
         "WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) rn "
@@ -60,29 +61,31 @@ def test_order_value_quantiles_within_rank_bound(spark):
     )
     for ym, p in con.execute(sql).fetchall():
         vals.setdefault(ym, []).append(p)
-    for r in reports.approx_order_value_quantiles_by_month(spark, tables(SF)).collect():
+    for r in reports.approx_order_value_quantiles_by_month(spark, tables(folder)).collect():
         v = vals[r["year_month"]]
         assert r["orders"] == len(v)
         assert _rank_ok(v, r["p50"], 0.5) and _rank_ok(v, r["p90"], 0.9)
 
 
-def test_days_to_second_order_quartiles(spark):
-    days = [r[0] for r in reports.customer_value(spark, tables(SF)).where("days_to_second_order IS NOT NULL")
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_days_to_second_order_quartiles(spark, folder):
+    days = [r[0] for r in reports.customer_value(spark, tables(folder)).where("days_to_second_order IS NOT NULL")
             .select("days_to_second_order").collect()]
-    r = reports.approx_days_to_second_order_quantiles(spark, tables(SF)).first()
+    r = reports.approx_days_to_second_order_quantiles(spark, tables(folder)).first()
     assert r["customers"] == len(days)
     for q, v in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
         assert _rank_ok(days, v, q)
 
 
-def test_top_products_cover_the_leaders(spark):
-    got = {r[0]: r[1] for r in reports.approx_top_products_by_units(spark, tables(SF)).collect()}
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_top_products_cover_the_leaders(spark, folder):
+    got = {r[0]: r[1] for r in reports.approx_top_products_by_units(spark, tables(folder)).collect()}
     sql = (
         "WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) rn "
         "FROM shop_orders) WHERE rn = 1 AND order_status IS NOT NULL AND order_status NOT IN ('canceled','unavailable')) "
         "SELECT product_id, count(*) FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_lines) JOIN cur USING (order_id) GROUP BY 1"
     )
-    truth = dict(duck(tables(SF)).execute(sql).fetchall())
+    truth = dict(duck(tables(folder)).execute(sql).fetchall())
     n = sum(truth.values())
     assert len(got) <= 20
     twentieth = sorted(truth.values(), reverse=True)[19]
