@@ -115,3 +115,26 @@ def test_prune_purchases_property(minutes):
     for c in range(-W_MIN, 631):
         lo, hi = c * unit, c * unit + ev.ALERT_WINDOW_US
         assert any(lo <= p <= hi for p in points) == any(lo <= p <= hi for p in kept)
+
+
+def test_cart_alert_window_edges(spark, scratch_dir):
+    import datetime as dt
+
+    from shoplens.sources.raw import RAW_SCHEMAS
+
+    # Made-up sessions for the test, one edge case each.
+    t = dt.datetime(2024, 3, 1, 10, 0, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        ("s1", 1, "add_to_cart", t), ("s1", 1, "purchase", t + 30 * m),  # purchase exactly at the window end
+        ("s2", 1, "add_to_cart", t), ("s2", 1, "purchase", t + 30 * m + dt.timedelta(microseconds=1)),
+        ("s3", 1, "purchase", t - m), ("s3", 1, "add_to_cart", t),  # purchase before the cart
+        ("s4", None, "add_to_cart", t), ("s4", 2, "add_to_cart", t - 10 * m),  # the earliest cart decides
+        ("s5", 3, "add_to_cart", t), ("s5", None, "add_to_cart", t),  # tie: smallest channel, NULL last
+        ("s6", 4, "session_start", t + 10 * 24 * 60 * m),  # a much later event moves the watermark on
+    ]
+    stages = {"session_start": 1, "add_to_cart": 3, "purchase": 5}
+    data = [(i, s, ch, st, stages[st], ts, ts, None) for i, (s, ch, st, ts) in enumerate(rows)]
+    spark.createDataFrame(data, RAW_SCHEMAS["web_events"]).write.parquet(f"{scratch_dir}/web_events.parquet")
+    got = sorted((r[0], r[1], r[2]) for r in ev.streaming_cart_abandonment_alerts(spark, scratch_dir).collect())
+    assert got == [("s2", 1, t), ("s3", 1, t), ("s4", 2, t - 10 * m), ("s5", 3, t)]
