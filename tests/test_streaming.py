@@ -138,3 +138,15 @@ def test_cart_alert_window_edges(spark, scratch_dir):
     spark.createDataFrame(data, RAW_SCHEMAS["web_events"]).write.parquet(f"{scratch_dir}/web_events.parquet")
     got = sorted((r[0], r[1], r[2]) for r in ev.streaming_cart_abandonment_alerts(spark, scratch_dir).collect())
     assert got == [("s2", 1, t), ("s3", 1, t), ("s4", 2, t - 10 * m), ("s5", 3, t)]
+
+
+def test_order_changes_ignore_older_snapshots_arriving_late(spark, scratch_dir):
+    land = _land(spark, "shop_orders", "updated_at", scratch_dir, PARTS)
+    target, checkpoint = f"{scratch_dir}/changes", f"{scratch_dir}/checkpoint"
+    for part in reversed(range(PARTS)):  # newest snapshots first
+        land(part, part + 1)
+        run_until_caught_up(
+            od.start_order_changes(table_stream(spark, scratch_dir, "shop_orders", 1), target, checkpoint)
+        )
+    changes = od.read_changes(spark, target)
+    assert same_rows(rows_of(od.status_counts(changes)), _sql("streaming_order_status_counts"))
