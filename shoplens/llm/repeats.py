@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.sequences import Paths, span_hashes
+from shoplens.llm.sequences import small_batches, span_hashes, Paths
 from shoplens.llm.storage import stored
 
 SECOND_BASE = 0xA0761D6478BD642F
@@ -31,7 +31,7 @@ def corpus_paths(texts: DataFrame, cut: Callable[[pa.Array], Paths]) -> DataFram
     """One row per path of every text; ``cut`` turns a column of texts into paths."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = cut(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -100,7 +100,7 @@ def window_rows(
     """A row for each single window of the given paths: two hashes of its symbols, and its place."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values, first = symbols(batch.column("text"))
             flat = batch.column("spans").flatten()
             owner = np.repeat(np.arange(batch.num_rows), batch.column("spans").value_lengths().to_numpy())

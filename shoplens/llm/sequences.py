@@ -7,10 +7,12 @@ are single bytes in UTF-8, so word borders never cut a character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -18,6 +20,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POSITION_BITS = 24
+_BATCH_BYTES = 1 << 21
 
 
 class Words(NamedTuple):
@@ -30,6 +33,17 @@ class Words(NamedTuple):
     first: np.ndarray  # index of each text's first word; one more entry than texts
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``_BATCH_BYTES`` of ``column`` each, which bounds a task's memory; rows stay whole."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes.astype(np.int64)) // _BATCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and each text's first byte (null: empty)."""
     column = texts.cast(pa.large_binary()).fill_null(b"")
@@ -65,11 +79,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(count: int, base: int) -> np.ndarray:
-    out = np.full(count, base, dtype=np.uint64)
-    if count:
-        out[0] = 1
-    return np.multiply.accumulate(out)
+    """The first ``count`` powers of ``base`` modulo 2**64, kept for the next call."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < count:
+        known = np.full(max(count, 1 << 20), base, dtype=np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        _POWERS[base] = known
+    return known[:count]
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:

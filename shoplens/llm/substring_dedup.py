@@ -27,7 +27,7 @@ from shoplens.llm.repeats import (
     spans_by_document,
     window_rows,
 )
-from shoplens.llm.sequences import split_words, window_paths, word_hashes
+from shoplens.llm.sequences import small_batches, split_words, window_paths, word_hashes
 from shoplens.llm.storage import stored
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, anchor: int = 24
     texts = id_and_text(docs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch.column("text"))
             gone = covered(batch.column("spans"), words.first)
             kept_texts = []

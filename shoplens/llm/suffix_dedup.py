@@ -25,7 +25,7 @@ from shoplens.llm.repeats import (
     spans_by_document,
     window_rows,
 )
-from shoplens.llm.sequences import text_bytes, window_paths
+from shoplens.llm.sequences import small_batches, text_bytes, window_paths
 from shoplens.llm.storage import stored
 from shoplens.llm.suffix_array import common_prefixes, suffix_array
 
@@ -37,7 +37,7 @@ def _pieces(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     """The bytes that each path's windows cover."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, first = text_bytes(batch.column("text"))
             spans = batch.column("spans")
             flat = spans.flatten()
@@ -157,7 +157,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = 100, anchor: int = 40
     texts = id_and_text(docs)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, first = text_bytes(batch.column("text"))
             gone = covered(batch.column("spans"), first)
             begins = gone.copy()
