@@ -2,23 +2,93 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.llm.decontamination import benchmark_overlaps
+from shoplens.llm.license_scan import scan_licenses
+from shoplens.llm.quality_rules import apply_quality_rules
+from shoplens.llm.shingle_join import near_duplicate_groups
+from shoplens.llm.source_mix import mix_sources
+from shoplens.llm.storage import new_folder
 from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.suffix_dedup import remove_repeated_strings
+from shoplens.llm.token_counts import count_tokens
+from shoplens.llm.token_records import read_token_records, write_token_records
+from shoplens.llm.warc import read_warc, write_warc
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One Parquet table of the folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def byte_tokenizer() -> str:
+    """Path of the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: words, words removed as repeats of earlier 50-word passages, digest of the rest."""
-    kept = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    kept = remove_repeated_passages(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
 
 
+def near_identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its three-word shingles and its group of documents that share nine tenths of them."""
+    return near_duplicate_groups(table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents state, with their place and how much of the wording is there."""
+    return scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes, tokens, and whether it is longer than a 512-token context."""
+    return count_tokens(table(spark, tables_dir, "documents"), byte_tokenizer())
+
+
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: bytes, bytes and runs removed as repeats of earlier 100-byte strings, digest of the rest."""
-    kept = remove_repeated_strings(_table(spark, tables_dir, "documents"))
+    kept = remove_repeated_strings(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: text statistics and whether the rules learned from the labels keep it."""
+    return apply_quality_rules(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: words that a mix of all sources by weight takes from it, next to its source's target."""
+    mix = mix_sources(table(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: what the WARC archives written from all pages hold of it."""
+    folder = new_folder(spark, "warc")
+    write_warc(table(spark, tables_dir, "pages"), folder)
+
+    def page(column: str):
+        return F.regexp_extract(column, "urn:page:(-?[0-9]+)", 1).try_cast("long")
+
+    return read_warc(spark, folder).where("problem is null").select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
+        "record_type", page("refers_to").alias("refers_to"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items and the overlaps."""
+    return benchmark_overlaps(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: place, length and checksum of its token ids, as read back from the record files."""
+    folder = new_folder(spark, "token-records")
+    write_token_records(table(spark, tables_dir, "documents"), folder, byte_tokenizer())
+    return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")

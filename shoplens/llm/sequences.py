@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_IS_PUNCTUATED = np.ones(256, dtype=bool)
+_IS_PUNCTUATED[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -33,11 +35,11 @@ class Words(NamedTuple):
     first: np.ndarray  # index of each text's first word; one more entry than texts
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``_BATCH_BYTES`` of ``column`` each, which bounds a task's memory; rows stay whole."""
+def small_batches(batches: Iterator[pa.RecordBatch], limit: int = _BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``limit`` bytes of text each, which bounds a task's memory; rows stay whole."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes.astype(np.int64)) // _BATCH_BYTES
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes.astype(np.int64)) // limit
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end > start:
@@ -53,10 +55,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text; ``lower`` folds A-Z to a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Words:
+    """Words of every text; ``lower`` folds A-Z to a-z, and without ``punctuation`` it counts as white space."""
     data, offsets = text_bytes(texts)
-    solid = ~_IS_SPACE[data]
+    solid = ~(_IS_SPACE if punctuation else _IS_PUNCTUATED)[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     closes = solid.copy()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import workspace
@@ -20,3 +21,9 @@ def stored(frame: DataFrame, kind: str) -> DataFrame:
     path = new_folder(spark, kind)
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def as_text(values: list[bytes]) -> pa.Array:
+    """Binary values as a column of type string, unchanged: Spark's text writer puts them out byte by byte."""
+    column = pa.array(values, pa.binary())
+    return pa.Array.from_buffers(pa.string(), len(column), column.buffers())
