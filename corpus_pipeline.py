@@ -1,3 +1,72 @@
-"""The corpus pipeline: from raw documents to token records, one stored table per stage."""
+"""The corpus pipeline: from raw documents to token records, one stored table per stage.
 
-STAGES = []
+Each stage takes ``(spark, docs, tables_dir)`` and returns what it keeps, with the columns of the
+documents; the last returns the place of each document in the record files. ``run`` applies them all
+to the documents table of a folder. Documents are told apart by ``doc_id``; rows without one leave at
+the first stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from shoplens.llm.decontamination import benchmark_overlaps
+from shoplens.llm.quality_rules import apply_quality_rules
+from shoplens.llm.queries import byte_tokenizer, table
+from shoplens.llm.shingle_join import near_duplicate_groups
+from shoplens.llm.source_mix import mix_sources, mixed_documents
+from shoplens.llm.storage import new_folder, stored
+from shoplens.llm.token_records import read_token_records, write_token_records
+
+
+def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids`` (or isn't: ``left_anti``)."""
+    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
+    return docs.join(wanted, docs["doc_id"] == wanted["wanted_id"], how)
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that fail the base checks or that the rules learned from the labels reject."""
+    return _only(docs, apply_quality_rules(docs, table(spark, tables_dir, "labels")).where("kept"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group that shares most five-word shingles."""
+    kept = _only(docs, near_duplicate_groups(docs).where("component_id = doc_id"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return kept.withColumn("copy_of_row", copy).where("copy_of_row = 1").drop("copy_of_row")
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that hold passages of the benchmark."""
+    return _only(docs, benchmark_overlaps(docs, table(spark, tables_dir, "benchmark")), "left_anti")
+
+
+def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Bring sources to their target weights; documents of favoured sources come twice."""
+    return mixed_documents(docs, mix_sources(docs))
+
+
+def write_records(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Write the documents as token records and return what the files hold."""
+    folder = new_folder(spark, "pipeline-records")
+    write_token_records(docs, folder, byte_tokenizer())
+    return read_token_records(spark, folder)
+
+
+STAGES = [
+    ("quality rules", keep_good_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
+    ("source mix", mix_by_source),
+    ("token records", write_records),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the documents of ``tables_dir``."""
+    docs = table(spark, tables_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, tables_dir)
