@@ -4,6 +4,9 @@ The corpus is cut into shards in which equal strings meet: windows that share an
 shard, and windows around an anchor whose surroundings never differ are settled before. Each shard
 gets a suffix array by induced sorting; neighbours in it with a long common prefix are repeats, and
 the first of them in corpus order is the one to keep.
+
+Texts are long next to everything else here, so they are dealt out by ``doc_id`` only once: all joins
+with them read the same exchange.
 """
 
 from __future__ import annotations
@@ -13,15 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.repeats import (
-    corpus_paths,
+    PATH_COLUMNS,
     covered,
     id_and_text,
     later_windows,
-    shared_paths,
     spans_by_document,
     window_rows,
 )
@@ -33,11 +35,58 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary,
 _SHARD_BYTES = 4 << 20
 
 
+def _places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """One row per path and batch of texts: its first place, and the ``others`` in the same batch."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = window_paths(*text_bytes(batch.column("text")), window, anchor)
+            doc_id = batch.column("doc_id").to_numpy()[found.text]
+            order = np.lexsort((found.start, doc_id, found.content, found.anchor))
+            hashes = np.stack([found.anchor[order], found.content[order]])
+            new = np.append(True, (hashes[:, 1:] != hashes[:, :-1]).any(axis=0))[: len(order)]
+            first, rest = order[new], order[~new]
+            owner = np.cumsum(new)[~new] - 1
+            places = pa.StructArray.from_arrays(
+                [pa.array(doc_id[rest], pa.int64()), pa.array(found.start[rest], pa.int32())], names=["doc_id", "start"]
+            )
+            borders = np.searchsorted(owner, np.arange(len(first) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(found.anchor[first], pa.int64()),
+                    pa.array(found.content[first], pa.int64()),
+                    pa.array(doc_id[first], pa.int64()),
+                    pa.array(found.start[first], pa.int32()),
+                    pa.array(found.count[first], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(borders), places),
+                ],
+                names=["anchor", "content", "doc_id", "start", "count", "others"],
+            )
+
+    return texts.where("doc_id is not null").mapInArrow(
+        rows, f"{PATH_COLUMNS}, others array<struct<doc_id: long, start: int>>"
+    )
+
+
+def _settled(places: DataFrame) -> DataFrame:
+    """The paths that stand earlier too (``later``), and the first ones whose anchor has other contents."""
+    contents = Window.partitionBy("anchor")
+    earlier = F.lag("content").over(contents.orderBy("content", "doc_id", "start"))
+    marked = places.withColumn("later", F.coalesce(earlier == F.col("content"), F.lit(False))).withColumn(
+        "branches", F.min("content").over(contents) != F.max("content").over(contents)
+    )
+    return marked.where("later or branches or size(others) > 0").select(
+        F.when(~F.col("later") & F.col("branches"), F.col("anchor")).alias("anchor"),
+        "doc_id", "start", "count", "later", F.when(F.size("others") > 0, F.col("others")).alias("others"),
+    )
+
+
 def _pieces(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
     """The bytes that each path's windows cover."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
+            batch = batch.filter(batch.column("spans").is_valid())
             data, first = text_bytes(batch.column("text"))
             spans = batch.column("spans")
             flat = spans.flatten()
@@ -60,7 +109,7 @@ def _pieces(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
             )
 
     wanted = paths.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("spans"))
-    return texts.join(wanted, "doc_id").mapInArrow(rows, "anchor long, doc_id long, start int, piece binary")
+    return texts.join(wanted, "doc_id", "left").mapInArrow(rows, "anchor long, doc_id long, start int, piece binary")
 
 
 def _shard_repeats(shard: pa.Table, window: int) -> pa.RecordBatch:
@@ -123,25 +172,27 @@ def _sorted_shards(pieces: DataFrame, window: int) -> DataFrame:
     return dealt.mapInArrow(rows, "doc_id long, start int, length int")
 
 
-def repeated_strings(texts: DataFrame, window: int = 100, anchor: int = 40, crowd: int = 10_000) -> DataFrame:
+def repeated_strings(texts: DataFrame, window: int = 100, anchor: int = 24, crowd: int = 10_000) -> DataFrame:
     """Spans ``doc_id, start, length`` (in bytes) whose windows also start earlier in the corpus.
 
     An anchor with more than ``crowd`` different surroundings would make too large a shard; its
     windows are matched one by one instead, with the same result.
     """
-    place = F.struct("doc_id", "start")
-    paths = shared_paths(corpus_paths(texts, lambda column: window_paths(*text_bytes(column), window, anchor)), place)
-    whole = paths.where("place > source").select("doc_id", "start", (F.col("count") + window - 1).alias("length"))
-    opened = paths.where("branches and place = source").select("anchor", "doc_id", "start", "count")
-    crowded = opened.groupBy("anchor").count().where(F.col("count") > crowd)
-    crowded = crowded.select(F.bitwise_not("anchor").alias("key"))
-    keyed = opened.withColumn("key", F.bitwise_not("anchor"))
-    by_shard = _sorted_shards(_pieces(texts, keyed.join(crowded, "key", "left_anti"), window), window)
-    windows = stored(window_rows(keyed.join(crowded, "key", "left_semi"), texts, text_bytes, window), "windows")
-    return whole.unionByName(by_shard).unionByName(later_windows(windows, place, window))
-
-
-def remove_repeated_strings(docs: DataFrame, window: int = 100, anchor: int = 40) -> DataFrame:
+    settled = stored(_settled(_places(texts, window, anchor)), "settled-paths")
+    length = (F.col("count") + window - 1).alias("length")
+    spans = settled.where("later").select("doc_id", "start", length).unionByName(
+        settled.select(F.explode("others").alias("other"), length).select("other.*", "length")
+    )
+    opened = settled.where("anchor is not null").select("anchor", "doc_id", "start", "count")
+    crowded = stored(opened.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
+    if not crowded.isEmpty():
+        windows = stored(window_rows(opened.join(crowded, "anchor", "left_semi"), texts, text_bytes, window), "windows")
+        spans = spans.unionByName(later_windows(windows, F.struct("doc_id", "start"), window))
+        opened = opened.join(crowded, "anchor", "left_anti")
+    return spans.unionByName(_sorted_shards(_pieces(texts, opened, window), window))
+
+
+def remove_repeated_strings(docs: DataFrame, window: int = 100, anchor: int = 24) -> DataFrame:
     """Each document without the bytes that stand earlier in the corpus too.
 
     Texts are read as UTF-8 bytes. A byte goes if it lies in a string of ``window`` bytes that also
