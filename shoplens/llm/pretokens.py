@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from shoplens.llm.sequences import span_hashes, text_bytes
+from shoplens.llm.sequences import small_batches, span_hashes, text_bytes
 
 _LETTER, _NUMBER, _SPACE, _OTHER = 0, 1, 2, 3
 #: What an apostrophe that begins a piece takes with it.
@@ -68,6 +68,19 @@ def tokenizer_of(path: str):
 
 def split_pretokens(texts: pa.Array, special: re.Pattern | None = None) -> Pretokens:
     """The pieces of every text; each match of ``special`` is a piece of its own."""
+    data, borders = text_bytes(texts)
+    parts, starts, pieces, at = [], [], 0, 0
+    for batch in small_batches([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+        part = _split_part(batch.column("text"), special)
+        starts.append(part.first[:-1] + pieces)
+        parts.append((part.starts + borders[at], part.ends + borders[at], part.hashes))
+        at, pieces = at + batch.num_rows, pieces + len(part.starts)
+    none = np.zeros(0, dtype=np.int64)
+    begin, end, hashes = (np.concatenate(each) for each in zip(*parts, strict=True)) if parts else (none, none, none)
+    return Pretokens(data, begin, end, np.concatenate([*starts, [pieces]]).astype(np.int64), hashes.astype(np.uint64))
+
+
+def _split_part(texts: pa.Array, special: re.Pattern | None) -> Pretokens:
     data, borders = text_bytes(texts)
     raw = data.tobytes()
     lone = np.array([m.span() for m in special.finditer(raw)] if special else [], dtype=np.int64).reshape(-1, 2)
