@@ -4,7 +4,7 @@ A record is framed so that a reader can check it and skip to the next one:
 
     length of the data    8 bytes, little-endian
     masked CRC-32 of those 8 bytes    4 bytes
-    data: the doc_id (8 bytes, signed), then the token ids (4 bytes each)
+    data: the doc_id (8 bytes, signed), the bytes of an id (1 byte: 2 or 4), then the token ids
     masked CRC-32 of the data    4 bytes
     a line feed
 
@@ -19,6 +19,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from shoplens.llm.sequences import small_batches
 from shoplens.llm.storage import as_text
 
 _FILE_BYTES = 12 << 20  # of text; the records of a file are read by one task
-_KNOWN_PIECES = 1 << 20
+_KNOWN_PIECES = 1 << 22  # pre-tokens that a worker remembers
 
 
 def masked_crc(data: bytes) -> int:
@@ -52,6 +53,7 @@ class _Encoder:
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.special = tokenizer_of(tokenizer)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._forget()
 
     def _forget(self) -> None:
@@ -86,6 +88,12 @@ class _Encoder:
         return self.ids[at], ends[found.first]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> _Encoder:
+    """One encoder for all tasks of a worker, so that it remembers what earlier tasks have encoded."""
+    return _Encoder(tokenizer)
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None:
     """Encode every document and write ``folder``/records and ``folder``/index.
 
@@ -98,12 +106,14 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
     texts = id_and_text(docs).where("doc_id is not null")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
+        kind = f"<u{encoder.width}"
+        end = np.array([end_id], dtype=kind).tobytes()
         for batch in small_batches(batches):
             ids, first = encoder.encode(batch.column("text"))
-            end = struct.pack("<I", end_id)
+            ids = ids.astype(kind)
             records = [
-                frame(struct.pack("<q", doc) + ids[a:b].tobytes() + end)
+                frame(struct.pack("<qB", doc, encoder.width) + ids[a:b].tobytes() + end)
                 for doc, a, b in zip(batch.column("doc_id").to_pylist(), first[:-1], first[1:], strict=True)
             ]
             yield pa.RecordBatch.from_arrays([as_text(records)], names=["record"])
@@ -130,9 +140,10 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
                         struct.pack("<I", masked_crc(body)) + b"\n"
                     ):
                         raise ValueError(f"{name}: damaged record at byte {at}")
-                    doc_id = struct.unpack_from("<q", body)[0]
-                    found.append((doc_id, name, at, length + 17, ids, length // 4 - 2, zlib.crc32(body[8:])))
-                    at, ids = at + length + 17, ids + length // 4 - 2
+                    doc_id, width = struct.unpack_from("<qB", body)
+                    tokens = np.frombuffer(body[9:], dtype=f"<u{width}").astype("<u4")
+                    found.append((doc_id, name, at, length + 17, ids, len(tokens), zlib.crc32(tokens.tobytes())))
+                    at, ids = at + length + 17, ids + len(tokens)
                 columns = ("doc_id", "file", "offset", "n_bytes", "ids_before", "n_tokens", "ids_crc32")
                 kinds = (pa.int64(), pa.string(), *[pa.int64()] * 5)
                 values = zip(*found, strict=True) if found else [[]] * 7
