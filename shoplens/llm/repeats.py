@@ -101,6 +101,7 @@ def window_rows(
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
+            batch = batch.filter(batch.column("spans").is_valid())
             values, first = symbols(batch.column("text"))
             flat = batch.column("spans").flatten()
             owner = np.repeat(np.arange(batch.num_rows), batch.column("spans").value_lengths().to_numpy())
@@ -119,7 +120,7 @@ def window_rows(
             )
 
     wanted = spans_by_document(paths.select("doc_id", "start", F.col("count").alias("length")))
-    return texts.join(wanted, "doc_id").mapInArrow(rows, "edge long, check long, doc_id long, start int")
+    return texts.join(wanted, "doc_id", "left").mapInArrow(rows, "edge long, check long, doc_id long, start int")
 
 
 def later_windows(windows: DataFrame, place: Column, window: int) -> DataFrame:

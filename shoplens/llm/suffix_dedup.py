@@ -186,7 +186,7 @@ def repeated_strings(texts: DataFrame, window: int = 100, anchor: int = 24, crow
     opened = settled.where("anchor is not null").select("anchor", "doc_id", "start", "count")
     crowded = stored(opened.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"), "crowded-anchors")
     if not crowded.isEmpty():
-        windows = stored(window_rows(opened.join(crowded, "anchor", "left_semi"), texts, text_bytes, window), "windows")
+        windows = window_rows(opened.join(crowded, "anchor", "left_semi"), texts, text_bytes, window)
         spans = spans.unionByName(later_windows(windows, F.struct("doc_id", "start"), window))
         opened = opened.join(crowded, "anchor", "left_anti")
     return spans.unionByName(_sorted_shards(_pieces(texts, opened, window), window))
