@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -60,7 +60,12 @@ def _most_different(total: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def _sketch_words(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sketch words of every set for its band, and for the next one if a partner could be there."""
+    """The sketch words of every set for its band, and for the next one if a partner could be there.
+
+    Words that no shingle flips are equal in many sets and left out, as long as the others are more than
+    the words in which linked sets can differ. Of two linked sets, either one of them has enough other
+    words, so that they share one, or both keep all their words.
+    """
     size = np.diff(first)
     bounds = _bands(3 * int(size.max(initial=1)) + 9)  # two bands past the largest set
     band = np.searchsorted(bounds, size, side="right") - 1
@@ -68,9 +73,10 @@ def _sketch_words(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[
     near = np.flatnonzero((size > 0) & (100 * size >= percent * bounds[band + 1]))
     sets, joined = np.append(sets, near), np.append(joined, band[near] + 1)
     limit = bounds[joined + 1] - 1
-    words = _most_different(2 * limit, percent) + 1
+    least = _most_different(2 * limit, percent) + 1
+    words = least + np.where(least > 1, least // 8, 0)
     used = (size[sets] > 0) & (words > 1)
-    sets, joined, words = sets[used], joined[used], words[used]
+    sets, joined, words, least = sets[used], joined[used], words[used], least[used]
     begin = np.cumsum(words) - words
     count = size[sets]
     at = np.repeat(first[sets] - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -80,40 +86,53 @@ def _sketch_words(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[
     slot = slot[order]
     heads = np.flatnonzero(np.append(True, slot[1:] != slot[:-1])) if len(slot) else slot
     sketch = np.zeros(words.sum(), dtype=np.uint64)
+    flipped = np.zeros(len(sketch), dtype=bool)
+    flipped[slot[heads]] = True
+    owner = np.repeat(np.arange(len(sets)), words)
+    kept = flipped | (np.bincount(owner, flipped, minlength=len(sets)) < least)[owner]
     if len(slot):
         sketch[slot[heads]] = np.bitwise_xor.reduceat(mix(shingle[order] + np.uint64(1)), heads)
     place = np.arange(len(sketch)) - np.repeat(begin, words)
     key = (np.repeat(joined, words) << 40) + place
-    return np.repeat(sets, words), mix(sketch ^ mix(key.astype(np.uint64)))
+    return sets[owner[kept]], mix(sketch ^ mix(key.astype(np.uint64)))[kept]
 
 
-def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
-    """Gather ``values`` to one list for each row; ``owner`` ascends."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)), values)
+def _set_ids(values: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of each whole set."""
+    total = np.append(np.uint64(0), np.cumsum(mix(values + np.uint64(salt))))
+    return (total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def _sketched(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each document's set size, two hashes of its whole set, and its sketch words."""
+def _measured(texts: DataFrame, width: int) -> DataFrame:
+    """Each document's set size and two hashes of its whole set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values, first = _shingles(batch.column("text"), width)
-            owner, sketch = _sketch_words(values, first, percent)
-            order = np.argsort(owner, kind="stable")
-            sums = [np.append(np.uint64(0), np.cumsum(mix(values + np.uint64(salt)))) for salt in (3, 5)]
+            columns = [np.diff(first), _set_ids(values, first, 3), _set_ids(values, first, 5)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(np.diff(first), pa.int64()),
-                    *(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)) for total in sums),
-                    _lists(pa.array(sketch[order].view(np.int64)), owner[order], batch.num_rows),
-                ],
-                names=["doc_id", "n_shingles", "set_id", "set_check", "sketch"],
+                [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in columns)],
+                names=["doc_id", "n_shingles", "set_id", "set_check"],
             )
 
-    return texts.mapInArrow(
-        rows, "doc_id long, n_shingles long, set_id long, set_check long, sketch array<long>"
-    )
+    return texts.mapInArrow(rows, "doc_id long, n_shingles long, set_id long, set_check long")
+
+
+def _sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """A row for each sketch word of each set; equal sets of one batch count once."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            values, first = _shingles(batch.column("text"), width)
+            ids = _set_ids(values, first, 3)
+            owner, words = _sketch_words(values, first, percent)
+            once = np.zeros(len(ids), dtype=bool)
+            once[np.unique(ids, return_index=True)[1]] = True
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[once[owner]].view(np.int64)), pa.array(ids[owner[once[owner]]])], names=["word", "set_id"]
+            )
+
+    return texts.where("doc_id is not null").mapInArrow(rows, "word long, set_id long")
 
 
 def _with_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -184,20 +203,18 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``doc_id`` and ``text`` are ignored.
     """
     texts = id_and_text(docs)
-    sketched = stored(_sketched(texts, width, percent), "sketches")
+    if percent < 75:
+        raise ValueError("sets of less than three quarters in common can lie more than one size band apart")
+    sketched = stored(_measured(texts, width), "set-ids")
     sets = sketched.where("doc_id is not null and n_shingles > 0")
     classes = stored(
         sets.groupBy("set_id", "set_check", "n_shingles").agg(F.min("doc_id").alias("class")), "set-classes"
     )
 
-    words = sets.select("set_id", F.explode("sketch").alias("word"))
-    shared = (
-        words.groupBy("word")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low < high")
-        .select(F.bitwise_not("word").alias("key"))
-    )
-    members = words.withColumn("key", F.bitwise_not("word")).join(shared, "key").select("word", "set_id").distinct()
+    others = Window.partitionBy("word")
+    words = _sketches(texts, width, percent).withColumn("low", F.min("set_id").over(others))
+    words = words.withColumn("high", F.max("set_id").over(others)).where("low < high")
+    members = words.select("word", "set_id").distinct()
     members = stored(members.join(classes, "set_id").select("word", "class"), "sketch-members")
 
     wanted = members.select(F.col("class").alias("doc_id")).distinct()
