@@ -32,7 +32,7 @@ SEED = 7
 
 
 def first_order_features(days: DataFrame, window_days: int = 180) -> DataFrame:
-    """Per person: traits of the first order day, plus eligibility and the observed outcome.
+    """Per person: traits of the first order alone, plus eligibility and the observed outcome.
 
     Outcome columns (``is_churned``, ``revenue_window``) are only meaningful for
     eligible persons, whose first order is at least ``window_days`` before the
@@ -40,19 +40,16 @@ def first_order_features(days: DataFrame, window_days: int = 180) -> DataFrame:
     """
     horizon = days.select(F.max("order_date")).scalar()
     hist = retention.customer_history(days, window_days)
-    first_day = days.where(F.col("day_no") == 1).select(
-        "user_key",
-        F.col("orders").alias("first_day_orders"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("first_day_revenue"),
+    first_order = days.where(F.col("day_no") == 1).select(
+        "user_key", F.coalesce(F.col("first_payment"), F.lit(0)).cast("double").alias("first_payment")
     )
     return (
-        hist.join(first_day, "user_key")
+        hist.join(first_order, "user_key")
         .withColumn("eligible", F.col("first_order_date") <= F.date_sub(horizon, window_days))
         .withColumn("channel", F.coalesce(F.col("channel_id").cast("string"), F.lit("none")))
         .withColumn("first_month", F.month("first_order_date").cast("double"))
         .withColumn("first_weekday", F.dayofweek("first_order_date").cast("double"))
-        .withColumn("log_first_revenue", F.log1p("first_day_revenue"))
-        .withColumn("first_day_orders", F.col("first_day_orders").cast("double"))
+        .withColumn("log_first_payment", F.log1p("first_payment"))
     )
 
 
@@ -63,7 +60,7 @@ def _feature_stages(categorical: list[str], numeric: list[str]) -> list:
     return [*idx, enc, asm]
 
 
-FIRST_ORDER_NUMERIC = ["first_day_orders", "log_first_revenue", "first_month", "first_weekday"]
+FIRST_ORDER_NUMERIC = ["log_first_payment", "first_month", "first_weekday"]
 
 
 def churn_pipeline() -> Pipeline:
@@ -125,26 +122,41 @@ PATH_STAGES = ("session_start", "product_view", "add_to_cart", "checkout_start")
 
 
 def session_paths(events: DataFrame, idle_minutes: int = 30) -> DataFrame:
-    """Per session: which pre-purchase stages it reached, how often, its length and outcome.
+    """Per session: which pre-purchase stages it has reached, how often, and for how long it has run.
 
-    A session is open when it has no purchase and its last event is within
-    ``idle_minutes`` of the latest event in the data; all others have ended.
+    A session is open when it has no purchase and its last event is within ``idle_minutes`` of the latest
+    event in the data; all others have ended. An open session is seen unfinished, so an ended one is cut
+    at a random moment between its start and its end or purchase, and nothing later counts. Re-delivered
+    events count once.
     """
     latest = events.select(F.max("stage_timestamp")).scalar()
+    once = events.groupBy("event_id").agg(F.min(F.struct("session_id", "stage", "stage_timestamp")).alias("e")).select("e.*")
+    bought_at = F.min(F.when(F.col("stage") == "purchase", F.col("stage_timestamp")))
+    spans = once.groupBy("session_id").agg(
+        F.min("stage_timestamp").alias("start"), F.max("stage_timestamp").alias("last"), bought_at.alias("bought_at")
+    )
+    bought = F.col("bought_at").isNotNull()
+    seconds = F.timestamp_diff("SECOND", F.col("start"), F.coalesce("bought_at", "last"))
+    share = F.pmod(F.xxhash64("session_id"), F.lit(1000)) / 1000.0
+    spans = spans.select(
+        F.col("session_id").alias("of"),
+        "start",
+        "bought_at",
+        bought.alias("bought"),
+        (~bought & (F.timestamp_diff("MINUTE", F.col("last"), latest) <= idle_minutes)).alias("open"),
+        F.timestamp_add("SECOND", F.ceil(seconds * share).cast("int"), F.col("start")).alias("cut"),
+    )
+    before = (F.col("stage_timestamp") < F.col("bought_at")) | F.col("bought_at").isNull()
+    seen = once.join(spans, F.col("session_id") == F.col("of")).where(
+        before & (F.col("open") | (F.col("stage_timestamp") <= F.col("cut")))
+    )
     aggs = []
     for s in PATH_STAGES:
         aggs.append(F.max((F.col("stage") == s).cast("double")).alias(f"reached_{s}"))
         aggs.append(F.log1p(F.count_if(F.col("stage") == s).cast("double")).alias(f"log_n_{s}"))
-    per = events.groupBy("session_id").agg(
-        *aggs,
-        F.max(F.col("stage") == "purchase").alias("bought"),
-        F.min("stage_timestamp").alias("_start"),
-        F.max("stage_timestamp").alias("_end"),
-    )
-    minutes = F.timestamp_diff("SECOND", F.col("_start"), F.col("_end")).cast("double") / 60.0
-    idle = F.timestamp_diff("MINUTE", F.col("_end"), latest)
-    return per.withColumn("log_minutes", F.log1p(F.greatest(minutes, F.lit(0.0)))).withColumn(
-        "open", ~F.col("bought") & (idle <= idle_minutes)
+    minutes = F.timestamp_diff("SECOND", F.min("stage_timestamp"), F.max("stage_timestamp")).cast("double") / 60.0
+    return seen.groupBy("session_id").agg(
+        *aggs, F.first("bought").alias("bought"), F.first("open").alias("open"), F.log1p(minutes).alias("log_minutes")
     )
 
 

@@ -106,12 +106,14 @@ DASHBOARD_REPORTS = (
 def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run the nine dashboard analyses and store each under its own name.
 
-    Reports are small; each is written as one file so a sorted report keeps its
-    order when read back.
+    Reports with a row per month, channel or state are written as one file, so that they
+    keep their order when read back. The retention table has a row per customer and is
+    written in parallel.
     """
     wh = _warehouse(spark, warehouse)
     for name in DASHBOARD_REPORTS:
-        replace_table(getattr(reports, name)(spark, tables_dir), name, wh, single_file=True)
+        sorted_report = name != "customer_retention"
+        replace_table(getattr(reports, name)(spark, tables_dir), name, wh, single_file=sorted_report)
     return _row_counts(spark, DASHBOARD_REPORTS, "report_name")
 
 

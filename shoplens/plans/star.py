@@ -159,10 +159,13 @@ def build_fact_channel_spend(ad_spend: DataFrame) -> DataFrame:
 
 
 def build_fact_events(web_events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; re-delivered copies (differing only in ``ingested_at``) count once."""
-    return web_events.select(
-        "event_id", "session_id", "channel_id", "stage", "stage_order", "stage_timestamp"
-    ).distinct()
+    """One row per ``event_id``: the delivery that landed first.
+
+    Should an id repeat with other contents at the same time, the smallest row by its columns is kept.
+    """
+    columns = ["session_id", "channel_id", "stage", "stage_order", "stage_timestamp"]
+    first = F.min(F.struct("ingested_at", *columns)).alias("first")
+    return web_events.groupBy("event_id").agg(first).select("event_id", *(f"first.{name}" for name in columns))
 
 
 def build_dim_marketing_channel(channels: DataFrame) -> DataFrame:

@@ -8,20 +8,27 @@ and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _local_folder() -> str:
+    """One private folder for this process, the same on every call."""
+    return tempfile.mkdtemp(prefix="shoplens-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up locally if the session has none."""
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None)
     if folder is None:
-        current = sc.getCheckpointDir()
-        if current is not None:
-            return current
-        folder = tempfile.mkdtemp(prefix="shoplens-")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = _local_folder()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
     return folder.rstrip("/")

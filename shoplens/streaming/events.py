@@ -6,21 +6,14 @@ each micro-batch writes its own ``batch_id`` partition (a replayed batch
 overwrites itself) or rewrites a small complete result.
 
 No job drops late rows: the funnel and hourly counts keep exact state per
-distinct key; the abandonment alerts close a session's 30-minute window by
-event-time watermark and decide the still-open windows when the input ends.
+distinct key; the abandonment alerts are decided from stored summaries of
+every batch, to which late rows add like any others.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.sources.raw import RAW_SCHEMAS
 from shoplens.streaming.common import (
@@ -32,10 +25,6 @@ from shoplens.streaming.common import (
     write_batch_partition,
 )
 
-# The per-group state functions below run in Python workers; ship them by value so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 EVENT_COLUMNS = ("session_id", "channel_id", "stage", "stage_order", "stage_timestamp")
 INGESTED_SCHEMA = (
     "event_id bigint, session_id string, channel_id int, stage string, stage_order int, "
@@ -59,11 +48,11 @@ def append_new_events(target: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = batch.groupBy("event_id").agg(
-            F.min_by(F.struct(*EVENT_COLUMNS), "ingested_at").alias("_e"),
-            F.min("ingested_at").alias("first_ingested_at"),
-        )
-        cached = firsts.select("event_id", *[f"_e.{c}" for c in EVENT_COLUMNS], "first_ingested_at").persist()
+        # the rule of the event fact table: the first landing, ties by the other columns
+        firsts = batch.groupBy("event_id").agg(F.min(F.struct("ingested_at", *EVENT_COLUMNS)).alias("_e"))
+        cached = firsts.select(
+            "event_id", *[f"_e.{c}" for c in EVENT_COLUMNS], F.col("_e.ingested_at").alias("first_ingested_at")
+        ).persist()
         firsts = cached
         try:
             lo, hi = cached.agg(F.min("event_id"), F.max("event_id")).first()
@@ -174,175 +163,86 @@ def streaming_hourly_sessions_by_channel(spark: SparkSession, tables_dir: str) -
 
 # Cart abandonment alerts -------------------------------------------------------
 
-ALERT_WINDOW_US = 30 * 60 * 1_000_000
-
-
-def _ntz_epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-DECISION_SCHEMA = "session_id string, channel_id int, cart_us long, alerted boolean"
-ALERT_STATE_SCHEMA = "cart_us long, channel_id int, decided boolean, purchases array<long>"
-
-
-def _prune_purchases(points, low: int, high: int | None) -> list[int]:
-    """Keep the purchase times that can still answer "any purchase in [c, c + 30 min]".
-
-    Times before ``low`` or after ``high`` cannot fall in any window still
-    possible. Within each 30-minute bucket only the earliest and latest time
-    matter: a 30-minute window holding any time of a bucket also holds one of
-    those two. Then, of three times within 30 minutes, the middle one is never
-    the only one inside a window, so it is dropped. At most two times per half
-    hour of event time remain, whatever the session's volume, and the bulk of
-    the work is vectorised.
-    """
-    ts = np.asarray(points, dtype=np.int64)
-    ts = ts[(ts >= low) & ((ts <= high) if high is not None else True)]
-    if ts.size:
-        buckets = pd.Series(ts).groupby(ts // ALERT_WINDOW_US)
-        ts = np.unique(np.concatenate([buckets.min().to_numpy(), buckets.max().to_numpy()]))
-    pts = ts.tolist()
-    kept: list[int] = []
-    for i, p in enumerate(pts):
-        nxt = pts[i + 1] if i + 1 < len(pts) else None
-        if kept and nxt is not None and nxt - kept[-1] <= ALERT_WINDOW_US:
-            continue
-        kept.append(p)
-    return kept
-
-
-def _decision(session: str, cart: int, channel, purchases: list[int]) -> pd.DataFrame:
-    bought = any(cart <= p <= cart + ALERT_WINDOW_US for p in purchases)
-    return pd.DataFrame(
-        {"session_id": [session], "channel_id": [channel], "cart_us": [cart], "alerted": [not bought]}
-    ).astype({"channel_id": "Int32", "cart_us": "int64"})
-
-
-def _alert_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    session = key[0]
-    if state.exists:
-        cart, channel, decided, stored = state.get
-        purchases = np.asarray(stored if stored is not None else [], dtype=np.int64)
-    else:
-        cart, channel, decided, purchases = None, None, False, np.empty(0, dtype=np.int64)
-    if state.hasTimedOut:
-        if not decided and cart is not None:
-            yield _decision(session, int(cart), channel, purchases.tolist())
-        state.update((cart, channel, True, []))
-        return
-    if decided:
-        return
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    # Rows older than the watermark never reach this function, so no later cart can
-    # start before ``low``; the upper bound only shrinks as earlier carts arrive.
-    low = min(cart, watermark_us) if cart is not None else watermark_us
-    for pdf in batches:
-        carts = pdf[pdf["stage"] == "add_to_cart"]
-        if len(carts):
-            first = carts.sort_values(["ts_us", "channel_id"], na_position="last").iloc[0]
-            if cart is None or int(first["ts_us"]) < cart:
-                cart = int(first["ts_us"])
-                channel = None if pd.isna(first["channel_id"]) else int(first["channel_id"])
-        chunk = pdf.loc[pdf["stage"] == "purchase", "ts_us"].to_numpy(dtype=np.int64)
-        high = cart + ALERT_WINDOW_US if cart is not None else None
-        # Pruning after every chunk keeps memory bounded for a very busy session.
-        purchases = np.asarray(_prune_purchases(np.concatenate([purchases, chunk]), low, high), dtype=np.int64)
-    kept = purchases.tolist()
-    if cart is not None and (cart + ALERT_WINDOW_US) // 1000 < state.getCurrentWatermarkMs():
-        yield _decision(session, cart, channel, kept)
-        state.update((cart, channel, True, []))
-        return
-    state.update((cart, channel, False, kept))
-    if cart is not None:
-        state.setTimeoutTimestamp((cart + ALERT_WINDOW_US) // 1000)
-
-
-def cart_alert_decisions(events: DataFrame, lateness: str = "4 days") -> DataFrame:
-    """Streaming decisions, one per session with a cart: alerted when no purchase in 30 minutes.
-
-    A session's window closes when the event-time watermark (latest event time
-    seen minus ``lateness``) passes its earliest cart time plus 30 minutes;
-    until then the session keeps its earliest cart and a pruned set of purchase
-    times as state. Each session is decided once.
-    """
-    # Watermarks need a zoned timestamp. It is built from the microseconds since the
-    # zone-less epoch, so no session time zone (or daylight-saving jump) moves it.
-    micros = F.timestamp_diff("MICROSECOND", _ntz_epoch(), F.col("stage_timestamp"))
-    rows = (
-        events.where(F.col("stage").isin("add_to_cart", "purchase"))
-        .select("session_id", "stage", "channel_id", micros.alias("ts_us"))
-        .withColumn("event_time", F.timestamp_micros("ts_us"))
-        .withWatermark("event_time", lateness)
-    )
-    return rows.groupBy("session_id").applyInPandasWithState(
-        _alert_step, DECISION_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+ALERT_SCHEMA = "session_id string, channel_id int, cart_time timestamp_ntz"
+TIMES_SCHEMA = "session_id string, cart_time timestamp_ntz, channel_id int, purchase_time timestamp_ntz"
 
 
-def decide_open_windows(events: DataFrame, decided: DataFrame) -> DataFrame:
-    """Decide, at the end of the input, the sessions whose window never closed in the stream.
+def cart_and_purchase_times(events: DataFrame) -> DataFrame:
+    """What the alert rule needs of a batch: each session's first cart and a few purchase times.
 
-    Batch form of the same rule for the sessions not yet decided: earliest cart
-    time and its channel, alerted when no purchase lies in the 30 minutes after.
+    Of the purchases in half an hour, the first and the last answer for any 30-minute window, so a busy
+    session adds little. Summaries of different batches can simply be put together.
     """
-    rows = events.where(F.col("stage").isin("add_to_cart", "purchase")).join(
-        decided.select("session_id"), "session_id", "left_anti"
-    )
+    # Ties on the cart time go to the smallest channel id, NULL last.
+    first = F.min_by("channel_id", F.struct("stage_timestamp", F.coalesce("channel_id", F.lit(2**31 - 1))))
     carts = (
-        rows.where(F.col("stage") == "add_to_cart")
+        events.where(F.col("stage") == "add_to_cart")
         .groupBy("session_id")
-        .agg(
-            F.min("stage_timestamp").alias("cart_time"),
-            # Ties on the cart time go to the smallest channel id, NULL last.
-            F.min_by("channel_id", F.struct("stage_timestamp", F.coalesce("channel_id", F.lit(2**31 - 1)))).alias(
-                "channel_id"
-            ),
-        )
+        .agg(F.min("stage_timestamp").alias("cart_time"), first.alias("channel_id"))
+        .withColumn("purchase_time", F.lit(None).cast("timestamp_ntz"))
     )
-    # Earliest and latest purchase per 30-minute bucket answer every 30-minute window exactly,
-    # and bound what a busy session contributes to the join below.
     purchases = (
-        rows.where(F.col("stage") == "purchase")
-        .groupBy("session_id", F.window("stage_timestamp", "30 minutes").alias("_b"))
-        .agg(F.min("stage_timestamp").alias("_lo"), F.max("stage_timestamp").alias("_hi"))
-        .select("session_id", F.explode(F.array("_lo", "_hi")).alias("_p"))
-    )
-    hits = (
-        carts.join(purchases, "session_id")
-        .where((F.col("_p") >= F.col("cart_time")) & (F.col("_p") <= F.col("cart_time") + F.expr("INTERVAL 30 MINUTES")))
-        .select("session_id")
-        .distinct()
+        events.where(F.col("stage") == "purchase")
+        .groupBy("session_id", F.window("stage_timestamp", "30 minutes").alias("half_hour"))
+        .agg(F.min("stage_timestamp").alias("first"), F.max("stage_timestamp").alias("last"))
+        .select(
+            "session_id",
+            F.lit(None).cast("timestamp_ntz").alias("cart_time"),
+            F.lit(None).cast("int").alias("channel_id"),
+            F.explode(F.array_distinct(F.array("first", "last"))).alias("purchase_time"),
+        )
     )
-    return carts.join(hits, "session_id", "left_anti")
+    return carts.unionByName(purchases)
 
 
-def start_cart_alerts(
-    events: DataFrame, target: str, checkpoint: str, lateness: str = "4 days", available_now: bool = True
-):
-    """Start the alert stream; each micro-batch's decisions go to partition ``batch_id`` of ``target``."""
-    writer = (
-        cart_alert_decisions(events, lateness)
-        .writeStream.foreachBatch(lambda df, i: write_batch_partition(df, target, i))
-        .option("checkpointLocation", checkpoint)
+def abandoned_carts(times: DataFrame) -> DataFrame:
+    """Sessions whose first cart saw no purchase from then to 30 minutes later."""
+    first = F.min_by("channel_id", F.struct("cart_time", F.coalesce("channel_id", F.lit(2**31 - 1))))
+    carts = (
+        times.where("cart_time is not null")
+        .groupBy("session_id")
+        .agg(first.alias("channel_id"), F.min("cart_time").alias("cart_time"))
+    )
+    purchases = times.where("purchase_time is not null").select("session_id", "purchase_time")
+    in_time = F.col("purchase_time").between(F.col("cart_time"), F.col("cart_time") + F.expr("INTERVAL 30 MINUTES"))
+    bought = carts.join(purchases, "session_id").where(in_time).select("session_id").distinct()
+    return carts.join(bought, "session_id", "left_anti")
+
+
+def _alert_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    spark = batch.sparkSession
+    write_batch_partition(cart_and_purchase_times(batch), f"{target}/times", batch_id)
+    times = read_batches(spark, f"{target}/times", TIMES_SCHEMA)
+    latest = times.select(F.max(F.greatest("cart_time", "purchase_time"))).scalar()
+    alerts = abandoned_carts(times).where(F.col("cart_time") + F.expr("INTERVAL 30 MINUTES") < latest)
+    if path_exists(spark, f"{target}/alerts"):
+        # a batch that runs again replaces its own alerts, but repeats none of the others
+        sent = spark.read.schema(f"{ALERT_SCHEMA}, batch_id long").parquet(f"{target}/alerts")
+        sent = sent.where(F.col("batch_id") != batch_id).select("session_id")
+        alerts = alerts.join(sent, "session_id", "left_anti")
+    write_batch_partition(alerts, f"{target}/alerts", batch_id)
+
+
+def start_cart_alerts(events: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the alert stream: each session is alerted once, in the batch that closes its 30 minutes.
+
+    ``target``/alerts has the alerts as they were sent, one partition per batch. Purchases that land
+    later can't call an alert back, but they count in ``alerts_at_end_of_input``, however late they are.
+    """
+    writer = events.writeStream.foreachBatch(lambda batch, i: _alert_batch(batch, target, i)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def alerts_at_end_of_input(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:
-    """Alerts decided by the stream plus those of windows still open when the input ended."""
-    decided = read_batches(spark, target, DECISION_SCHEMA)
-    streamed = decided.where("alerted").select(
-        "session_id", "channel_id", F.timestamp_add("MICROSECOND", F.col("cart_us"), _ntz_epoch()).alias("cart_time")
-    )
-    closing = decide_open_windows(events, decided).select("session_id", "channel_id", "cart_time")
-    return streamed.unionByName(closing)
+def alerts_at_end_of_input(spark: SparkSession, target: str) -> DataFrame:
+    """Abandoned carts by all events that have landed, late ones included."""
+    return abandoned_carts(read_batches(spark, f"{target}/times", TIMES_SCHEMA))
 
 
-def streaming_cart_abandonment_alerts(spark: SparkSession, tables_dir: str, lateness: str = "4 days") -> DataFrame:
+def streaming_cart_abandonment_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for sessions that added to cart and bought nothing within 30 minutes."""
     run = run_folder(spark, "cart_alerts")
-    query = start_cart_alerts(
-        table_stream(spark, tables_dir, "web_events"), f"{run}/decisions", f"{run}/checkpoint", lateness
-    )
-    run_until_caught_up(query)
-    events = spark.read.schema(RAW_SCHEMAS["web_events"]).parquet(f"{tables_dir.rstrip('/')}/web_events.parquet")
-    return alerts_at_end_of_input(spark, f"{run}/decisions", events)
+    run_until_caught_up(start_cart_alerts(table_stream(spark, tables_dir, "web_events"), f"{run}/found", f"{run}/checkpoint"))
+    return alerts_at_end_of_input(spark, f"{run}/found")

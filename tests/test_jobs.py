@@ -147,7 +147,7 @@ def test_reader_of_the_previous_version_survives_a_swap(spark, scratch_dir):
     assert spark.table("swap_check").count() == 7
     replace_table(spark.range(9).withColumnRenamed("id", "n"), "swap_check", scratch_dir)
     assert spark.table("swap_check").count() == 9
-    assert len([d for d in os.listdir(f"{scratch_dir}/swap_check") if d.startswith("v-")]) == 2
+    assert before.count() == 5  # however many swaps follow
 
 
 def test_raw_csv_landing_round_trips(spark, scratch_dir):
@@ -166,3 +166,47 @@ def test_raw_csv_landing_round_trips(spark, scratch_dir):
     for name in RAW_SCHEMAS:
         assert landed[name] == raw.table(name).count()
         assert same_rows(rows_of(back.table(name)), rows_of(raw.table(name))), name
+
+
+def test_replaced_table_has_its_new_columns(spark, scratch_dir):
+    from shoplens.sources.sinks import remove_old_versions, replace_table
+
+    replace_table(spark.range(3), "changing_table", scratch_dir)
+    replace_table(spark.range(2).selectExpr("id", "'x' AS extra"), "changing_table", scratch_dir)
+    assert spark.table("changing_table").columns == ["id", "extra"]
+    assert remove_old_versions(spark, ["changing_table"]) == 0
+    assert remove_old_versions(spark, ["changing_table"], keep_hours=0) == 1
+    assert spark.table("changing_table").count() == 2
+
+
+def test_shared_folder_is_the_same_on_every_call(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    from shoplens import session
+
+    def fake(master):
+        context = SimpleNamespace(
+            master=master, getConf=lambda: {}, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+        )
+        return SimpleNamespace(sparkContext=context)
+
+    assert session.shared_folder(fake("local[2]")) == session.shared_folder(fake("local[2]"))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_folder(fake("spark://host:7077"))
+
+
+def test_event_ids_are_unique_on_odd_rows(spark):
+    from shoplens import reports
+
+    events = reports.build_fact_events(spark, tables("odd"))
+    assert events.count() == events.select("event_id").distinct().count()
+
+
+def test_retention_report_is_written_by_several_tasks(spark, scratch_dir, monkeypatch):
+    from shoplens.plans import jobs
+
+    asked = {}
+    monkeypatch.setattr(jobs, "replace_table", lambda df, name, wh, single_file=False: asked.update({name: single_file}))
+    monkeypatch.setattr(jobs, "_row_counts", lambda *_: None)
+    jobs.refresh_dashboard_reports(spark, tables("sf0.001"), scratch_dir)
+    assert [name for name, single in asked.items() if not single] == ["customer_retention"]

@@ -8,8 +8,9 @@ must equal the plain SQL statement over the whole table.
 
 from __future__ import annotations
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import datetime as dt
+import random
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -82,44 +83,56 @@ def test_cart_alerts_across_batches_and_restart(spark, scratch_dir):
     run_until_caught_up(ev.start_cart_alerts(table_stream(spark, scratch_dir, "web_events", 1), target, checkpoint))
     land(3, PARTS)
     run_until_caught_up(ev.start_cart_alerts(table_stream(spark, scratch_dir, "web_events", 1), target, checkpoint))
-    decided = read_batches(spark, target, ev.DECISION_SCHEMA)
-    # Each session is decided at most once.
-    assert decided.count() == decided.select("session_id").distinct().count()
-    events = spark.read.parquet(f"{scratch_dir}/web_events.parquet")
-    got = ev.alerts_at_end_of_input(spark, target, events)
+    sent = read_batches(spark, f"{target}/alerts", ev.ALERT_SCHEMA)
+    # Each session is alerted at most once.
+    assert 0 < sent.count() == sent.select("session_id").distinct().count()
+    got = ev.alerts_at_end_of_input(spark, target)
     assert same_rows(rows_of(got), _sql("streaming_cart_abandonment_alerts"))
 
 
-def test_prune_purchases_keeps_window_answers():
-    # For any window start, "some purchase in [c, c + 30 min]" is unchanged by pruning.
-    window = ev.ALERT_WINDOW_US
-    points = [0, 5, 10, 12, 40, 41, 42, 43, 90, 200, 201, 260]
-    scaled = [p * window // 30 for p in points]
-    kept = ev._prune_purchases(scaled, low=0, high=None)
-    assert len(kept) < len(scaled)
-    for c in range(0, 270 * window // 30, window // 60):
-        assert any(c <= p <= c + window for p in scaled) == any(c <= p <= c + window for p in kept)
-
-
-W_MIN = 30
-
+def test_late_purchase_corrects_the_final_alerts(spark, scratch_dir):
+    from shoplens.sources.raw import RAW_SCHEMAS
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(0, 600), max_size=60))
-def test_prune_purchases_property(minutes):
-    # Random purchase minutes: every 30-minute window keeps its answer after pruning.
-    unit = ev.ALERT_WINDOW_US // W_MIN
-    points = [m * unit for m in minutes]
-    kept = ev._prune_purchases(points, low=0, high=None)
-    assert set(kept) <= set(points)
-    for c in range(-W_MIN, 631):
-        lo, hi = c * unit, c * unit + ev.ALERT_WINDOW_US
-        assert any(lo <= p <= hi for p in points) == any(lo <= p <= hi for p in kept)
+    # Made-up sessions: s1 buys 10 minutes after its cart, but that lands six days later.
+    t, day = dt.datetime(2024, 3, 1, 10), dt.timedelta(days=1)
+    target, checkpoint = f"{scratch_dir}/found", f"{scratch_dir}/checkpoint"
+    landings = [
+        [("s1", "add_to_cart", 3, t, t), ("s2", "add_to_cart", 3, t, t), ("s3", "add_to_cart", 3, t + 5 * day, t + 5 * day)],
+        [("s1", "purchase", 5, t + dt.timedelta(minutes=10), t + 6 * day)],
+    ]
+    for number, rows in enumerate(landings):
+        data = [(10 * number + i, s, 1, stage, n, at, landed, None) for i, (s, stage, n, at, landed) in enumerate(rows)]
+        frame = spark.createDataFrame(data, RAW_SCHEMAS["web_events"]).coalesce(1)
+        frame.write.mode("append").parquet(f"{scratch_dir}/web_events.parquet")
+        run_until_caught_up(ev.start_cart_alerts(table_stream(spark, scratch_dir, "web_events"), target, checkpoint))
+    sent = read_batches(spark, f"{target}/alerts", ev.ALERT_SCHEMA)
+    assert sorted(r.session_id for r in sent.collect()) == ["s1", "s2"]
+    assert sorted(r.session_id for r in ev.alerts_at_end_of_input(spark, target).collect()) == ["s2", "s3"]
+
+
+def test_purchase_summaries_keep_every_answer(spark):
+    # Random sessions in three batches: the summaries decide as all rows would.
+    rng, t = random.Random(4), dt.datetime(2024, 3, 1)
+    rows = [
+        (f"s{rng.randrange(60)}", rng.choice([None, 1, 2]), rng.choice(["add_to_cart", *["purchase"] * 4]),
+         t + dt.timedelta(minutes=rng.randrange(600)), rng.randrange(3))
+        for _ in range(900)
+    ]
+    events = spark.createDataFrame(
+        rows, "session_id string, channel_id int, stage string, stage_timestamp timestamp_ntz, batch int"
+    )
+    times = [ev.cart_and_purchase_times(events.where(f"batch = {i}")) for i in range(3)]
+    want = set()
+    for session in {row[0] for row in rows}:
+        carts = [row[3] for row in rows if row[0] == session and row[2] == "add_to_cart"]
+        bought = [row[3] for row in rows if row[0] == session and row[2] == "purchase"]
+        if carts and not any(min(carts) <= p <= min(carts) + dt.timedelta(minutes=30) for p in bought):
+            want.add((session, min(carts)))
+    found = ev.abandoned_carts(times[0].unionByName(times[1]).unionByName(times[2])).collect()
+    assert {(row.session_id, row.cart_time) for row in found} == want
 
 
 def test_cart_alert_window_edges(spark, scratch_dir):
-    import datetime as dt
-
     from shoplens.sources.raw import RAW_SCHEMAS
 
     # Made-up sessions for the test, one edge case each.
