@@ -76,7 +76,8 @@ def _partial_sums(lists: DataFrame, tokenizer: str) -> DataFrame:
         share, lengths = None, {}
         for batch in batches:
             blocks, docs, sums = [], [], []
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]  # one list of pieces at a time in memory
                 if row["share"] != share:
                     share, lengths = row["share"], {}
                 new = [piece for piece in row["pieces"] if piece not in lengths]
