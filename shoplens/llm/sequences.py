@@ -22,7 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POSITION_BITS = 24
-_BATCH_BYTES = 1 << 21
+_BATCH_BYTES = 1 << 20
 
 
 class Words(NamedTuple):

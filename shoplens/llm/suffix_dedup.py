@@ -32,7 +32,7 @@ from shoplens.llm.storage import stored
 from shoplens.llm.suffix_array import common_prefixes, suffix_array
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
-_SHARD_BYTES = 4 << 20
+_SHARD_BYTES = 1 << 20
 
 
 def _places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
