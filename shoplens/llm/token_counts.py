@@ -22,7 +22,7 @@ from shoplens.llm.pretokens import split_pretokens, tokenizer_of
 from shoplens.llm.repeats import id_and_text
 from shoplens.llm.sequences import small_batches
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _LISTS = "share int, block long, pieces array<binary>, holders array<int>, docs binary, counts binary"
 
 
@@ -42,6 +42,7 @@ def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
             doc = np.repeat(np.arange(batch.num_rows), np.diff(found.first))
             held, counts = np.unique(rank[piece] * batch.num_rows + doc, return_counts=True)
             held, doc = np.divmod(held, batch.num_rows)
+            doc = doc.astype(np.min_scalar_type(batch.num_rows))
             holders = np.bincount(held, minlength=len(order))
             cuts = np.searchsorted(share[order], np.arange(shares + 1))
             spans = np.append(0, np.cumsum(holders))
@@ -57,8 +58,9 @@ def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
                     [data[x:y].tobytes() for x, y in zip(found.starts[at].tolist(), found.ends[at].tolist(), strict=True)]
                 )
                 out["holders"].append(holders[a:b].astype(np.int32))
-                out["docs"].append(doc[spans[a] : spans[b]].astype(np.uint32).tobytes())
-                out["counts"].append(counts[spans[a] : spans[b]].astype(np.uint32).tobytes())
+                out["docs"].append(doc[spans[a] : spans[b]].tobytes())
+                often = counts[spans[a] : spans[b]]
+                out["counts"].append(often.astype(np.min_scalar_type(often.max())).tobytes())
             kinds = (pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(out.values(), kinds, strict=True)], names=list(out)
@@ -67,25 +69,30 @@ def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
     return texts.mapInArrow(rows, _LISTS)
 
 
-def _partial_sums(lists: DataFrame, tokenizer: str) -> DataFrame:
+def _unsigned(data: bytes, length: int) -> np.ndarray:
+    """``length`` unsigned numbers, each written in as few bytes as the largest of them needs."""
+    return np.frombuffer(data, dtype=f"u{len(data) // length}")
+
+
+def _partial_sums(lists: DataFrame, shares: int, tokenizer: str) -> DataFrame:
     """Encode each distinct pre-token of a share once, and sum the lengths per document of each block."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = tokenizer_of(tokenizer)[0]
-        share, lengths = None, {}
+        lengths: dict[bytes, int] = {}
         for batch in batches:
             blocks, docs, sums = [], [], []
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]  # one list of pieces at a time in memory
-                if row["share"] != share:
-                    share, lengths = row["share"], {}
                 new = [piece for piece in row["pieces"] if piece not in lengths]
                 encoded = encoder.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
                 lengths.update((piece, len(found.ids)) for piece, found in zip(new, encoded, strict=True))
                 each = np.array([lengths[piece] for piece in row["pieces"]], dtype=np.int64)
-                weights = np.repeat(each, row["holders"]) * np.frombuffer(row["counts"], dtype=np.uint32)
-                total = np.bincount(np.frombuffer(row["docs"], dtype=np.uint32), weights).astype(np.int64)
+                weights = np.repeat(each, row["holders"])
+                total = np.bincount(
+                    _unsigned(row["docs"], len(weights)), weights * _unsigned(row["counts"], len(weights))
+                ).astype(np.int64)
                 held = np.flatnonzero(total)
                 blocks.append(row["block"])
                 docs.append(held.astype(np.uint32).tobytes())
@@ -95,8 +102,8 @@ def _partial_sums(lists: DataFrame, tokenizer: str) -> DataFrame:
                 names=["block", "docs", "counts"],
             )
 
-    dealt = lists.repartition("share").sortWithinPartitions("share")
-    return dealt.mapInArrow(rows, "block long, docs binary, counts binary")
+    # each share is a partition of its own, so that no task gets several large ones
+    return lists.repartitionById(shares, F.col("share")).mapInArrow(rows, "block long, docs binary, counts binary")
 
 
 def _block_documents(texts: DataFrame) -> DataFrame:
@@ -133,7 +140,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     """
     texts = id_and_text(docs)
     shares = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sums = _partial_sums(_blocks(texts, shares, tokenizer), tokenizer)
+    sums = _partial_sums(_blocks(texts, shares, tokenizer), shares, tokenizer)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
