@@ -3,7 +3,7 @@
 A BPE tokenizer encodes every pre-token by itself, so a document's length is the sum of its
 pre-tokens' lengths. Blocks of documents list their distinct pre-tokens with the documents that hold
 them; the lists are dealt out by pre-token, each pre-token is encoded once where all its lists meet,
-and the lengths travel back as one partial sum per document and share.
+and the lengths travel back to the block, where they are added up per document.
 """
 
 from __future__ import annotations
@@ -23,11 +23,15 @@ from shoplens.llm.repeats import id_and_text
 from shoplens.llm.sequences import small_batches
 
 _BLOCK_BYTES = 4 << 20
-_LISTS = "share int, block long, pieces array<binary>, holders array<int>, docs binary, counts binary"
+_DOCUMENTS = "ids array<long>, sizes array<long>"
+_LISTS = f"share int, block long, pieces array<binary>, holders array<int>, docs binary, counts binary, {_DOCUMENTS}"
 
 
 def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
-    """For each block of documents and share of the pre-tokens: the pieces, and who holds them how often."""
+    """For each block of documents and share of the pre-tokens: the pieces, and who holds them how often.
+
+    One more row per block, without pieces, has its documents' ids and sizes.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = tokenizer_of(tokenizer)[1]
@@ -47,7 +51,17 @@ def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
             cuts = np.searchsorted(share[order], np.arange(shares + 1))
             spans = np.append(0, np.cumsum(holders))
             data = found.data
-            out = {name: [] for name in ("share", "block", "pieces", "holders", "docs", "counts")}
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+            out = {
+                "share": [number % shares],
+                "block": [task + number],
+                "pieces": [[]],
+                "holders": [[]],
+                "docs": [b""],
+                "counts": [b""],
+                "ids": [batch.column("doc_id").to_pylist()],
+                "sizes": [sizes.to_pylist()],
+            }
             for number_of_share, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if a == b:
                     continue
@@ -61,7 +75,12 @@ def _blocks(texts: DataFrame, shares: int, tokenizer: str) -> DataFrame:
                 out["docs"].append(doc[spans[a] : spans[b]].tobytes())
                 often = counts[spans[a] : spans[b]]
                 out["counts"].append(often.astype(np.min_scalar_type(often.max())).tobytes())
-            kinds = (pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.binary(), pa.binary())
+                out["ids"].append(None)
+                out["sizes"].append(None)
+            longs = pa.list_(pa.int64())
+            kinds = (
+                pa.int32(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.binary(), pa.binary(), longs, longs
+            )
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(out.values(), kinds, strict=True)], names=list(out)
             )
@@ -82,9 +101,14 @@ def _partial_sums(lists: DataFrame, shares: int, tokenizer: str) -> DataFrame:
         encoder = tokenizer_of(tokenizer)[0]
         lengths: dict[bytes, int] = {}
         for batch in batches:
-            blocks, docs, sums = [], [], []
+            docs, sums = [], []
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]  # one list of pieces at a time in memory
+                # one list of pieces at a time in memory
+                row = batch.slice(at, 1).select(["pieces", "holders", "docs", "counts"]).to_pylist()[0]
+                if not row["pieces"]:
+                    docs.append(b"")
+                    sums.append(b"")
+                    continue
                 new = [piece for piece in row["pieces"] if piece not in lengths]
                 encoded = encoder.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
                 lengths.update((piece, len(found.ids)) for piece, found in zip(new, encoded, strict=True))
@@ -94,36 +118,29 @@ def _partial_sums(lists: DataFrame, shares: int, tokenizer: str) -> DataFrame:
                     _unsigned(row["docs"], len(weights)), weights * _unsigned(row["counts"], len(weights))
                 ).astype(np.int64)
                 held = np.flatnonzero(total)
-                blocks.append(row["block"])
                 docs.append(held.astype(np.uint32).tobytes())
-                sums.append(total[held].tobytes())
+                sums.append(total[held].astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(blocks, pa.int64()), pa.array(docs, pa.binary()), pa.array(sums, pa.binary())],
-                names=["block", "docs", "counts"],
+                [
+                    batch.column("block"), pa.array(docs, pa.binary()), pa.array(sums, pa.binary()),
+                    batch.column("ids"), batch.column("sizes"),
+                ],
+                names=["block", "docs", "counts", "ids", "sizes"],
             )
 
     # each share is a partition of its own, so that no task gets several large ones
-    return lists.repartitionById(shares, F.col("share")).mapInArrow(rows, "block long, docs binary, counts binary")
+    return lists.repartitionById(shares, F.col("share")).mapInArrow(
+        rows, f"block long, docs binary, counts binary, {_DOCUMENTS}"
+    )
 
 
-def _block_documents(texts: DataFrame) -> DataFrame:
-    """The documents of each block, cut exactly as in ``_blocks``."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(small_batches(batches, limit=_BLOCK_BYTES)):
-            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(batch.num_rows, task + number)),
-                    pa.array(np.arange(batch.num_rows)),
-                    batch.column("doc_id"),
-                    sizes.cast(pa.int64()),
-                ],
-                names=["block", "place", "doc_id", "n_bytes"],
-            )
-
-    return texts.mapInArrow(rows, "block long, place long, doc_id long, n_bytes long")
+def _block_totals(lists: pa.Table) -> pa.Table:
+    """Every document of one block with the sum of its tokens over all shares."""
+    documents = lists.filter(pc.is_valid(lists["ids"]))
+    ids, sizes = pc.list_flatten(documents["ids"]), pc.list_flatten(documents["sizes"])
+    place, tokens = (np.frombuffer(b"".join(lists[name].to_pylist()), dtype=np.uint32) for name in ("docs", "counts"))
+    total = np.bincount(place, tokens, minlength=len(ids)).astype(np.int64)
+    return pa.table({"doc_id": ids, "n_bytes": sizes, "n_tokens": total})
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
@@ -141,25 +158,5 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     texts = id_and_text(docs)
     shares = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = _partial_sums(_blocks(texts, shares, tokenizer), shares, tokenizer)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, held, counts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                place = np.frombuffer(held, dtype=np.uint32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(place), block)),
-                        pa.array(place.astype(np.int64)),
-                        pa.array(np.frombuffer(counts, dtype=np.int64)),
-                    ],
-                    names=["block", "place", "n"],
-                )
-
-    tokens = (
-        sums.mapInArrow(unpack, "block long, place long, n long")
-        .groupBy("block", "place")
-        .agg(F.sum("n").alias("n_tokens"))
-    )
-    counted = _block_documents(texts).join(tokens, ["block", "place"], "left")
-    n_tokens = F.coalesce("n_tokens", F.lit(0).cast("long"))
-    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
+    counted = sums.groupBy("block").applyInArrow(_block_totals, "doc_id long, n_bytes long, n_tokens long")
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
