@@ -103,19 +103,33 @@ def _set_ids(values: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
     return (total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def _fine_sketches(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A sketch of each set in which every shingle flips one bit."""
+    sets = len(first) - 1
+    slot = (mix(values) >> np.uint64(8)).astype(np.int64) % _FINE_BITS
+    bits = np.zeros(sets * _FINE_BITS, dtype=np.uint8)
+    np.bitwise_xor.at(bits, np.repeat(np.arange(sets) * _FINE_BITS, np.diff(first)) + slot, 1)
+    borders = np.arange(sets + 1, dtype=np.int32) * (_FINE_BITS // 64)
+    return pa.ListArray.from_arrays(pa.array(borders), pa.array(np.packbits(bits).view(np.int64)))
+
+
 def _measured(texts: DataFrame, width: int) -> DataFrame:
-    """Each document's set size and two hashes of its whole set."""
+    """Each document's set size, two hashes of its whole set, and the set's fine sketch."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values, first = _shingles(batch.column("text"), width)
             columns = [np.diff(first), _set_ids(values, first, 3), _set_ids(values, first, 5)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(column, pa.int64()) for column in columns)],
-                names=["doc_id", "n_shingles", "set_id", "set_check"],
+                [
+                    batch.column("doc_id"),
+                    *(pa.array(column, pa.int64()) for column in columns),
+                    _fine_sketches(values, first),
+                ],
+                names=["doc_id", "n_shingles", "set_id", "set_check", "bits"],
             )
 
-    return texts.mapInArrow(rows, "doc_id long, n_shingles long, set_id long, set_check long")
+    return texts.mapInArrow(rows, "doc_id long, n_shingles long, set_id long, set_check long, bits array<long>")
 
 
 def _sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -135,35 +149,22 @@ def _sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.where("doc_id is not null").mapInArrow(rows, "word long, set_id long")
 
 
-def _with_shingles(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The shingles of the wanted documents, with a sketch in which each shingle flips one bit."""
+def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingles of the wanted documents."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             values, first = _shingles(batch.column("text"), width)
-            size = np.diff(first)
-            longs = []
-            for start, end in zip(first[:-1], first[1:], strict=True):
-                bits = np.zeros(_FINE_BITS, dtype=np.uint8)
-                np.bitwise_xor.at(bits, (mix(values[start:end]) >> np.uint64(8)).astype(np.int64) % _FINE_BITS, 1)
-                longs.append(np.packbits(bits).view(np.int64))
+            sets = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(size, pa.int64()),
-                    pa.array(longs, pa.list_(pa.int64())),
-                    pa.array([values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()),
-                ],
-                names=["doc_id", "size", "bits", "shingles"],
+                [batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"]
             )
 
-    return texts.join(wanted, "doc_id").mapInArrow(
-        rows, "doc_id long, size long, bits array<long>, shingles binary"
-    )
+    return texts.join(wanted, "doc_id").mapInArrow(rows, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough."""
+def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose shingle sets are similar enough. Only their own texts are cut again."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +177,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs, "likely-pairs")
+    wanted = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b as doc_id")).distinct()
+    sets = stored(_shingle_sets(texts, wanted, width), "shingle-sets")
     with_left = pairs.join(sets.selectExpr("doc_id as a", "shingles as left"), "a")
     both = with_left.join(sets.selectExpr("doc_id as b", "shingles as right"), "b").select("a", "b", "left", "right")
     return both.mapInArrow(rows, "a long, b long")
@@ -208,7 +212,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sketched = stored(_measured(texts, width), "set-ids")
     sets = sketched.where("doc_id is not null and n_shingles > 0")
     classes = stored(
-        sets.groupBy("set_id", "set_check", "n_shingles").agg(F.min("doc_id").alias("class")), "set-classes"
+        sets.groupBy("set_id", "set_check", "n_shingles").agg(
+            F.min("doc_id").alias("class"), F.first("bits").alias("bits")
+        ),
+        "set-classes",
     )
 
     others = Window.partitionBy("word")
@@ -217,9 +224,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     members = words.select("word", "set_id").distinct()
     members = stored(members.join(classes, "set_id").select("word", "class"), "sketch-members")
 
-    wanted = members.select(F.col("class").alias("doc_id")).distinct()
-    shingles = stored(_with_shingles(texts, wanted, width).dropDuplicates(["doc_id"]), "shingle-sets")
-    fine = shingles.select("doc_id", "size", "bits")
+    fine = classes.selectExpr("class as doc_id", "n_shingles as size", "bits")
     a, b = (fine.select(*(F.col(c).alias(f"{side}_{c}") for c in fine.columns)) for side in "ab")
 
     # first each class against the smallest one that shares a sketch word
@@ -227,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stars = members.withColumn("key", F.bitwise_not("word")).join(heads, "key").where("class != a")
     stars = stars.select("a", F.col("class").alias("b")).distinct()
     likely = stars.join(a, F.col("a") == F.col("a_doc_id")).join(b, F.col("b") == F.col("b_doc_id"))
-    links = stored(_verified(likely.where(_may_link(percent)).select("a", "b"), shingles, percent), "star-links")
+    links = stored(_verified(likely.where(_may_link(percent)).select("a", "b"), texts, width, percent), "star-links")
 
     # then only classes that share a word and that no link has connected yet
     groups = connected_components(links)
@@ -243,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         for side in "ab"
     )
     more = a.join(b, "word").where("a_component < b_component").where(_may_link(percent))
-    more = _verified(more.selectExpr("a_class as a", "b_class as b").distinct(), shingles, percent)
+    more = _verified(more.selectExpr("a_class as a", "b_class as b").distinct(), texts, width, percent)
     groups = connected_components(links.unionByName(more))
 
     labels = classes.join(groups, F.col("class") == F.col("node"), "left").select(
