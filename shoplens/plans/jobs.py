@@ -12,12 +12,14 @@ idempotent, so replaying a batch changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import reports
-from shoplens.operators import retention
+from shoplens.functions.common import valid_status
+from shoplens.operators import funnel, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import person_days, person_orders
 from shoplens.session import workspace
@@ -117,6 +119,69 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, warehouse: s
     return _row_counts(spark, DASHBOARD_REPORTS, "report_name")
 
 
+REPORT_KEYS = {
+    "conversion_funnel": ("stage",),
+    "funnel_by_channel": ("channel_name",),
+    "stage_transition_times": ("stage",),
+    "acquisition_cost": ("channel_name", "year_month"),
+    "return_on_ad_spend": ("channel_name",),
+    "order_value_trend": ("year_month",),
+    "churn_by_cohort": ("cohort_month",),
+    "top_category_by_state": ("customer_state",),
+    "customer_retention": ("user_key",),
+}
+
+
+def star_reports(spark: SparkSession) -> dict[str, DataFrame]:
+    """The nine dashboard analyses, each from the stored star-schema tables alone."""
+    events, channels = spark.table("fact_events"), spark.table("dim_marketing_channel")
+    spend = spark.table("fact_channel_spend")
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    orders = spark.table("fact_orders").select(
+        "order_id", "user_key", "channel_id", "order_status", day.alias("order_date"), day.alias("order_ts"),
+        F.col("total_payment_value").alias("payment"),
+    )
+    owned, sales_made = orders.where("user_key is not null"), orders.where(valid_status())
+    retained = retention.customer_retention(person_days(owned.where(valid_status()).drop("payment")))
+    by_category = sales.state_category_revenue(
+        spark.table("fact_order_items"), spark.table("dim_users"), spark.table("dim_products")
+    )
+    return {
+        "conversion_funnel": funnel.conversion_funnel(events),
+        "funnel_by_channel": funnel.funnel_by_channel(events, channels),
+        "stage_transition_times": funnel.stage_transition_times(events),
+        "acquisition_cost": marketing.acquisition_cost(owned, spend, channels),
+        "return_on_ad_spend": marketing.return_on_ad_spend(sales_made, spend, channels),
+        "order_value_trend": sales.order_value_trend(sales_made),
+        "churn_by_cohort": retention.churn_by_cohort(retained),
+        "top_category_by_state": sales.top_category_by_state(by_category),
+        "customer_retention": retained,
+    }
+
+
+def report_values(report: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """One row per report row and non-key column, all as text: keys, column name and value."""
+    text = report.select(*(F.col(c).cast("string").alias(c) for c in report.columns))
+    second = F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")
+    ids = [F.lit(name).alias("report_name"), F.col(keys[0]).alias("key_1"), second.alias("key_2")]
+    measures = [c for c in report.columns if c not in keys]
+    return text.select(*ids, *measures).unpivot(["report_name", "key_1", "key_2"], measures, "measure", "value")
+
+
+def dashboard_from_star_schema(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the star schema, then the nine dashboard reports from it; return all their values as text.
+
+    The raw tables are cleaned once, when the star schema is built.
+    """
+    wh = _warehouse(spark, warehouse)
+    build_star_schema(spark, tables_dir, wh)
+    values = []
+    for name, report in star_reports(spark).items():
+        stored = replace_table(report, name, wh, single_file=name != "customer_retention")
+        values.append(report_values(stored, name, REPORT_KEYS[name]))
+    return reduce(DataFrame.unionByName, values)
+
+
 LOOKUPS = {
     "channels": ("channel_id", ("channel_id", "channel_name", "channel_type", "avg_cost_per_session", "acquisition_weight")),
     "category_names": ("category_name", ("category_name", "category_name_english")),
@@ -209,6 +274,18 @@ def ingest_order_snapshots(spark: SparkSession, tables_dir: str, warehouse: str
     return merge_order_snapshots(raw.shop_orders, _warehouse(spark, warehouse), full_reload=True)
 
 
+def order_snapshot_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest all order snapshots and return those that failed validation, for repair and re-delivery."""
+    ingest_order_snapshots(spark, tables_dir, warehouse)
+    return spark.table("order_snapshot_quarantine")
+
+
+def sessionize_events(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Cut the storefront events into visits and store them as ``event_visits``."""
+    visits = marketplace.sessionize_events(RawTables(spark, tables_dir).web_events)
+    return replace_table(visits, "event_visits", _warehouse(spark, warehouse))
+
+
 def merge_spend_reports(
     batch: DataFrame, warehouse: str, table: str = "daily_ad_spend", full_reload: bool = False
 ) -> DataFrame:

@@ -10,8 +10,9 @@ modules directly to run the same analyses on DataFrames from elsewhere.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import approx, funnel, marketing, retention, sales
+from shoplens.operators import approx, funnel, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import (
     current_orders,
@@ -91,7 +92,10 @@ def acquisition_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per newly acquired customer (CAC) by channel and month."""
     raw = _raw(spark, tables_dir)
     orders = current_orders(raw.shop_orders, ["customer_id", "order_purchase_timestamp", "channel_id"])
-    return marketing.acquisition_cost(orders, customer_persons(raw.shop_customers), _spend(raw), raw.channels)
+    owned = orders.join(customer_persons(raw.shop_customers), "customer_id").select(
+        "user_key", F.to_date("order_purchase_timestamp").alias("order_date"), "channel_id"
+    )
+    return marketing.acquisition_cost(owned, _spend(raw), raw.channels)
 
 
 def return_on_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,6 +292,34 @@ def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return sales.category_revenue_by_month(lines, valid_orders(raw.shop_orders), products)
 
 
+# Marketplace --------------------------------------------------------------
+
+
+def revenue_bridge_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps from the item revenue of all orders to the payments of valid orders, per month."""
+    raw = _raw(spark, tables_dir)
+    current = current_orders(raw.shop_orders, ["order_status", "order_purchase_timestamp"])
+    return marketplace.revenue_bridge_by_month(current, raw.order_lines, order_payment_totals(raw.order_payments))
+
+
+def seller_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue, cancellations and late handovers to the carrier per seller."""
+    raw = _raw(spark, tables_dir)
+    current = current_orders(raw.shop_orders, ["order_status", "order_delivered_carrier_date"])
+    return marketplace.seller_scorecard(current, raw.order_lines)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products in the same valid orders, and how much more often than chance."""
+    raw = _raw(spark, tables_dir)
+    return marketplace.products_bought_together(valid_orders(raw.shop_orders), raw.order_lines)
+
+
+def time_to_second_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers still without a second order by days since the first, per channel."""
+    return marketplace.time_to_second_order_curve(_days(_raw(spark, tables_dir), with_payments=False))
+
+
 # Approximate --------------------------------------------------------------
 
 

@@ -62,3 +62,14 @@ def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(target).drop("batch_id")
+
+
+def latest_batch(spark: SparkSession, target: str) -> str | None:
+    """Folder of the latest micro-batch that was written completely under ``target``."""
+    if not path_exists(spark, target):
+        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
+    batches = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    ids = sorted((int(b.getPath().getName().split("=")[1]) for b in batches), reverse=True)
+    paths = (f"{target}/batch_id={i}" for i in ids)
+    return next((path for path in paths if path_exists(spark, f"{path}/_SUCCESS")), None)

@@ -2,8 +2,8 @@
 
 All jobs keep their progress (offsets and operator state) in a checkpoint
 folder, so a stopped job restarts where it left off. Sinks are idempotent:
-each micro-batch writes its own ``batch_id`` partition (a replayed batch
-overwrites itself) or rewrites a small complete result.
+each micro-batch writes its own ``batch_id`` partition, and a replayed batch
+overwrites itself.
 
 No job drops late rows: the funnel and hourly counts keep exact state per
 distinct key; the abandonment alerts are decided from stored summaries of
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.raw import RAW_SCHEMAS
 from shoplens.streaming.common import (
+    latest_batch,
     path_exists,
     read_batches,
     run_folder,
@@ -96,28 +97,28 @@ def funnel_counts(events: DataFrame) -> DataFrame:
     return reached.groupBy("stage", "stage_order").agg(F.count(F.lit(1)).alias("sessions_reached"))
 
 
-def snapshot_sink(target: str):
-    """foreachBatch sink for complete-mode results: keep the latest full result at ``target``."""
+def start_live_counts(counts: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start a stream that keeps the complete result of ``counts`` up to date under ``target``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    Each micro-batch writes the result anew beside the earlier ones, so readers always find a whole
+    one with ``read_live_counts``. A restart with the same ``checkpoint`` goes on from the saved counts.
+    """
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, i: write_batch_partition(batch, target, i))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    return write
+
+def read_live_counts(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The latest complete result under ``target`` (empty if there is none yet)."""
+    latest = latest_batch(spark, target)
+    return spark.createDataFrame([], schema) if latest is None else spark.read.parquet(latest)
 
 
 def _run_complete(spark: SparkSession, result: DataFrame, job: str, schema: str) -> DataFrame:
     run = run_folder(spark, job)
-    query = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(snapshot_sink(f"{run}/result"))
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    if not path_exists(spark, f"{run}/result"):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{run}/result")
+    run_until_caught_up(start_live_counts(result, f"{run}/result", f"{run}/checkpoint"))
+    return read_live_counts(spark, f"{run}/result", schema)
 
 
 def streaming_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

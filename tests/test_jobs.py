@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables
 from helpers import rows_of, same_rows
 from shoplens import reports
+from shoplens.operators import funnel
 from shoplens.plans import jobs
 from shoplens.sources.quality import LookupRejected
 from shoplens.sources.raw import RAW_SCHEMAS, RawTables
@@ -210,3 +211,23 @@ def test_retention_report_is_written_by_several_tasks(spark, scratch_dir, monkey
     monkeypatch.setattr(jobs, "_row_counts", lambda *_: None)
     jobs.refresh_dashboard_reports(spark, tables("sf0.001"), scratch_dir)
     assert [name for name, single in asked.items() if not single] == ["customer_retention"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reports_from_stored_star_tables_equal_those_from_raw_tables(spark, scratch_dir, folder):
+    path = tables(folder)
+    values = jobs.dashboard_from_star_schema(spark, path, scratch_dir)
+    found = rows_of(values)
+    keys = [row[:4] for row in found]
+    assert len(set(keys)) == len(keys)
+    # where deliveries of one event disagree, the fact table's row is the one that counts
+    events, channels = reports.build_fact_events(spark, path), RawTables(spark, path).channels
+    of_events = {
+        "conversion_funnel": funnel.conversion_funnel(events),
+        "funnel_by_channel": funnel.funnel_by_channel(events, channels),
+        "stage_transition_times": funnel.stage_transition_times(events),
+    }
+    for name, report_keys in jobs.REPORT_KEYS.items():
+        report = of_events[name] if name in of_events else getattr(reports, name)(spark, path)
+        want = jobs.report_values(report, name, report_keys)
+        assert same_rows([row for row in found if row[0] == name], rows_of(want)), name

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -163,3 +164,22 @@ def test_order_changes_ignore_older_snapshots_arriving_late(spark, scratch_dir):
         )
     changes = od.read_changes(spark, target)
     assert same_rows(rows_of(od.status_counts(changes)), _sql("streaming_order_status_counts"))
+
+
+@pytest.mark.parametrize(
+    "name, counts",
+    [
+        ("streaming_funnel_counts", ev.funnel_counts),
+        ("streaming_hourly_sessions_by_channel", ev.hourly_sessions_by_channel),
+    ],
+)
+def test_live_counts_survive_restart(spark, scratch_dir, name, counts):
+    land = _land(spark, "web_events", "ingested_at", scratch_dir, 4)
+    target, checkpoint = f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint"
+    for first, last in ((0, 2), (2, 4)):
+        land(first, last)
+        stream = counts(table_stream(spark, scratch_dir, "web_events", 1))
+        run_until_caught_up(ev.start_live_counts(stream, target, checkpoint))
+    # a batch that is still being written is not read
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/batch_id=99")
+    assert same_rows(rows_of(ev.read_live_counts(spark, target, "unused int")), _sql(name))
