@@ -4,7 +4,6 @@ from shoplens.functions.common import (
     CONVERTED_PREFIX,
     EXCLUDED_STATUSES,
     FUNNEL_STAGES,
-    broadcast_if_small,
     date_key,
     micros_between,
     month_start,
@@ -19,7 +18,6 @@ __all__ = [
     "CONVERTED_PREFIX",
     "EXCLUDED_STATUSES",
     "FUNNEL_STAGES",
-    "broadcast_if_small",
     "date_key",
     "micros_between",
     "month_start",

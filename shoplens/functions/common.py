@@ -22,9 +22,6 @@ FUNNEL_STAGES = ("session_start", "product_view", "add_to_cart", "checkout_start
 # A session id with this prefix was labelled converted upstream.
 CONVERTED_PREFIX = "S-"
 
-# Rows a lookup may hold before it stops being broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -72,17 +69,6 @@ def micros_between(earlier: str | Column, later: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col_(earlier), col_(later)).cast("decimal(20,0)")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows. A larger lookup is returned
-    unchanged so the planner falls back to a shuffle join (or converts it at run
-    time through adaptive execution when its real size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ntile_from_rank(rank: str | Column, total: str | Column, buckets: int) -> Column:
     """NTILE(buckets) computed from a 1-based rank and the row total.
 

@@ -143,3 +143,25 @@ def sessionize_events(events: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -
         )
         .withColumn("is_open", latest <= F.col("ended_at") + gap)
     )
+
+
+def standardize_customer_cities(shop_customers: DataFrame) -> DataFrame:
+    """Each stored spelling of a city with the city's standard name: its commonest spelling.
+
+    Spellings of one state belong together if they differ only in case, accents or outer white space.
+    Ties go to the first spelling in code-point order. Customers without a city are left out.
+    """
+    stored = (
+        shop_customers.where("customer_city is not null")
+        .select("customer_id", "customer_city", "customer_state")
+        .distinct()
+        .groupBy("customer_city", "customer_state")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    spelling = F.regexp_replace("customer_city", r"^\s+|\s+$", "")
+    named = stored.withColumn("spelling", spelling).withColumn("city", F.collate("spelling", "UNICODE_CI_AI"))
+    total = F.sum("customers").over(Window.partitionBy("customer_state", "city", "spelling"))
+    first = F.min(F.struct(-F.col("total"), "spelling")).over(Window.partitionBy("customer_state", "city"))
+    return named.withColumn("total", total).select(
+        "customer_city", "customer_state", first["spelling"].alias("standard_city"), "customers"
+    )

@@ -39,6 +39,16 @@ ORDER_STATUSES = (
 )
 
 
+RETENTION_COLUMNS = (
+    "user_key",
+    "channel_id",
+    "first_order_date",
+    "second_order_date",
+    "is_churned_180d",
+    "is_repeat_180d",
+)
+
+
 def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or workspace(spark, "tables")
 
@@ -72,15 +82,13 @@ def build_star_schema(spark: SparkSession, tables_dir: str, warehouse: str | Non
 
 
 def refresh_customer_value_table(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Store the retention table, then rebuild the 180-day customer value table from it."""
+    """Store the 180-day customer value table, and the retention table with the same customers from it."""
     raw = RawTables(spark, tables_dir)
     wh = _warehouse(spark, warehouse)
     days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
-    stored_retention = replace_table(retention.customer_retention(days), "fact_customer_retention", wh)
-    value = retention.customer_value(days)
-    # The value table carries exactly the customers of the stored retention table.
-    value = value.join(stored_retention.select("user_key"), "user_key", "left_semi")
-    return replace_table(value, "fact_customer_value_180d", wh)
+    value = replace_table(retention.customer_value(days), "fact_customer_value_180d", wh)
+    replace_table(value.select(*RETENTION_COLUMNS), "fact_customer_retention", wh)
+    return value
 
 
 def export_churn_summary_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.common import broadcast_if_small, date_key, year_month
+from shoplens.functions.common import date_key, year_month
 from shoplens.plans.prepared import current_orders, customer_persons, order_payment_totals
 
 
@@ -69,7 +69,7 @@ def build_dim_users(shop_orders: DataFrame, shop_customers: DataFrame) -> DataFr
 
 def build_dim_products(catalog_products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products with the English category name, or the original where the lookup has none."""
-    names = broadcast_if_small(category_names.select("category_name", "category_name_english"))
+    names = category_names.select("category_name", "category_name_english")
     joined = catalog_products.join(
         names, catalog_products["product_category_name"] == names["category_name"], "left"
     )

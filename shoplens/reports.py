@@ -320,6 +320,11 @@ def time_to_second_order_curve(spark: SparkSession, tables_dir: str) -> DataFram
     return marketplace.time_to_second_order_curve(_days(_raw(spark, tables_dir), with_payments=False))
 
 
+def standardize_customer_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored spelling of a customer's city with the city's standard name."""
+    return marketplace.standardize_customer_cities(_raw(spark, tables_dir).shop_customers)
+
+
 # Approximate --------------------------------------------------------------
 
 
