@@ -91,7 +91,7 @@ def scan_licenses(
         words = split_words(pa.array(wordings, pa.string()), lower=True, punctuation=False)
         known, code = np.unique(word_hashes(words), return_inverse=True)
         coded = [code[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        uses = np.stack([np.bincount(each, minlength=len(known)) for each in coded], axis=1)
+        uses = np.stack([np.bincount(each, minlength=len(known)) for each in coded], axis=1).astype(np.float32)
         need = np.ceil(least_coverage * uses.sum(axis=0) - 1e-9)
         for batch in small_batches(batches):
             words = split_words(batch.column("text"), lower=True, punctuation=False)
@@ -99,13 +99,14 @@ def scan_licenses(
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             coded_text = np.where(known[at] == hashes, at, -1)
             here = np.flatnonzero(coded_text >= 0)
-            holds = np.zeros((batch.num_rows, len(known)), dtype=np.int32)
+            holds = np.zeros((batch.num_rows, len(known)), dtype=np.float32)
             holds[words.text[here], coded_text[here]] = 1
+            likely = holds @ uses >= need
             out = []
-            for doc in np.flatnonzero((holds @ uses >= need).any(axis=1)).tolist():
+            for doc in np.flatnonzero(likely.any(axis=1)).tolist():
                 text = coded_text[words.first[doc] : words.first[doc + 1]]
                 found = []
-                for number in np.flatnonzero(holds[doc] @ uses >= need).tolist():
+                for number in np.flatnonzero(likely[doc]).tolist():
                     template = coded[number]
                     wanted = np.flatnonzero(uses[:, number][text] * (text >= 0))
                     for start, end in _windows(wanted, len(template)):

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.decontamination import benchmark_overlaps
 from shoplens.llm.license_scan import align, scan_licenses
+from shoplens.llm.licenses import LICENSE_TEXTS
 from shoplens.llm.quality_rules import apply_quality_rules
 from shoplens.llm.shingle_join import near_duplicate_groups
 from shoplens.llm.source_mix import mix_sources, mixed_documents
@@ -173,6 +174,28 @@ def test_licenses(spark):
     assert align([1, 2, 9, 3, 4], [1, 2, 3, 7, 4]) == [(0, 0), (1, 1), (3, 2), (4, 4)]
 
 
+def test_licenses_of_similar_wording(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as"
+           " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = dict(LICENSE_TEXTS)
+    notices = {
+        "LicenseRef-All-Rights-Reserved": "Copyright 2020 Nobody. All rights reserved.",
+        "GPL-2.0-or-later": gnu.format("General Public License", 2),
+        "GPL-3.0-or-later": gnu.format("General Public License", 3),
+        "LGPL-2.1-or-later": gnu.format("Lesser General Public License", 2.1),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3),
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "CC-BY-4.0": "Shared under the terms of the Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-NC-ND-3.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.",
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 United States License.",
+        **{name: "Copyright 2020 Nobody. " + texts[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause")},
+    }
+    rows = [(i, f"pretium lorem {text} ipsum") for i, text in enumerate(notices.values())]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == list(enumerate(notices))
+
+
 def test_benchmark_overlaps(spark):
     item = " ".join(f"w{i}" for i in range(30))
     changed = item.replace("w7 ", "other ").replace("w21 ", "")
