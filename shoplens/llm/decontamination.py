@@ -75,11 +75,17 @@ class _Items:
 
 
 def _overlap(equal: np.ndarray, percent: int) -> tuple[int, int]:
-    """The stretch with the best balance of equal words against others, at least ``percent`` equal."""
+    """The longest stretch with at least ``percent`` equal words, cut to its first and last equal word.
+
+    No other stretch with that share has more equal words: it could be made longer.
+    """
     balance = np.append(0, np.cumsum(np.where(equal, 100 - percent, -percent)))
-    low = np.minimum.accumulate(balance)
-    end = int(np.argmax(balance - low))
-    return int(np.argmax(balance[: end + 1] == low[end])), end
+    # the best balance from each place on never rises, so the last place that is good enough can be looked up
+    ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    ends = np.searchsorted(-ahead, -balance, side="right") - 1
+    start = int(np.argmax(ends - np.arange(len(ends))))
+    inside = start + np.flatnonzero(equal[start : ends[start]])
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (start, start)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, percent: int = 80) -> DataFrame:
@@ -88,7 +94,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     Words are lower-cased (A-Z) runs of letters and digits. An item is held if some stretch of it lies
     in the document with at least ``percent`` hundredths of its words equal, and at least
     ``least_words`` equal words, or all of a shorter item's. Each document and item give one row, with
-    the longest overlap: its first word in the document, its length and its equal words.
+    the overlap of most equal words, from the first of them to the last: its first word in the document,
+    its length and its equal words.
 
     Null or empty texts and items hold nothing; rows without ``doc_id`` or ``item_id`` are left out.
     Repeated documents each give their rows, repeated items count once. Other columns are ignored.

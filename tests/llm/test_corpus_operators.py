@@ -10,12 +10,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm.decontamination import benchmark_overlaps
+from shoplens.llm.decontamination import _overlap, benchmark_overlaps
 from shoplens.llm.license_scan import align, scan_licenses
 from shoplens.llm.licenses import LICENSE_TEXTS
 from shoplens.llm.quality_rules import apply_quality_rules
@@ -206,6 +207,14 @@ def test_benchmark_overlaps(spark):
     assert found == {(1, 7): 30, (2, 7): 20, (5, 8): 2}
 
 
+def test_longest_overlap():
+    for places in combinations(range(16), 3):
+        equal = np.ones(16, dtype=bool)
+        equal[list(places)] = False
+        start, end = _overlap(equal, 80)
+        assert equal[start] and equal[end - 1] and equal[start:end].sum() == 13
+
+
 def test_warc_round_trip_and_salvage(spark, scratch_dir):
     pages = [(i, f"http://example.test/{i}\r\nX: y", text) for i, text in enumerate(_texts())]
     write_warc(spark.createDataFrame([*pages, (None, None, "no id")], "page_id long, url string, html string"), f"{scratch_dir}/warc")
