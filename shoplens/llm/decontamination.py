@@ -1,8 +1,8 @@
 """Find documents that hold passages of a benchmark, even with some words replaced.
 
-Spaced seeds hash only some positions of a short run of words; a replaced word at an ignored position
-leaves the hash as it was. Several masks ignore different positions. Where a document and a benchmark
-item share a seed, the two are laid over each other there and compared word by word.
+Replaced words cut a passage into runs of equal words. However they lie, one run has a length that
+follows from the least share and number of equal words. Where a document and a benchmark item have such
+a run in common, the two are laid over each other there and compared word by word.
 
 The benchmark is the fixed set of queries: it is sent to the documents in blocks of bounded size, and
 the documents are never shuffled.
@@ -21,40 +21,49 @@ from pyspark.sql import functions as F
 from shoplens.llm.repeats import id_and_text
 from shoplens.llm.sequences import mix, small_batches, split_words, word_hashes
 
-#: Positions that count (1) and that don't (0).
-MASKS = ("110110011011", "111001100111", "101101101101")
 RESULT = "doc_id long, item_id long, start long, n_words long, n_equal long"
 _BLOCK_BYTES = 8 << 20
 _FILTER_BITS = 22
+_COMPARED_WORDS = 1 << 20  # that are held at a time
 
 
-def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
-    """Hash of the counting words of the mask laid at every position."""
-    count = max(0, len(hashes) - len(mask) + 1)
-    total = np.full(count, int(mask, 2) + len(mask), dtype=np.uint64)
-    for i, counts in enumerate(mask):
-        if counts == "1":
-            total += hashes[i : i + count] * np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 1 << 64))
+def shared_run(least_words: int, percent: int) -> int:
+    """Length of a run of equal words that every overlap has, wherever its other words lie.
+
+    With n other words there are n + 1 runs. Up to ``few`` others, ``least_words`` are shared out among the
+    runs; beyond, the share of equal words asks for more of them, and the runs get longer again.
+    """
+    others = 100 - percent
+    few = least_words * others // percent
+    beyond = -(-percent * (few + 1) // (others * (few + 2))) if others else least_words
+    return min(-(-least_words // (few + 1)), beyond)
+
+
+def _seeds(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the run of ``length`` words at every position."""
+    count = max(0, len(hashes) - length + 1)
+    total = np.full(count, length, dtype=np.uint64)
+    for i in range(length):
+        total += hashes[i : i + count] * np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 1 << 64))
     return mix(total)
 
 
 class _Items:
-    """Seeds of a block of benchmark items, ready to be looked up."""
+    """Runs of words of a block of benchmark items, ready to be looked up."""
 
-    def __init__(self, ids: list[int], texts: list[str]) -> None:
+    def __init__(self, ids: list[int], texts: list[str], run: int) -> None:
         words = split_words(pa.array(texts, pa.string()), lower=True, punctuation=False)
         self.ids, self.first, self.hashes = np.array(ids, dtype=np.int64), words.first, word_hashes(words)
         lengths = np.diff(words.first)
-        shortest = min(map(len, MASKS))
-        # an item shorter than a mask is looked up whole
-        self.masks = [*MASKS, *("1" * n for n in np.unique(lengths[(lengths > 0) & (lengths < shortest)]).tolist())]
+        # an item shorter than a run is looked up whole
+        self.runs = [run, *np.unique(lengths[(lengths > 0) & (lengths < run)]).tolist()]
         self.tables = []
-        for mask in self.masks:
-            seeds = _seeds(self.hashes, mask)
+        for length in self.runs:
+            seeds = _seeds(self.hashes, length)
             at = np.arange(len(seeds))
             item = np.searchsorted(self.first, at, side="right") - 1
-            fits = at + len(mask) <= self.first[item + 1]
-            fits &= (len(mask) >= shortest) | (lengths[item] == len(mask))
+            fits = at + length <= self.first[item + 1]
+            fits &= (length == run) | (lengths[item] == length)
             order = np.argsort(seeds[fits], kind="stable")
             seeds, at = seeds[fits][order], at[fits][order]
             known = np.zeros(1 << _FILTER_BITS, dtype=bool)
@@ -62,10 +71,10 @@ class _Items:
             self.tables.append((seeds, at, known))
 
     def hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word positions in the documents and in the items that share a seed."""
+        """Word positions in the documents and in the items where both have the same run."""
         found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
-        for mask, (seeds, at, known) in zip(self.masks, self.tables, strict=True):
-            own = _seeds(hashes, mask)
+        for length, (seeds, at, known) in zip(self.runs, self.tables, strict=True):
+            own = _seeds(hashes, length)
             place = np.flatnonzero(known[(own >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
             low, high = (np.searchsorted(seeds, own[place], side=side) for side in ("left", "right"))
             count = high - low
@@ -74,6 +83,23 @@ class _Items:
         return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
 
+def _count_equal(
+    ours: np.ndarray, theirs: np.ndarray, start: np.ndarray, end: np.ndarray, shift: np.ndarray
+) -> np.ndarray:
+    """Equal words of each ``ours[start:end]`` and ``theirs[start + shift : end + shift]``; none is empty."""
+    counts, sizes = np.zeros(len(start), dtype=np.int64), end - start
+    piece = np.cumsum(sizes) // _COMPARED_WORDS
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(start)]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        if a < b:
+            size = sizes[a:b]
+            begins = np.cumsum(size) - size
+            at = np.repeat(start[a:b] - begins, size) + np.arange(size.sum())
+            equal = ours[at] == theirs[at + np.repeat(shift[a:b], size)]
+            counts[a:b] = np.add.reduceat(equal, begins, dtype=np.int64)
+    return counts
+
+
 def _overlap(equal: np.ndarray, percent: int) -> tuple[int, int]:
     """The longest stretch with at least ``percent`` equal words, cut to its first and last equal word.
 
@@ -112,22 +138,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
         ids, contents = [row.item_id for row in rows_of_block], [row.text for row in rows_of_block]
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = _Items(ids, contents)
+            block = _Items(ids, contents, shared_run(least_words, percent))
             for batch in small_batches(batches):
                 words = split_words(batch.column("text"), lower=True, punctuation=False)
                 hashes = word_hashes(words)
                 in_text, in_item = block.hits(hashes)
                 doc = np.searchsorted(words.first, in_text, side="right") - 1
                 item = np.searchsorted(block.first, in_item, side="right") - 1
+                laid = np.stack([doc, item, in_text - in_item])
+                laid = laid[:, np.lexsort(laid[::-1])]
+                doc, item, shift = laid[:, np.append(True, (np.diff(laid) != 0).any(axis=0))[: laid.shape[1]]]
+                start = np.maximum(block.first[item], words.first[doc] - shift)
+                end = np.minimum(block.first[item + 1], words.first[doc + 1] - shift)
+                need = np.minimum(least_words, block.first[item + 1] - block.first[item])
+                most = _count_equal(block.hashes, hashes, start, end, shift)
+                enough = most >= need
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for d, i, shift in np.unique(np.stack([doc, item, in_text - in_item]), axis=1).T.tolist():
-                    start = max(block.first[i], words.first[d] - shift)
-                    end = min(block.first[i + 1], words.first[d + 1] - shift)
-                    equal = block.hashes[start:end] == hashes[start + shift : end + shift]
+                columns = (doc, item, shift, start, end, need, most, start + shift - words.first[doc])
+                for d, i, by, first, last, least, equals, place in zip(*(x[enough].tolist() for x in columns), strict=True):
+                    if (d, i) in best and best[d, i] >= (equals, -place, last - first):
+                        continue
+                    equal = block.hashes[first:last] == hashes[first + by : last + by]
                     a, b = _overlap(equal, percent)
                     n_equal = int(equal[a:b].sum())
-                    if n_equal >= min(least_words, block.first[i + 1] - block.first[i]):
-                        found = (n_equal, -int(start + shift + a - words.first[d]), b - a)
+                    if n_equal >= least:
+                        found = (n_equal, -(place + a), b - a)
                         best[d, i] = max(best.get((d, i), found), found)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm.decontamination import _overlap, benchmark_overlaps
+from shoplens.llm.decontamination import _overlap, benchmark_overlaps, shared_run
 from shoplens.llm.license_scan import align, scan_licenses
 from shoplens.llm.licenses import LICENSE_TEXTS
 from shoplens.llm.quality_rules import apply_quality_rules
@@ -215,6 +215,27 @@ def test_longest_overlap():
         assert equal[start] and equal[end - 1] and equal[start:end].sum() == 13
 
 
+def test_overlaps_with_replaced_words(spark):
+    rng = random.Random(3)
+    rows, item = [], [f"w{i}" for i in range(25)]
+    for size, replaced in ((16, 3), (20, 4), (25, 5)):
+        for places in rng.sample(list(combinations(range(size), replaced)), 300):
+            words = ["other" if i in places else word for i, word in enumerate(item[:size])]
+            rows.append((len(rows), " ".join(["before", *words, "after"]), size - replaced))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_equal long")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {row.doc_id: row.n_equal for row in benchmark_overlaps(docs, items).collect()}
+    assert found == {doc: n_equal for doc, _, n_equal in rows}
+
+
+@pytest.mark.parametrize(("least_words", "percent"), [(13, 80), (5, 60), (7, 75), (3, 34), (8, 99)])
+def test_run_that_every_overlap_has(least_words, percent):
+    for others in range(40):
+        n_equal = max(least_words, -(-percent * others // (100 - percent)))
+        assert -(-n_equal // (others + 1)) >= shared_run(least_words, percent)
+    assert shared_run(13, 80) == 4 and shared_run(8, 100) == 8
+
+
 def test_warc_round_trip_and_salvage(spark, scratch_dir):
     pages = [(i, f"http://example.test/{i}\r\nX: y", text) for i, text in enumerate(_texts())]
     write_warc(spark.createDataFrame([*pages, (None, None, "no id")], "page_id long, url string, html string"), f"{scratch_dir}/warc")
