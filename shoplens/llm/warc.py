@@ -11,6 +11,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ from shoplens.llm.storage import as_text
 _EMPTY_MEMBER = bytes.fromhex("1f8b0800000000000003" "0300" "0000000000000000")
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
+_START = re.compile(re.escape(_MEMBER) + b"|" + _VERSION.pattern)
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _RECORDS_PER_FILE = 5_000
 _STEP = 1 << 14
+_CUT_OFF = "the member is cut off"
 RESULT = (
     "file string, offset long, length long, problem string, record_type string, record_id string, uri string,"
     " refers_to string, payload_digest string, payload_length long, payload binary"
@@ -107,15 +110,23 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     return headers, data[body:end], end + 4
 
 
-def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member that begins at ``at``."""
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member that begins at ``at``; if it fails, what came before, and the problem."""
     unpack, parts = zlib.decompressobj(31), []
     while not unpack.eof:
         if at >= len(data):
-            raise ValueError("the member is cut off")
-        parts.append(unpack.decompress(data[at : at + _STEP]))
+            return b"".join(parts), at, _CUT_OFF
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[at : at + _STEP]))
+        except zlib.error as error:
+            # a failed step gives nothing, so it is taken again up to the byte that fails
+            with suppress(zlib.error):
+                for i in range(at, at + _STEP):
+                    parts.append(before.decompress(data[i : i + 1]))
+            return b"".join(parts), at, str(error)
         at += _STEP
-    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data)
+    return b"".join(parts), min(at, len(data)) - len(unpack.unused_data), None
 
 
 def _checked(headers: dict[str, str], block: bytes) -> bytes:
@@ -127,46 +138,79 @@ def _checked(headers: dict[str, str], block: bytes) -> bytes:
     return payload
 
 
+def _records(content: bytes) -> Iterator[tuple[str | None, dict[str, str], bytes]]:
+    """Problem, headers and payload of each record or unreadable stretch of a member's content."""
+    at, problem = 0, None
+    while at < len(content):
+        try:
+            headers, block, end = _parse(content, at)
+            payload = _checked(headers, block)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = _VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if problem:
+            yield problem, {}, b""
+            problem = None
+        yield None, headers, payload
+        at = end
+    if problem:
+        yield problem, {}, b""
+
+
+def _confirmed(headers: dict[str, str]) -> bool:
+    """Whether a digest has shown that the record's payload is right."""
+    return bool(headers.get("warc-payload-digest")) and headers.get("warc-type") != "revisit"
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Offset, length, problem, headers and payload of each record or unreadable gap of an archive file.
 
-    After a failed check the search goes on at the next gzip member or version line, so all records
-    beyond the damage are found again.
+    After a failed check the search goes on at the next version line, or the next gzip member, so all
+    records beyond the damage are found again. What a gzip member gave before it failed is searched too.
+    Records and gaps inside a member have the member's place. Where a member's content contradicts its
+    checksum or can't be unpacked further, a record without a digest of its own may be the damaged one:
+    it comes with the problem.
     """
-    at, gap, problem = 0, None, ""
+    at, gap, until, problem = 0, None, 0, ""
     while at < len(data):
-        found = []
-        try:
-            if data.startswith(_MEMBER, at):
-                content, end = _unpack(data, at)
-                place = 0
-                while place < len(content):
-                    headers, block, place = _parse(content, place)
-                    found.append((headers, _checked(headers, block)))
-            else:
+        failure, found = None, iter(())
+        if data.startswith(_MEMBER, at):
+            content, end, failure = _unpack(data, at)
+            found = _records(content)
+        else:
+            try:
                 headers, block, end = _parse(data, at)
-                found.append((headers, _checked(headers, block)))
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            following = [data.find(_MEMBER, at + 1), (m := _VERSION.search(data, at + 1)) and m.start()]
-            at = min((x for x in following if x is not None and x >= 0), default=len(data))
-            continue
-        if gap is not None:
-            yield gap, at - gap, problem, {}, b""
-            gap = None
-        for headers, payload in found:
-            yield at, end - at, None, headers, payload
+                found = iter([(None, headers, _checked(headers, block))])
+            except ValueError as error:
+                failure = str(error)
+        if failure:
+            following = _START.search(data, at + 1)
+            end = following.start() if following else len(data)
+        for trouble, headers, payload in found:
+            if trouble:
+                gap, problem = (at, trouble) if gap is None else (gap, problem)
+                until = end
+                continue
+            if gap is not None:
+                yield gap, until - gap, problem, {}, b""
+                gap = None
+            doubt = failure if failure != _CUT_OFF and not _confirmed(headers) else None
+            yield at, end - at, doubt, headers, payload
+        if failure:
+            gap, problem = (at, failure) if gap in (None, at) else (gap, problem)
+            until = end
         at = end
     if gap is not None:
-        yield gap, len(data) - gap, problem, {}, b""
+        yield gap, until - gap, problem, {}, b""
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives in ``folder``, gzipped or not, and every gap that had to be skipped.
 
     A gap has a ``problem`` and its place (``file, offset, length``) but no record; for records,
-    ``problem`` is null. ``payload_length`` and ``payload_digest`` are those of the full payload, for
+    ``problem`` is null, unless damage around them leaves their content in doubt. ``payload_length`` and ``payload_digest`` are those of the full payload, for
     revisits as the record states them. A file is read by one task, so archives should be of the usual
     size, up to about a gigabyte, and executors have room for one per core.
     """
@@ -187,10 +231,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         "file": path, "offset": offset, "length": length, "problem": problem,
                         "record_type": headers.get("warc-type"), "record_id": headers.get("warc-record-id"),
                         "uri": headers.get("warc-target-uri"), "refers_to": headers.get("warc-refers-to"),
-                        "payload_digest": None if problem else headers.get("warc-payload-digest", "").removeprefix("sha1:")
+                        "payload_digest": None if not headers else headers.get("warc-payload-digest", "").removeprefix("sha1:")
                         if revisit else payload_digest(payload),
-                        "payload_length": None if problem else int(stated) if revisit and stated.isdigit() else len(payload),
-                        "payload": None if problem or revisit else payload,
+                        "payload_length": None if not headers else int(stated) if revisit and stated.isdigit() else len(payload),
+                        "payload": None if not headers or revisit else payload,
                     })
                     if len(waiting) == 500:
                         yield pa.RecordBatch.from_pylist(waiting, schema)

@@ -27,7 +27,7 @@ from shoplens.llm.suffix_array import suffix_array
 from shoplens.llm.suffix_dedup import remove_repeated_strings, repeated_strings
 from shoplens.llm.token_counts import count_tokens
 from shoplens.llm.token_records import read_token_records, write_token_records
-from shoplens.llm.warc import read_warc, salvage, write_warc
+from shoplens.llm.warc import payload_digest, read_warc, salvage, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -261,3 +261,30 @@ def test_warc_round_trip_and_salvage(spark, scratch_dir):
         left = list(salvage(data[:middle] + b"\0" * 20 + data[middle + 20 :]))
         assert [row for row in left if row[2]] and len(whole) - 3 <= len([row for row in left if not row[2]]) < len(whole)
         assert left[-1][4] == whole[-1][4]
+
+
+def _plain_record(i: int, payload: bytes, digest: bool = True) -> bytes:
+    named = f"WARC-Payload-Digest: sha1:{payload_digest(payload)}\r\n" if digest else ""
+    return f"WARC/1.1\r\nWARC-Record-ID: {i}\r\n{named}Content-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+
+def test_salvage_inside_one_member():
+    # deliberately corrupted archives of a single gzip member
+    rng = random.Random(4)
+    records = [_plain_record(i, rng.randbytes(3000)) for i in range(50)]
+    wrong = [*records[:20], records[20].replace(b"sha1:", b"sha1:A"), *records[21:]]
+    found = list(salvage(gzip.compress(b"".join(wrong))))
+    assert [row[3].get("warc-record-id") for row in found] == [str(i) if i != 20 else None for i in range(50)]
+    assert [i for i, row in enumerate(found) if row[2]] == [20]
+
+    packed = gzip.compress(b"".join(records))
+    found = list(salvage(packed[: len(packed) * 3 // 5]))
+    assert [row[3].get("warc-record-id") for row in found] == [*map(str, range(len(found) - 1)), None]
+    assert len(found) >= 30 and [row[2] for row in found] == [None] * (len(found) - 1) + ["the member is cut off"]
+
+    # a wrong checksum leaves only records without a digest in doubt
+    packed = gzip.compress(records[0] + _plain_record(1, b"no digest", digest=False) + records[2])
+    found = list(salvage(packed[:-8] + b"\0" * 8 + gzip.compress(records[3])))
+    assert [(row[3].get("warc-record-id"), row[2] is None) for row in found] == [
+        ("0", True), ("1", False), ("2", True), (None, False), ("3", True)
+    ]
