@@ -19,6 +19,9 @@ from shoplens.llm.source_mix import mix_sources, mixed_documents
 from shoplens.llm.storage import new_folder, stored
 from shoplens.llm.token_records import read_token_records, write_token_records
 
+#: Equal words from which an overlap with a benchmark item shows that a document holds it.
+EVIDENCE_WORDS = 13
+
 
 def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids`` (or isn't: ``left_anti``)."""
@@ -39,8 +42,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    return _only(docs, benchmark_overlaps(docs, table(spark, tables_dir, "benchmark")), "left_anti")
+    """Drop documents that share a passage of at least ``EVIDENCE_WORDS`` equal words with the benchmark.
+
+    Shorter items, such as answers of one or two words, stand in clean documents too.
+    """
+    overlaps = benchmark_overlaps(docs, table(spark, tables_dir, "benchmark"), least_words=EVIDENCE_WORDS)
+    return _only(docs, overlaps.where(F.col("n_equal") >= EVIDENCE_WORDS), "left_anti")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

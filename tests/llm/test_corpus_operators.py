@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplens.llm.decontamination import _overlap, benchmark_overlaps, shared_run
 from shoplens.llm.license_scan import align, scan_licenses
 from shoplens.llm.licenses import LICENSE_TEXTS
@@ -236,6 +237,16 @@ def test_run_that_every_overlap_has(least_words, percent):
     assert shared_run(13, 80) == 4 and shared_run(8, 100) == 8
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch_dir):
+    passage = " ".join(f"w{i}" for i in range(13))
+    items = spark.createDataFrame([(1, "Yes"), (2, "two words"), (3, passage)], "item_id long, text string")
+    items.write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, "yes, in two words"), (2, f"yes {passage}"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_warc_round_trip_and_salvage(spark, scratch_dir):
     pages = [(i, f"http://example.test/{i}\r\nX: y", text) for i, text in enumerate(_texts())]
     write_warc(spark.createDataFrame([*pages, (None, None, "no id")], "page_id long, url string, html string"), f"{scratch_dir}/warc")
