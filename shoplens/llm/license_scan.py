@@ -65,10 +65,15 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
 
 
 def _windows(present: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Stretches half as long again as a template that hold at least one of its words."""
+    """Stretches of the text that begin near each of a template's words.
+
+    The long ones hold any stretch half as long again as the template, wherever it begins. The short ones
+    tell apart notices that follow each other closely.
+    """
     half = max(1, (size + 1) // 2)
     for block in np.unique(np.append(present // half, np.maximum(present // half - 1, 0))).tolist():
         yield block * half, block * half + 3 * half
+        yield block * half, block * half + 4 * half
 
 
 def scan_licenses(

@@ -176,6 +176,14 @@ def test_licenses(spark):
     assert align([1, 2, 9, 3, 4], [1, 2, 3, 7, 4]) == [(0, 0), (1, 1), (3, 2), (4, 4)]
 
 
+def test_license_spread_over_half_as_much_text_again(spark):
+    words = "Permission to use copy modify and or distribute this software for any purpose with or without fee is".split()
+    notice = " ".join(f"{word} lorem" if i % 2 else word for i, word in enumerate(words))
+    rows = [(i, "pretium " * i + notice + " pretium" * 30) for i in range(20)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), [("short", " ".join(words))])
+    assert sorted((row.doc_id, row.start, row.coverage) for row in found.collect()) == [(i, i, 1.0) for i in range(20)]
+
+
 def test_licenses_of_similar_wording(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as"
            " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
