@@ -56,9 +56,9 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def write_records(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents as token records and return what the files hold."""
+    """Write the documents as token records, in the order of the mix, and return what the files hold."""
     folder = new_folder(spark, "pipeline-records")
-    write_token_records(docs, folder, byte_tokenizer())
+    write_token_records(docs, folder, byte_tokenizer(), order=["taken_at"])
     return read_token_records(spark, folder)
 
 

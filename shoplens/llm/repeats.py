@@ -22,9 +22,11 @@ SECOND_BASE = 0xA0761D6478BD642F
 PATH_COLUMNS = "anchor long, content long, doc_id long, start int, count int"
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns every text operator reads; other columns and their names don't matter."""
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+    """The two columns every text operator reads, and ``others``; the rest and its names don't matter."""
+    return docs.select(
+        docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"), *(docs[name] for name in others)
+    )
 
 
 def corpus_paths(texts: DataFrame, cut: Callable[[pa.Array], Paths]) -> DataFrame:

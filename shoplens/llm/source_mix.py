@@ -95,11 +95,16 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame, most_copies: int = 2) -> DataFrame:
-    """The documents that a mix takes, once per copy, sorted by finish time across all partitions."""
+    """The documents that a mix takes, once per copy, sorted by finish time across all partitions.
+
+    ``taken_at`` is that time, by which the order can be had again after the rows were stored.
+    """
     taken = mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies", "finish", "source_size", "target")
     taken = taken.dropDuplicates(["taken_id"])
     copied = docs.join(taken, docs["doc_id"] == taken["taken_id"]).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     )
     time = F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")
-    return copied.withColumn("time", time).orderBy("time", "taken_id").select(*(docs[name] for name in docs.columns))
+    return copied.withColumn("taken_at", time).orderBy("taken_at", "taken_id").select(
+        *(docs[name] for name in docs.columns), "taken_at"
+    )

@@ -9,7 +9,7 @@ A record is framed so that a reader can check it and skip to the next one:
     a line feed
 
 Masking rotates a checksum and adds a constant, so that data which itself holds checksums stays
-well checked. Files follow each other in ascending ``doc_id``; a separate index has the place of each
+well checked. Files follow each other in ascending ``doc_id`` or a given order; a separate index has the place of each
 record, for loaders that read in shuffled order.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -94,16 +94,18 @@ def _encoder(tokenizer: str) -> _Encoder:
     return _Encoder(tokenizer)
 
 
-def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None:
+def write_token_records(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2, order: Sequence[str] = ()
+) -> None:
     """Encode every document and write ``folder``/records and ``folder``/index.
 
     ``tokenizer`` is the path of a byte-level ``tokenizers`` JSON file that every executor can read;
     no begin or end tokens are added but ``end_id`` after each document. A null or empty text becomes
     ``end_id`` alone. Rows without ``doc_id`` can't be addressed and are left out; repeated rows are
-    written as often as they come. Columns other than ``doc_id`` and ``text`` are ignored. The index
-    has ``doc_id, file, offset, n_bytes, n_tokens`` of each record.
+    written as often as they come. Records stand in ascending order of the columns named in ``order``, then
+    of ``doc_id``; other columns are ignored. The index has ``doc_id, file, offset, n_bytes, n_tokens`` of each record.
     """
-    texts = id_and_text(docs).where("doc_id is not null")
+    texts = id_and_text(docs, *order).where("doc_id is not null")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
@@ -119,9 +121,9 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
             yield pa.RecordBatch.from_arrays([as_text(records)], names=["record"])
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = texts.repartitionByRange(1 + size // _FILE_BYTES, "doc_id").sortWithinPartitions("doc_id")
+    ordered = texts.repartitionByRange(1 + size // _FILE_BYTES, *order, "doc_id").sortWithinPartitions(*order, "doc_id")
     # the text writer puts out bytes as they are and ends each row with a line feed
-    ordered.mapInArrow(rows, "record string").write.text(f"{folder}/records")
+    ordered.select("doc_id", "text").mapInArrow(rows, "record string").write.text(f"{folder}/records")
     spark = docs.sparkSession
     _records(spark, folder).select("doc_id", "file", "offset", "n_bytes", "n_tokens").write.parquet(f"{folder}/index")
 

@@ -133,6 +133,14 @@ def test_tokens(spark, corpus, texts, scratch_dir):
         start += len(want)
 
 
+def test_token_records_in_the_order_of_a_mix(spark, corpus, scratch_dir):
+    docs = corpus.dropDuplicates(["doc_id"]).where("doc_id is not null")
+    mixed = mixed_documents(docs, mix_sources(docs))
+    write_token_records(mixed.repartition(3), f"{scratch_dir}/records", TOKENIZER, order=["taken_at"])
+    found = read_token_records(spark, f"{scratch_dir}/records").orderBy("start").collect()
+    assert [row.doc_id for row in found] == [row.doc_id for row in mixed.collect()]
+
+
 def test_quality_rules(spark, corpus, texts):
     labels = spark.createDataFrame([(doc, int("#" not in text)) for doc, text in texts.items()], "doc_id long, quality int")
     for row in apply_quality_rules(corpus, labels).where("doc_id is not null").collect():
