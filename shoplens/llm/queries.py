@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import benchmark_overlaps
 from shoplens.llm.license_scan import scan_licenses
+from shoplens.llm.line_dedup import kept_lines, repeated_line_bitmaps, text_lines, text_mark
 from shoplens.llm.quality_rules import apply_quality_rules
 from shoplens.llm.shingle_join import near_duplicate_groups
 from shoplens.llm.source_mix import mix_sources
@@ -17,6 +18,7 @@ from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.suffix_dedup import remove_repeated_strings
 from shoplens.llm.token_counts import count_tokens
 from shoplens.llm.token_records import read_token_records, write_token_records
+from shoplens.llm.vector_clusters import cluster_vectors
 from shoplens.llm.warc import read_warc, write_warc
 
 
@@ -92,3 +94,31 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "token-records")
     write_token_records(table(spark, tables_dir, "documents"), folder, byte_tokenizer())
     return read_token_records(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: lines, lines dropped because two later documents have them, digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    bitmaps = repeated_line_bitmaps(docs).withColumnRenamed("doc_id", "of")
+    of_row = (F.col("doc_id") == F.col("of")) & (text_mark(F.col("text")) == F.col("text_mark"))
+    lines = text_lines(F.col("text"))
+    kept = F.when(F.col("keep").isNull(), F.coalesce("text", F.lit(""))).otherwise(
+        F.array_join(kept_lines(lines, F.col("keep")), "\n")
+    )
+    return docs.join(bitmaps, of_row, "left").select(
+        "doc_id", F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its cluster, squared distance to the centroid, sums of these distances, digest of the centroid."""
+    members, centroids = cluster_vectors(table(spark, tables_dir, "embeddings"))
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    summary = inertia.join(centroids, "cluster").select(
+        "cluster", "cluster_inertia", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(summary), "cluster").select(  # one row per centroid
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
