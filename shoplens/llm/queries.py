@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import benchmark_overlaps
 from shoplens.llm.license_scan import scan_licenses
 from shoplens.llm.line_dedup import kept_lines, repeated_line_bitmaps, text_lines, text_mark
+from shoplens.llm.periodic_runs import collapse_runs
 from shoplens.llm.quality_rules import apply_quality_rules
 from shoplens.llm.shingle_join import near_duplicate_groups
 from shoplens.llm.source_mix import mix_sources
@@ -111,6 +112,26 @@ def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_phrases_collapsed(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs``: its runs of a repeated phrase, the one of most repeats, digests of runs and of the rest."""
+    runs = F.col("runs")
+    found = collapse_runs(docs)
+
+    def better(one: Column, other: Column) -> Column:
+        """The run of more repeats; ``one``, which comes first, if both have as many."""
+        more = other["length"].cast("decimal(19)") * one["period"] > one["length"].cast("decimal(19)") * other["period"]
+        return F.when(one.isNull() | more, other).otherwise(one)
+
+    none = F.lit(None).cast("struct<start:long, length:long, period:long>")
+    lines = F.transform(runs, lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("most", F.aggregate(runs, none, better)).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size(runs) > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector: its cluster, squared distance to the centroid, sums of these distances, digest of the centroid."""
     members, centroids = cluster_vectors(table(spark, tables_dir, "embeddings"))
