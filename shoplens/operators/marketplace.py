@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.common import EXCLUDED_STATUSES, rounded_ratio, valid_status, year_month
 from shoplens.operators.retention import customer_history
+from shoplens.plans.prepared import last_order_date
 
 VISIT_GAP_MINUTES = 30
 
@@ -91,13 +92,13 @@ def products_bought_together(orders: DataFrame, order_lines: DataFrame) -> DataF
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
-def time_to_second_order_curve(days: DataFrame) -> DataFrame:
+def time_to_second_order_curve(days: DataFrame, horizon: Column | None = None) -> DataFrame:
     """Share of customers still without a second order by days since the first, per first channel.
 
-    A Kaplan-Meier estimate: customers without a second order are watched until the latest order date
-    in the data and count as at risk until then, so recent customers are used too.
+    A Kaplan-Meier estimate: customers without a second order are watched until ``horizon``, the latest
+    date of all valid orders (by default that of ``days``), so recent customers are used too.
     """
-    horizon = days.select(F.max("order_date")).scalar()
+    horizon = last_order_date(days) if horizon is None else horizon
     span = F.datediff(F.coalesce("second_order_date", horizon), "first_order_date")
     # one row per channel and day, so the windows below stay as small as the calendar
     ends = customer_history(days).groupBy("channel_id", span.alias("days")).agg(

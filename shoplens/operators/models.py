@@ -21,24 +21,24 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import retention
-from shoplens.plans.prepared import person_days, person_orders
+from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
 from shoplens.sources.raw import RawTables
 
 SEED = 7
 
 
-def first_order_features(days: DataFrame, window_days: int = 180) -> DataFrame:
+def first_order_features(days: DataFrame, horizon: Column | None = None, window_days: int = 180) -> DataFrame:
     """Per person: traits of the first order alone, plus eligibility and the observed outcome.
 
     Outcome columns (``is_churned``, ``revenue_window``) are only meaningful for
-    eligible persons, whose first order is at least ``window_days`` before the
-    latest order in the data.
+    eligible persons, whose first order is at least ``window_days`` before
+    ``horizon``, the latest date of all valid orders (by default that of ``days``).
     """
-    horizon = days.select(F.max("order_date")).scalar()
+    horizon = last_order_date(days) if horizon is None else horizon
     hist = retention.customer_history(days, window_days)
     first_order = days.where(F.col("day_no") == 1).select(
         "user_key", F.coalesce(F.col("first_payment"), F.lit(0)).cast("double").alias("first_payment")
@@ -108,14 +108,14 @@ def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of customers too recent to be judged, from eligible customers' first orders."""
     raw = RawTables(spark, tables_dir)
     days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
-    return churn_propensity(first_order_features(days))
+    return churn_propensity(first_order_features(days, last_order_date(valid_orders(raw.shop_orders))))
 
 
 def early_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted 180-day revenue of new customers, trained on eligible customers' revenue."""
     raw = RawTables(spark, tables_dir)
     days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
-    return early_value(first_order_features(days))
+    return early_value(first_order_features(days, last_order_date(valid_orders(raw.shop_orders))))
 
 
 PATH_STAGES = ("session_start", "product_view", "add_to_cart", "checkout_start")
@@ -214,7 +214,7 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -
     """Customer segments by recency, frequency and monetary value (k-means)."""
     raw = RawTables(spark, tables_dir)
     days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
-    as_of = days.select(F.max("order_date")).scalar()
+    as_of = last_order_date(valid_orders(raw.shop_orders))
     rfm = days.groupBy("user_key").agg(
         F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
         F.sum("orders").cast("bigint").alias("frequency"),

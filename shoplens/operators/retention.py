@@ -20,10 +20,11 @@ Two churn definitions coexist on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.common import month_start, ntile_from_rank, rounded_ratio, with_global_rank
+from shoplens.plans.prepared import last_order_date
 
 WINDOW_DAYS = 180
 
@@ -59,15 +60,15 @@ def customer_history(days: DataFrame, window_days: int = WINDOW_DAYS) -> DataFra
     )
 
 
-def customer_retention(days: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+def customer_retention(days: DataFrame, horizon: Column | None = None, window_days: int = WINDOW_DAYS) -> DataFrame:
     """First and second valid order and 180-day churn flags per eligible customer.
 
-    The horizon is the latest valid order date in the data. A customer is
-    eligible when the first order is at least ``window_days`` before it; later
-    customers are left out even if they already reordered. ``channel_id`` is
+    ``horizon`` is the latest date of all valid orders (``last_order_date``), by default
+    that of ``days``. A customer is eligible when the first order is at least
+    ``window_days`` before it; later customers are left out even if they already reordered. ``channel_id`` is
     the channel of the first order (by date, then order id).
     """
-    horizon = days.select(F.max("order_date")).scalar()
+    horizon = last_order_date(days) if horizon is None else horizon
     hist = customer_history(days, window_days)
     return hist.where(F.col("first_order_date") <= F.date_sub(horizon, window_days)).select(
         "user_key",
@@ -79,13 +80,13 @@ def customer_retention(days: DataFrame, window_days: int = WINDOW_DAYS) -> DataF
     )
 
 
-def customer_value(days: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+def customer_value(days: DataFrame, horizon: Column | None = None, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Orders and revenue in each eligible customer's first ``window_days`` days.
 
     One row per ``customer_retention`` row. ``days_to_second_order`` is not
     capped; revenue with no payment left is 0.
     """
-    horizon = days.select(F.max("order_date")).scalar()
+    horizon = last_order_date(days) if horizon is None else horizon
     hist = customer_history(days, window_days)
     return hist.where(F.col("first_order_date") <= F.date_sub(horizon, window_days)).select(
         "user_key",
@@ -271,14 +272,15 @@ def new_vs_returning_revenue_by_month(days: DataFrame) -> DataFrame:
     )
 
 
-def customer_rfm_scores(days: DataFrame, buckets: int = 5) -> DataFrame:
+def customer_rfm_scores(days: DataFrame, as_of: Column | None = None, buckets: int = 5) -> DataFrame:
     """Recency, frequency and monetary value per person with NTILE-style 1..5 scores.
 
     Scores are computed from global positions (``with_global_rank``), so the
     ranking runs over range partitions instead of a single-partition window.
     Higher scores are better: recent, frequent and high-spending persons score 5.
+    Recency counts up to ``as_of``, by default the latest date of ``days``.
     """
-    as_of = days.select(F.max("order_date")).scalar()
+    as_of = last_order_date(days) if as_of is None else as_of
     base = days.groupBy("user_key").agg(
         F.max("order_date").alias("_last"),
         F.sum("orders").cast("bigint").alias("frequency"),

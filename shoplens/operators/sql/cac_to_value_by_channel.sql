@@ -22,7 +22,7 @@ WITH cur AS (
          CASE WHEN s.d IS NOT NULL AND s.d <= f.d + INTERVAL 180 DAY THEN 0 ELSE 1 END AS is_churned_180d,
          CASE WHEN s.d IS NOT NULL AND s.d <= f.d + INTERVAL 180 DAY THEN 1 ELSE 0 END AS is_repeat_180d
   FROM seq f LEFT JOIN seq s ON s.user_key = f.user_key AND s.rn = 2
-  WHERE f.rn = 1 AND f.d <= (SELECT max(d) FROM po) - INTERVAL 180 DAY
+  WHERE f.rn = 1 AND f.d <= (SELECT max(CAST(order_purchase_timestamp AS DATE)) FROM valid) - INTERVAL 180 DAY
 ), val AS (
   SELECT r.user_key, r.channel_id, r.first_order_date, CAST(date_trunc('month', r.first_order_date) AS DATE) AS cohort_month,
          r.second_order_date, r.is_repeat_180d, r.is_churned_180d,

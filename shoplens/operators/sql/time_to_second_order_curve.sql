@@ -7,7 +7,7 @@ WITH cur AS (
   FROM cur JOIN persons USING (customer_id) WHERE order_status NOT IN ('canceled', 'unavailable')
 ), spans AS (
   SELECT f.channel_id, s.day IS NOT NULL AS again,
-    (coalesce(s.day, (SELECT max(day) FROM placed)) - f.day)::INT AS days
+    (coalesce(s.day, (SELECT max(order_purchase_timestamp)::DATE FROM cur WHERE order_status NOT IN ('canceled', 'unavailable'))) - f.day)::INT AS days
   FROM (SELECT * FROM placed WHERE n = 1) f LEFT JOIN (SELECT * FROM placed WHERE n = 2) s USING (person)
 ), steps AS (
   SELECT channel_id, days, count(*) FILTER (again) AS second_orders,

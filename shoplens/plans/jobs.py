@@ -21,7 +21,7 @@ from shoplens import reports
 from shoplens.functions.common import valid_status
 from shoplens.operators import funnel, marketing, marketplace, retention, sales
 from shoplens.plans import star
-from shoplens.plans.prepared import person_days, person_orders
+from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
 from shoplens.session import workspace
 from shoplens.sources.quality import checked_lookup
 from shoplens.sources.raw import RAW_SCHEMAS, RawTables, read_table
@@ -86,7 +86,7 @@ def refresh_customer_value_table(spark: SparkSession, tables_dir: str, warehouse
     raw = RawTables(spark, tables_dir)
     wh = _warehouse(spark, warehouse)
     days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
-    value = replace_table(retention.customer_value(days), "fact_customer_value_180d", wh)
+    value = replace_table(retention.customer_value(days, last_order_date(valid_orders(raw.shop_orders))), "fact_customer_value_180d", wh)
     replace_table(value.select(*RETENTION_COLUMNS), "fact_customer_retention", wh)
     return value
 
@@ -150,7 +150,7 @@ def star_reports(spark: SparkSession) -> dict[str, DataFrame]:
         F.col("total_payment_value").alias("payment"),
     )
     owned, sales_made = orders.where("user_key is not null"), orders.where(valid_status())
-    retained = retention.customer_retention(person_days(owned.where(valid_status()).drop("payment")))
+    retained = retention.customer_retention(person_days(owned.where(valid_status()).drop("payment")), last_order_date(sales_made))
     by_category = sales.state_category_revenue(
         spark.table("fact_order_items"), spark.table("dim_users"), spark.table("dim_products")
     )

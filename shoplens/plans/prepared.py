@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.common import EXCLUDED_STATUSES, valid_status
@@ -121,11 +121,27 @@ def person_orders(
     shop_customers: DataFrame,
     order_payments: DataFrame | None = None,
     excluded_statuses: Sequence[str] = EXCLUDED_STATUSES,
+    keep_unowned: bool = False,
 ) -> DataFrame:
-    """Valid orders that resolve to a person; orders without a customer row are dropped."""
+    """Valid orders with their person (``user_key``).
+
+    Orders without a customer row are dropped. With ``keep_unowned`` each of them stays instead, as the
+    only order of a person of its own: nobody is known who could order again.
+    """
     orders = valid_orders(shop_orders, order_payments, excluded_statuses)
     persons = customer_persons(shop_customers).select("customer_id", "user_key")
-    return orders.join(persons, "customer_id")
+    if not keep_unowned:
+        return orders.join(persons, "customer_id")
+    own = F.concat(F.lit("order "), F.col("order_id"))
+    return orders.join(persons, "customer_id", "left").withColumn("user_key", F.coalesce("user_key", own))
+
+
+def last_order_date(orders: DataFrame) -> Column:
+    """The latest ``order_date`` of ``orders`` as a scalar: up to then customers could be watched.
+
+    Take it from all valid orders. Those without a customer row show that the shop was still selling, too.
+    """
+    return orders.select(F.max("order_date")).scalar()
 
 
 def person_days(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ modules directly to run the same analyses on DataFrames from elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, funnel, marketing, marketplace, retention, sales
@@ -17,6 +17,7 @@ from shoplens.plans import star
 from shoplens.plans.prepared import (
     current_orders,
     customer_persons,
+    last_order_date,
     order_payment_totals,
     person_days,
     person_orders,
@@ -35,6 +36,10 @@ def _days(raw: RawTables, with_payments: bool = True) -> DataFrame:
     return person_days(person_orders(raw.shop_orders, raw.shop_customers, pays))
 
 
+def _horizon(raw: RawTables) -> Column:
+    return last_order_date(valid_orders(raw.shop_orders))
+
+
 def _spend(raw: RawTables) -> DataFrame:
     return star.build_fact_channel_spend(raw.ad_spend)
 
@@ -133,7 +138,7 @@ def value_by_acquisition_channel(spark: SparkSession, tables_dir: str) -> DataFr
 def cac_to_value_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time acquisition cost per acquired customer against their mean first-window revenue."""
     raw = _raw(spark, tables_dir)
-    value = retention.customer_value(_days(raw))
+    value = retention.customer_value(_days(raw), _horizon(raw))
     return marketing.cac_to_value_by_channel(value, _spend(raw), raw.channels)
 
 
@@ -149,7 +154,8 @@ def spend_share_vs_revenue_share(spark: SparkSession, tables_dir: str) -> DataFr
 
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and second valid order and 180-day churn flags per eligible customer."""
-    return retention.customer_retention(_days(_raw(spark, tables_dir), with_payments=False))
+    raw = _raw(spark, tables_dir)
+    return retention.customer_retention(_days(raw, with_payments=False), _horizon(raw))
 
 
 def churn_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,12 +165,18 @@ def churn_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue in each eligible customer's first ``window_days`` days."""
-    return retention.customer_value(_days(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return retention.customer_value(_days(raw), _horizon(raw))
 
 
 def order_churn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly share of valid orders with no follow-up by the same person within the window."""
-    return retention.order_churn_summary(_days(_raw(spark, tables_dir), with_payments=False))
+    """Monthly share of valid orders with no follow-up by the same person within the window.
+
+    Orders without a customer row count too; nothing can follow them.
+    """
+    raw = _raw(spark, tables_dir)
+    orders = person_orders(raw.shop_orders, raw.shop_customers, keep_unowned=True)
+    return retention.order_churn_summary(person_days(orders))
 
 
 def order_next_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +208,7 @@ def repeat_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """180-day repeat rate of eligible customers by home state (NULL is a group)."""
     raw = _raw(spark, tables_dir)
     users = star.build_dim_users(raw.shop_orders, raw.shop_customers)
-    return retention.repeat_rate_by_state(retention.customer_retention(_days(raw, with_payments=False)), users)
+    return retention.repeat_rate_by_state(customer_retention(spark, tables_dir), users)
 
 
 def days_to_second_order_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +233,8 @@ def value_by_cohort_and_channel(spark: SparkSession, tables_dir: str) -> DataFra
 
 def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per person with NTILE-style 1..5 scores."""
-    return retention.customer_rfm_scores(_days(_raw(spark, tables_dir)))
+    raw = _raw(spark, tables_dir)
+    return retention.customer_rfm_scores(_days(raw), _horizon(raw))
 
 
 # Sales --------------------------------------------------------------------
@@ -317,7 +330,8 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_second_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of customers still without a second order by days since the first, per channel."""
-    return marketplace.time_to_second_order_curve(_days(_raw(spark, tables_dir), with_payments=False))
+    raw = _raw(spark, tables_dir)
+    return marketplace.time_to_second_order_curve(_days(raw, with_payments=False), _horizon(raw))
 
 
 def standardize_customer_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
