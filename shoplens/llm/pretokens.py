@@ -17,7 +17,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 
 from shoplens.llm.sequences import small_batches, span_hashes, text_bytes
 
@@ -38,14 +37,23 @@ class Pretokens(NamedTuple):
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """Class of every code point, from the regex library's Unicode tables."""
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    out = np.full(0x110000, _OTHER, dtype=np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for found in regex.finditer(pattern, every):
-            start, end = found.span()
-            gap = 0x800  # surrogates are left out above
-            out[start + gap * (start >= 0xD800) : end + gap * (end > 0xD800)] = kind
+    """Class of every code point, as the tokenizers library sees it: Unicode tables differ in age."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+
+    def kind(character: str) -> int:
+        # a character joins others of its class; white space joins none of these
+        joins = (of for of, other in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")) if len(cut(other + character)) == 1)
+        return next(joins, _SPACE)
+
+    out = np.empty(0x110000, dtype=np.uint8)
+    out[:0x80] = [kind(chr(point)) for point in range(0x80)]
+    # beyond ASCII no character joins one of another class, so neighbours in one piece are alike
+    for first, end in ((0x80, 0xD800), (0xE000, 0x110000)):  # surrogates lie between
+        every = "".join(map(chr, range(first, end)))
+        for _, (start, stop) in cut(every):
+            out[first + start : first + stop] = kind(every[start])
     return out
 
 

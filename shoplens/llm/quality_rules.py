@@ -64,8 +64,8 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < _WINDOW, 0).otherwise(_let(hashes, marked))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts of each document's text; a null text counts as empty. See ``apply_quality_rules``."""
+def text_statistics(docs: DataFrame, *others: Column) -> DataFrame:
+    """Counts of each document's text, after ``others``; a null text counts as empty. See ``apply_quality_rules``."""
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
 
@@ -80,13 +80,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.char_length(F.translate(text, characters, ""))
 
     return docs.select(
+        *others,
         docs["doc_id"].cast("long").alias("doc_id"),
         _let(F.array_remove(F.split(text, _SPACE), ""), counts).alias("counts"),
         without(" \t\n\x0b\x0c\r").cast("long").alias("word_chars"),
         (F.char_length(text) - without("#*$%&|<>")).cast("long").alias("n_symbols"),
         (F.char_length(text) - without("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).cast("long").alias("n_capitals"),
         _let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "counts.*", "word_chars", "n_symbols", "n_capitals", "n_dup_lines")
+    ).select(*(F.col(name) for name in docs.select(*others).columns), "doc_id", "counts.*",
+             "word_chars", "n_symbols", "n_capitals", "n_dup_lines")
 
 
 def _condition(rule: Sequence[Literal]) -> Column:
@@ -168,27 +170,20 @@ def rejected(rules: Sequence[Sequence[Literal]]) -> Column:
     return verdict.otherwise(False)
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics of each document and whether it is worth keeping.
-
-    Returns ``doc_id, n_words`` (runs of anything but white space), ``word_chars`` (characters in them),
-    ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
-    ``n_repeat_words`` (words in five-word windows that occur twice or more, the first included),
-    ``base_failed`` (under 10 words, or over a fifth of them repeated) and ``kept``: not failed, and not
-    rejected by the rules learned from ``labels`` (``doc_id, quality``: 0 for documents to reject).
-
-    A null or empty text has no words and fails. Labels without a document, or null, are ignored; no
-    labels mean no rules. Repeated rows are returned alike. Other columns are ignored.
-    """
-    measured = stored(text_statistics(docs), "text-statistics")
+def _judged(measured: DataFrame, *others: str) -> DataFrame:
+    """``others``, ``doc_id``, the counts of ``text_statistics``, ``base_failed`` and all ``MEASURES``."""
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measures = {name: F.coalesce(F.expr(f"try_divide({rule.replace(' / ', ', ')})" if " / " in rule else rule), F.lit(0.0))
                 for name, rule in MEASURES.items()}
-    counts = measured.columns[1:]
-    judged = measured.select(
-        "doc_id", F.struct(*counts).alias("counts"), base_failed.alias("base_failed"),
+    counts = [name for name in measured.columns if name not in ("doc_id", *others)]
+    return measured.select(
+        *others, "doc_id", F.struct(*counts).alias("counts"), base_failed.alias("base_failed"),
         *(value.cast("double").alias(name) for name, value in measures.items()),
     )
+
+
+def _learned(judged: DataFrame, labels: DataFrame) -> Column:
+    """Whether a judged document is kept, by the base checks and the rules learned from ``labels``."""
     quality = labels.where("quality is not null").select(
         labels["doc_id"].cast("long").alias("doc_id"), (F.col("quality") == 0).alias("bad"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("aside"),
@@ -196,6 +191,34 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = stored(
         judged.where("not base_failed").join(quality, "doc_id").select("bad", "aside", *MEASURES), "labelled-statistics"
     )
-    return judged.select(
-        "doc_id", "counts.*", "base_failed", (~F.col("base_failed") & ~rejected(learn_rules(labelled))).alias("kept")
-    )
+    return ~F.col("base_failed") & ~rejected(learn_rules(labelled))
+
+
+def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics of each document and whether it is worth keeping.
+
+    Returns ``doc_id, n_words`` (runs of anything but white space), ``word_chars`` (characters in them),
+    ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line),
+    ``n_repeat_words`` (words in five-word windows that occur twice or more, the first included),
+    ``base_failed`` (under 10 words, or over a fifth of them repeated) and ``kept``: not failed, and not
+    rejected by the rules learned from ``labels`` (``doc_id, quality``: 0 for documents to reject).
+
+    A null or empty text has no words and fails. Labels without a document, or null, are ignored; no
+    labels mean no rules. Repeated rows are returned alike. Other columns are ignored.
+    """
+    judged = _judged(stored(text_statistics(docs), "text-statistics"))
+    return judged.select("doc_id", "counts.*", "base_failed", _learned(judged, labels).alias("kept"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``apply_quality_rules`` keeps, with all their columns.
+
+    Rules are learned from the labelled documents alone, so each text is judged where it is read and none
+    is shuffled. Rows without ``doc_id`` are left out.
+    """
+    judged_ids = labels.select(labels["doc_id"].cast("long").alias("judged_id")).distinct()
+    with_label = docs.join(judged_ids, docs["doc_id"].cast("long") == judged_ids["judged_id"], "left_semi")
+    kept = _learned(_judged(text_statistics(with_label)), labels)
+    judged = _judged(text_statistics(docs.where(docs["doc_id"].isNotNull()), F.struct("*").alias("row")), "row")
+    # as a generated column the verdict is computed once, and not again for the filter
+    return judged.select("row", F.explode(F.array(kept)).alias("kept")).where("kept").select("row.*")

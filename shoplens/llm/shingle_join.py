@@ -27,6 +27,7 @@ from shoplens.llm.storage import stored
 
 _BAND_GROWTH = 1.4
 _FINE_BITS = 1024
+_BLOCK_MEMBERS = 2000  # of one sketch word that are compared with each other in one go
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,6 +195,59 @@ def _may_link(percent: int):
     )
 
 
+def _likely_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that share a ``word`` and may link, by sizes and fine sketches.
+
+    ``members`` has ``word, members`` (how many share it), ``class, component, size, bits``. Members of a word are
+    compared in memory and only likely pairs are put out. Those of a common word are dealt into blocks, and
+    each two blocks meet in a cell of their own, so that no task holds more than a few blocks.
+    """
+    blocks = F.ceil(F.col("members") / _BLOCK_MEMBERS).cast("int")
+    block = F.pmod(F.xxhash64("class"), blocks).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least("block", other) * blocks + F.greatest("block", other))
+    dealt = members.withColumn("block", block).withColumn("cell", F.explode(cells)).drop("members")
+
+    def compared(batch: pa.Table) -> pa.RecordBatch:
+        word, cell, block, name, component, size = (
+            batch.column(c).to_numpy() for c in ("word", "cell", "block", "class", "component", "size")
+        )
+        bits = batch.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1)
+        new = np.append(True, (word[1:] != word[:-1]) | (cell[1:] != cell[:-1]))
+        group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        # where two blocks meet, each has been compared with itself elsewhere
+        within = (np.minimum.reduceat(block, starts) == np.maximum.reduceat(block, starts))[group]
+        found, at, apart = [np.zeros((0, 2), dtype=np.int64)], np.arange(batch.num_rows), 0
+        while len(at):
+            apart += 1
+            at = at[at + apart < batch.num_rows]
+            at = at[group[at + apart] == group[at]]
+            other = at + apart
+            fits = (component[at] != component[other]) & (within[at] | (block[at] != block[other]))
+            fits &= 100 * np.minimum(size[at], size[other]) >= percent * np.maximum(size[at], size[other])
+            one, other = at[fits], other[fits]
+            flipped = np.bitwise_count(bits[one] ^ bits[other]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * flipped <= (100 - percent) * (size[one] + size[other])
+            found.append(np.sort(np.stack([name[one[near]], name[other[near]]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({})
+        for batch in batches:
+            held = pa.concat_tables([held, pa.Table.from_batches([batch])] if held.num_rows else [pa.Table.from_batches([batch])])
+            word, cell = held.column("word").to_numpy(), held.column("cell").to_numpy()
+            # the last group may go on in the next batch
+            others = np.flatnonzero((word != word[-1:]) | (cell != cell[-1:]))
+            if len(others):
+                yield compared(held.slice(0, others[-1] + 1))
+                held = held.slice(others[-1] + 1)
+        if held.num_rows:
+            yield compared(held)
+
+    ordered = dealt.repartition("word", "cell").sortWithinPartitions("word", "cell")
+    return ordered.mapInArrow(rows, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Each document's group of near duplicates: ``doc_id, n_shingles, component_id``.
 
@@ -239,16 +293,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = members.join(groups, F.col("class") == F.col("node"), "left").select(
         "word", "class", F.coalesce("component", "class").alias("component")
     )
-    split = grouped.groupBy("word").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    split = split.where("low < high").select(F.bitwise_not("word").alias("key"))
-    apart = grouped.withColumn("key", F.bitwise_not("word")).join(split, "key").drop("key")
-    apart = stored(apart.join(fine, F.col("class") == F.col("doc_id")).drop("doc_id"), "unlinked-members")
-    a, b = (
-        apart.select("word", *(F.col(c).alias(f"{side}_{c}") for c in ("class", "component", "size", "bits")))
-        for side in "ab"
+    split = grouped.groupBy("word").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
     )
-    more = a.join(b, "word").where("a_component < b_component").where(_may_link(percent))
-    more = _verified(more.selectExpr("a_class as a", "b_class as b").distinct(), texts, width, percent)
+    split = split.where("low < high").select(F.bitwise_not("word").alias("key"), "members")
+    apart = grouped.withColumn("key", F.bitwise_not("word")).join(split, "key").drop("key")
+    apart = apart.join(fine, F.col("class") == F.col("doc_id")).drop("doc_id")
+    more = _verified(_likely_pairs(apart, percent), texts, width, percent)
     groups = connected_components(links.unionByName(more))
 
     labels = classes.join(groups, F.col("class") == F.col("node"), "left").select(

@@ -94,17 +94,21 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, most_copies: int = 2) -> DataFrame:
-    """The documents that a mix takes, once per copy, sorted by finish time across all partitions.
+def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The documents that a mix takes, once per copy, with the time at which each is taken.
 
-    ``taken_at`` is that time, by which the order can be had again after the rows were stored.
+    The time is the last column; its name is ``taken_at``, or that and a number if ``docs`` has such a column.
+    Sorted by it, then by ``doc_id``, the documents are in step with the weights from the first to the last.
+    All columns of ``docs`` stay as they are. Texts are joined to the mix where they are read if it is small.
     """
-    taken = mix.where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies", "finish", "source_size", "target")
-    taken = taken.dropDuplicates(["taken_id"])
-    copied = docs.join(taken, docs["doc_id"] == taken["taken_id"]).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    taken = mix.where("copies > 0 and doc_id is not null").dropDuplicates(["doc_id"])
+    times = F.transform(
+        F.sequence(F.lit(0), F.col("copies") - 1), lambda copy: F.col("finish") + copy * F.col("source_size") / F.col("target")
     )
-    time = F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")
-    return copied.withColumn("taken_at", time).orderBy("taken_at", "taken_id").select(
-        *(docs[name] for name in docs.columns), "taken_at"
+    taken = stored(taken.select(F.col("doc_id").alias("taken_id"), times.alias("times")), "taken-documents")
+    rows = docs.select(docs["doc_id"].cast("long").alias("id"), F.struct("*").alias("row"))
+    used = {name.lower() for name in docs.columns}
+    time = next(name for name in ("taken_at", *(f"taken_at_{i}" for i in range(2, len(used) + 3))) if name not in used)
+    return rows.join(taken, F.col("id") == F.col("taken_id")).select("row", F.explode("times").alias("time")).select(
+        "row.*", F.col("time").alias(time)
     )

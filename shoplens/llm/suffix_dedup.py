@@ -47,6 +47,9 @@ def _places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
             new = np.append(True, (hashes[:, 1:] != hashes[:, :-1]).any(axis=0))[: len(order)]
             first, rest = order[new], order[~new]
             owner = np.cumsum(new)[~new] - 1
+            # a row that repeats another of its document is at the same place, not at a later one
+            moved = (doc_id[rest] != doc_id[first[owner]]) | (found.start[rest] != found.start[first[owner]])
+            rest, owner = rest[moved], owner[moved]
             places = pa.StructArray.from_arrays(
                 [pa.array(doc_id[rest], pa.int64()), pa.array(found.start[rest], pa.int32())], names=["doc_id", "start"]
             )
@@ -71,8 +74,9 @@ def _places(texts: DataFrame, window: int, anchor: int) -> DataFrame:
 def _settled(places: DataFrame) -> DataFrame:
     """The paths that stand earlier too (``later``), and the first ones whose anchor has other contents."""
     contents = Window.partitionBy("anchor")
-    earlier = F.lag("content").over(contents.orderBy("content", "doc_id", "start"))
-    marked = places.withColumn("later", F.coalesce(earlier == F.col("content"), F.lit(False))).withColumn(
+    place = F.struct("doc_id", "start")
+    earliest = F.first(place).over(Window.partitionBy("anchor", "content").orderBy("doc_id", "start"))
+    marked = places.withColumn("later", place > earliest).withColumn(
         "branches", F.min("content").over(contents) != F.max("content").over(contents)
     )
     return marked.where("later or branches or size(others) > 0").select(
@@ -115,6 +119,9 @@ def _pieces(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
 def _shard_repeats(shard: pa.Table, window: int) -> pa.RecordBatch:
     """Runs of windows of one shard that also start earlier in it."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    places = np.stack([shard.column("doc_id").to_numpy(), shard.column("start").to_numpy()])
+    # repeated rows of a document bring the same pieces again
+    shard = shard.filter(pa.array(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0))))
     data, first = text_bytes(shard.column("piece").combine_chunks())
     size = np.diff(first)
     # a 1 ends each piece and a 0 the shard, so that no common prefix crosses a border unseen

@@ -169,7 +169,8 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     # one row per file is enough to know where each file begins
     files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("ids"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", "part-([0-9]+)", 1).cast("long")  # as text, longer numbers would come too early
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
     return _records(spark, folder).join(files, "file").select(
         "doc_id", (F.col("before") + F.col("ids_before")).alias("start"), "n_tokens", "ids_crc32", "file", "offset", "n_bytes"

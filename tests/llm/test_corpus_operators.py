@@ -8,18 +8,23 @@ import hashlib
 import os
 import random
 import re
+import shutil
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 import corpus_pipeline
+from shoplens.llm import shingle_join
 from shoplens.llm.decontamination import _overlap, benchmark_overlaps, shared_run
 from shoplens.llm.license_scan import align, scan_licenses
 from shoplens.llm.licenses import LICENSE_TEXTS
+from shoplens.llm.pretokens import split_pretokens
 from shoplens.llm.quality_rules import apply_quality_rules
 from shoplens.llm.shingle_join import near_duplicate_groups
 from shoplens.llm.source_mix import mix_sources, mixed_documents
@@ -87,10 +92,20 @@ def test_repeated_strings(corpus, texts, crowd, monkeypatch):
             if data[i : i + size] in seen:
                 gone[i : i + size] = b"\1" * size
             seen.add(data[i : i + size])
-        want[doc] = len(data), sum(gone), len([run for run in gone.split(b"\0") if run])
-    # repeated rows would both be kept or both lose the same bytes
-    found = remove_repeated_strings(corpus.dropDuplicates(["doc_id"]), window=size, anchor=12).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans) for r in found if r.doc_id is not None} == want
+        kept = hashlib.sha256(bytes(byte for byte, lost in zip(data, gone, strict=True) if not lost)).hexdigest()
+        want[doc] = len(data), sum(gone), len([run for run in gone.split(b"\0") if run]), kept
+    found = remove_repeated_strings(corpus, window=size, anchor=12).collect()
+    assert len(found) == len(texts) + 2
+    for r in found:
+        assert r.doc_id is None or (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id]
+
+
+def test_repeated_rows_keep_their_text(spark):
+    text = " ".join(f"word{i}" for i in range(70))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    for parts in (1, 3):
+        found = remove_repeated_strings(docs.repartition(parts)).collect()
+        assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (2, len(text))]
 
 
 def test_suffix_array():
@@ -119,6 +134,21 @@ def test_near_duplicates(corpus, texts, width, percent):
     }
 
 
+def test_unlike_documents_with_a_common_passage(spark, monkeypatch):
+    """Very many documents share most sketch words but no link; blocks of them are compared in turn."""
+    monkeypatch.setattr(shingle_join, "_BLOCK_MEMBERS", 6)
+    rng = random.Random(6)
+    notice = [f"n{i}" for i in range(60)]
+    documents = [notice + [f"d{doc}w{i}" for i in range(40)] for doc in range(90)]
+    for doc in range(0, 90, 10):  # near copies of some of them
+        copy = list(documents[doc])
+        copy[rng.randrange(60, 100)] = "other"
+        documents.append(copy)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(documents)], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_duplicate_groups(docs).collect()}
+    assert found == {i: (i - 90) * 10 if i >= 90 else i for i in range(99)}
+
+
 def test_tokens(spark, corpus, texts, scratch_dir):
     encoder = Tokenizer.from_file(TOKENIZER)
     ids = {doc: encoder.encode(text, add_special_tokens=False).ids for doc, text in texts.items()}
@@ -133,9 +163,36 @@ def test_tokens(spark, corpus, texts, scratch_dir):
         start += len(want)
 
 
+def test_pieces_of_every_character():
+    """Each character between a letter and an apostrophe is cut as the tokenizers library cuts it."""
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    points = [*range(1, 0xD800), *range(0xE000, 0x110000)]
+    for at in range(0, len(points), 1 << 16):
+        text = " ".join(f"a{chr(point)}'s" for point in points[at : at + (1 << 16)])
+        found = split_pretokens(pa.array([text]))
+        ends = np.append(0, np.cumsum([len(character.encode()) for character in text]))
+        assert found.starts.tolist() == ends[[start for _, (start, _) in cut(text)]].tolist()
+
+
+def test_token_records_of_very_many_files(spark, scratch_dir):
+    """Records stand in the order of the files' numbers, not of their names."""
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    write_token_records(docs, f"{scratch_dir}/a", TOKENIZER)
+    index = spark.read.parquet(f"{scratch_dir}/a/index").collect()
+    [path] = {row.file for row in index}
+    for number in (99999, 100000, 10000):
+        name = f"part-{number:05d}-x.txt"
+        os.makedirs(f"{scratch_dir}/b/records", exist_ok=True)
+        shutil.copy(f"{scratch_dir}/a/records/{path}", f"{scratch_dir}/b/records/{name}")
+    rows = [(r.doc_id, f"part-{n:05d}-x.txt", r.n_tokens) for r in index for n in (99999, 100000, 10000)]
+    spark.createDataFrame(rows, "doc_id long, file string, n_tokens long").write.parquet(f"{scratch_dir}/b/index")
+    found = read_token_records(spark, f"{scratch_dir}/b").orderBy("start").collect()
+    assert [int(row.file[5:-6]) for row in found] == [10000] * 2 + [99999] * 2 + [100000] * 2
+
+
 def test_token_records_in_the_order_of_a_mix(spark, corpus, scratch_dir):
     docs = corpus.dropDuplicates(["doc_id"]).where("doc_id is not null")
-    mixed = mixed_documents(docs, mix_sources(docs))
+    mixed = mixed_documents(docs, mix_sources(docs)).orderBy("taken_at", "doc_id")
     write_token_records(mixed.repartition(3), f"{scratch_dir}/records", TOKENIZER, order=["taken_at"])
     found = read_token_records(spark, f"{scratch_dir}/records").orderBy("start").collect()
     assert [row.doc_id for row in found] == [row.doc_id for row in mixed.collect()]
