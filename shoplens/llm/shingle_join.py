@@ -13,7 +13,8 @@ earlier link connects, so a large group of copies costs no more than its rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -150,40 +151,61 @@ def _sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.where("doc_id is not null").mapInArrow(rows, "word long, set_id long")
 
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The shingles of the wanted documents."""
+def _long_sketch(values: np.ndarray) -> bytes:
+    """The size of a set, and a sketch of it that has four to eight bits for every shingle."""
+    bits = max(64, 1 << int(4 * len(values) - 1).bit_length())
+    flips = np.bincount((mix(values) >> np.uint64(8)).astype(np.int64) & (bits - 1), minlength=bits)
+    return struct.pack("<q", len(values)) + np.packbits((flips & 1).astype(np.uint8)).tobytes()
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            values, first = _shingles(batch.column("text"), width)
-            sets = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"]
-            )
 
-    return texts.join(wanted, "doc_id").mapInArrow(rows, "doc_id long, shingles binary").dropDuplicates(["doc_id"])
+def _sketches_near(one: memoryview, other: memoryview, percent: int) -> bool:
+    """Whether two long sketches leave room for a link."""
+    size = sum(struct.unpack_from("<q", sketch)[0] for sketch in (one, other))
+    short, long = sorted((np.frombuffer(sketch[8:], dtype=np.uint8) for sketch in (one, other)), key=len)
+    while len(long) > len(short):
+        long = long[: len(long) // 2] ^ long[len(long) // 2 :]  # the sketch of the same set with half the bits
+    return (100 + percent) * int(np.bitwise_count(short ^ long).sum()) <= (100 - percent) * size
+
+
+def _sets_link(one: memoryview, other: memoryview, percent: int) -> bool:
+    """Whether two sets of shingles are similar enough."""
+    one, other = (np.frombuffer(values, dtype=np.uint64) for values in (one, other))
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    common = int((one[at] == other).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose shingle sets are similar enough. Only their own texts are cut again."""
+    """The pairs ``a, b`` whose shingle sets are similar enough.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            left, right = batch.column("left"), batch.column("right")
-            for i in range(batch.num_rows):
-                one, other = (np.frombuffer(side[i].as_buffer(), dtype=np.uint64) for side in (left, right))
-                at = np.minimum(np.searchsorted(one, other), len(one) - 1)
-                common = int((one[at] == other).sum())
-                keep.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = stored(pairs, "likely-pairs")
-    wanted = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b as doc_id")).distinct()
-    sets = stored(_shingle_sets(texts, wanted, width), "shingle-sets")
-    with_left = pairs.join(sets.selectExpr("doc_id as a", "shingles as left"), "a")
-    both = with_left.join(sets.selectExpr("doc_id as b", "shingles as right"), "b").select("a", "b", "left", "right")
-    return both.mapInArrow(rows, "a long, b long")
+    Only their own texts are cut again: first for sketches as long as the sets need, which rule out most
+    unlike pairs, then for the sets themselves.
+    """
+
+    def contents(wanted: DataFrame, content: Callable[[np.ndarray], bytes]) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                values, first = _shingles(batch.column("text"), width)
+                sets = [content(values[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "content"])
+
+        return texts.join(wanted, "doc_id").mapInArrow(rows, "doc_id long, content binary").dropDuplicates(["doc_id"])
+
+    for content, fits in ((_long_sketch, _sketches_near), (np.ndarray.tobytes, _sets_link)):
+
+        def fitting(batches: Iterator[pa.RecordBatch], fits=fits) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sides = (batch.column("left"), batch.column("right"))
+                keep = [fits(*(memoryview(side[i].as_buffer()) for side in sides), percent) for i in range(batch.num_rows)]
+                yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        pairs = stored(pairs, "likely-pairs")
+        wanted = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b as doc_id")).distinct()
+        sets = stored(contents(wanted, content), "set-contents")
+        with_left = pairs.join(sets.selectExpr("doc_id as a", "content as left"), "a")
+        both = with_left.join(sets.selectExpr("doc_id as b", "content as right"), "b").select("a", "b", "left", "right")
+        pairs = both.mapInArrow(fitting, "a long, b long")
+    return pairs
 
 
 def _may_link(percent: int):
