@@ -50,8 +50,9 @@ def _classes() -> np.ndarray:
     out = np.empty(0x110000, dtype=np.uint8)
     out[:0x80] = [kind(chr(point)) for point in range(0x80)]
     # beyond ASCII no character joins one of another class, so neighbours in one piece are alike
-    for first, end in ((0x80, 0xD800), (0xE000, 0x110000)):  # surrogates lie between
-        every = "".join(map(chr, range(first, end)))
+    step = 0x800
+    for first in (0x80, *range(step, 0xD800, step), *range(0xE000, 0x110000, step)):  # surrogates lie between
+        every = "".join(map(chr, range(first, first // step * step + step)))
         for _, (start, stop) in cut(every):
             out[first + start : first + stop] = kind(every[start])
     return out

@@ -32,7 +32,7 @@ from shoplens.llm.sequences import small_batches
 from shoplens.llm.storage import as_text
 
 _FILE_BYTES = 12 << 20  # of text; the records of a file are read by one task
-_KNOWN_PIECES = 1 << 20  # pre-tokens that a worker remembers
+_KNOWN_PIECES = 1 << 19  # pre-tokens that a worker remembers
 
 
 def masked_crc(data: bytes) -> int:
