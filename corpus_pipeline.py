@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import benchmark_overlaps
-from shoplens.llm.quality_rules import good_documents
+from shoplens.llm.quality_rules import apply_quality_rules
 from shoplens.llm.queries import byte_tokenizer, table
 from shoplens.llm.shingle_join import near_duplicate_groups
 from shoplens.llm.source_mix import mix_sources, mixed_documents
@@ -35,7 +35,8 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the base checks or that the rules learned from the labels reject."""
-    return good_documents(docs, table(spark, tables_dir, "labels"))
+    verdicts = apply_quality_rules(docs, table(spark, tables_dir, "labels"))
+    return _without(docs.where("doc_id is not null"), verdicts.where("not kept and doc_id is not null"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
