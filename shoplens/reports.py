@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx, funnel, marketing, marketplace, retention, sales
+from shoplens.operators import approx, funnel, history, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import (
     current_orders,
@@ -339,6 +339,21 @@ def standardize_customer_cities(spark: SparkSession, tables_dir: str) -> DataFra
     return marketplace.standardize_customer_cities(_raw(spark, tables_dir).shop_customers)
 
 
+# As known on past dates ---------------------------------------------------
+
+
+def order_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders under way at the end of each day, per status, with overdue ones and their mean age."""
+    return history.order_backlog_by_day(_raw(spark, tables_dir).shop_orders)
+
+
+def return_on_ad_spend_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return on ad spend at each month's end, as known then and as known now."""
+    raw = _raw(spark, tables_dir)
+    payments = order_payment_totals(raw.order_payments)
+    return history.return_on_ad_spend_as_reported(raw.shop_orders, payments, raw.ad_spend, raw.channels)
+
+
 # Approximate --------------------------------------------------------------
 
 
