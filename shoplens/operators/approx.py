@@ -9,15 +9,17 @@ well inside 5% of the count and 1% of the rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.common import year_month
+from shoplens.functions.common import month_start, year_month
 
 # Relative standard deviation of the distinct-count sketches (1%).
 DEFAULT_RSD = 0.01
 # Rank accuracy of the quantile summaries: error at most 1/accuracy of the rows.
 DEFAULT_ACCURACY = 10_000
+# Binary logarithm of the registers in a stored sketch.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_sessions_per_stage(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -79,3 +81,38 @@ def top_products_by_units(lines: DataFrame, orders: DataFrame, top_n: int = 20)
     valid_lines = lines.join(orders.select("order_id"), "order_id")
     units = valid_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("units_estimate"))
     return units.orderBy(F.desc("units_estimate"), F.asc("product_id")).limit(top_n)
+
+
+def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
+    """One mergeable sketch of the distinct persons who bought, per order date: ``order_date, buyers``.
+
+    ``orders`` has ``user_key, order_date``. The standard error of an estimate is under 1%, also after merging.
+    """
+    return orders.groupBy("order_date").agg(F.hll_sketch_agg("user_key", F.lit(SKETCH_LOG_SIZE)).alias("buyers"))
+
+
+def distinct_buyers_between(sketches: DataFrame, first: str | Column, last: str | Column) -> DataFrame:
+    """Estimated distinct buyers from ``first`` to ``last`` (both included), from daily sketches alone."""
+    days = sketches.where(F.col("order_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
+    return days.agg(F.coalesce(merged, F.lit(0)).alias("buyers_estimate"))
+
+
+def distinct_buyers_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct buyers of every span of whole months, from daily sketches alone.
+
+    Days are merged to months first; the spans that begin in one month then grow month by month.
+    """
+    months = sketches.groupBy(month_start("order_date").alias("month")).agg(F.hll_union_agg("buyers").alias("buyers"))
+    step = F.expr("INTERVAL 1 MONTH")
+    following = F.lead("month").over(Window.orderBy("month"))  # one row per month
+    filled = months.withColumn("end", F.coalesce((following - step).cast("date"), F.col("month"))).select(
+        F.explode(F.sequence("month", "end", step)).alias("to"), F.when(F.col("to") == F.col("month"), F.col("buyers")).alias("buyers")
+    )
+    first = months.select(F.min("month")).scalar()
+    spans = filled.withColumn("from", F.explode(F.sequence(first, F.col("to"), step)))
+    so_far = Window.partitionBy("from").orderBy("to").rowsBetween(Window.unboundedPreceding, 0)
+    return spans.select(
+        year_month("from").alias("from_month"), year_month("to").alias("to_month"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers").over(so_far)), F.lit(0)).alias("buyers_estimate"),
+    )

@@ -15,18 +15,23 @@ fitted coefficients.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.common import month_start
 from shoplens.operators import retention
 from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
+from shoplens.session import workspace
 from shoplens.sources.raw import RawTables
+from shoplens.sources.sinks import replace_table
 
 SEED = 7
 
@@ -83,6 +88,52 @@ def churn_propensity(features: DataFrame) -> DataFrame:
     )
 
 
+def held_out_churn(features: DataFrame, folds: int = 5) -> DataFrame:
+    """A churn prediction for every eligible person by a model trained without them.
+
+    Persons are dealt into ``folds`` by a hash of their key; each fold is scored by a model of the others.
+    While there is nobody to learn from, the prediction is one half.
+    """
+    eligible = features.where("eligible").withColumn("label", F.col("is_churned").cast("double"))
+    eligible = eligible.withColumn("fold", F.pmod(F.xxhash64("user_key"), F.lit(folds)))
+    scored = []
+    for fold in range(folds):
+        rest, own = eligible.where(F.col("fold") != fold), eligible.where(F.col("fold") == fold)
+        if rest.isEmpty():
+            scored.append(own.withColumn("predicted_churn", F.lit(0.5)))
+        else:
+            predicted = vector_to_array("probability")[1]
+            scored.append(churn_pipeline().fit(rest).transform(own).withColumn("predicted_churn", predicted))
+    columns = ("user_key", "first_order_date", "is_churned", "predicted_churn")
+    return reduce(DataFrame.unionByName, (part.select(*columns) for part in scored))
+
+
+def churn_prediction_quality(predictions: DataFrame) -> DataFrame:
+    """Calibration and ranking quality of churn predictions per cohort month.
+
+    ``auc`` is the share of pairs of a churned and a retained customer in which the churned one has the higher
+    prediction, ties counting half. Customers with equal predictions are counted before they are ranked.
+    """
+    cohort = month_start("first_order_date").alias("cohort_month")
+    ties = predictions.groupBy(cohort, "predicted_churn").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("is_churned").cast("long")).alias("churned")
+    )
+    below = Window.partitionBy("cohort_month").orderBy("predicted_churn").rowsBetween(Window.unboundedPreceding, -1)
+    stayed = F.col("n") - F.col("churned")
+    won = F.col("churned") * (F.coalesce(F.sum(stayed).over(below), F.lit(0)) + stayed / 2)
+    months = ties.withColumn("won", won).groupBy("cohort_month").agg(
+        F.sum("n").alias("customers"), F.sum("churned").alias("churned_customers"),
+        F.sum(F.col("predicted_churn") * F.col("n")).alias("predicted"), F.sum("won").alias("won"),
+    )
+    observed, predicted = F.col("churned_customers") / F.col("customers"), F.col("predicted") / F.col("customers")
+    pairs = F.col("churned_customers").cast("double") * (F.col("customers") - F.col("churned_customers"))
+    return months.select(
+        "cohort_month", "customers", "churned_customers", observed.alias("observed_churn_rate"),
+        predicted.alias("mean_predicted_churn"), (predicted - observed).alias("calibration_gap"),
+        F.try_divide("won", pairs).alias("auc"),
+    ).orderBy("cohort_month")
+
+
 def value_pipeline() -> Pipeline:
     """Linear regression of 180-day revenue (``label``) on first-order traits."""
     return Pipeline(
@@ -111,6 +162,20 @@ def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn_propensity(first_order_features(days, last_order_date(valid_orders(raw.shop_orders))))
 
 
+def churn_propensity_model_evaluation(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How well churn can be told from first orders: held-out ranking quality and calibration per cohort month.
+
+    The prediction of each customer is stored as table ``churn_predictions``.
+    """
+    raw = RawTables(spark, tables_dir)
+    days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
+    warehouse = warehouse or workspace(spark, "tables")
+    # every fold reads the features again, so they are stored first
+    features = first_order_features(days, last_order_date(valid_orders(raw.shop_orders)))
+    features = replace_table(features.where("eligible"), "churn_features", warehouse)
+    return churn_prediction_quality(replace_table(held_out_churn(features), "churn_predictions", warehouse))
+
+
 def early_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted 180-day revenue of new customers, trained on eligible customers' revenue."""
     raw = RawTables(spark, tables_dir)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens import reports
 from shoplens.functions.common import valid_status
-from shoplens.operators import funnel, marketing, marketplace, retention, sales
+from shoplens.operators import approx, funnel, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
 from shoplens.session import workspace
@@ -307,3 +307,11 @@ def merge_ad_spend_reports(spark: SparkSession, tables_dir: str, warehouse: str
     """Rebuild the daily spend table from all campaign spend reports and return it."""
     raw = RawTables(spark, tables_dir)
     return merge_spend_reports(raw.ad_spend, _warehouse(spark, warehouse), full_reload=True)
+
+
+def distinct_buyers_by_period(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store a sketch of each day's buyers as ``daily_buyers`` and estimate the buyers of every span of months from it."""
+    raw = RawTables(spark, tables_dir)
+    orders = person_orders(raw.shop_orders, raw.shop_customers)
+    stored = replace_table(approx.daily_buyer_sketches(orders), "daily_buyers", _warehouse(spark, warehouse))
+    return approx.distinct_buyers_by_period(stored)

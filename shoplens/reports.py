@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import approx, funnel, history, marketing, marketplace, retention, sales
+from shoplens.operators import approx, funnel, history, journeys, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import (
     current_orders,
@@ -90,6 +90,11 @@ def session_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.session_label_mismatch(_raw(spark, tables_dir).web_events)
 
 
+def purchases_lost_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of purchase from each funnel stage, and purchases gained if no session left there."""
+    return journeys.purchases_lost_by_stage(star.build_fact_events(_raw(spark, tables_dir).web_events))
+
+
 # Marketing ----------------------------------------------------------------
 
 

@@ -12,6 +12,8 @@ every batch, to which late rows add like any others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,26 +170,28 @@ ALERT_SCHEMA = "session_id string, channel_id int, cart_time timestamp_ntz"
 TIMES_SCHEMA = "session_id string, cart_time timestamp_ntz, channel_id int, purchase_time timestamp_ntz"
 
 
-def cart_and_purchase_times(events: DataFrame) -> DataFrame:
+def cart_and_purchase_times(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """What the alert rule needs of a batch: each session's first cart and a few purchase times.
 
     Of the purchases in half an hour, the first and the last answer for any 30-minute window, so a busy
-    session adds little. Summaries of different batches can simply be put together.
+    session adds little. Summaries of different batches can simply be put together. ``keys`` are further
+    columns by which events are summarised apart.
     """
     # Ties on the cart time go to the smallest channel id, NULL last.
     first = F.min_by("channel_id", F.struct("stage_timestamp", F.coalesce("channel_id", F.lit(2**31 - 1))))
     carts = (
         events.where(F.col("stage") == "add_to_cart")
-        .groupBy("session_id")
+        .groupBy("session_id", *keys)
         .agg(F.min("stage_timestamp").alias("cart_time"), first.alias("channel_id"))
         .withColumn("purchase_time", F.lit(None).cast("timestamp_ntz"))
     )
     purchases = (
         events.where(F.col("stage") == "purchase")
-        .groupBy("session_id", F.window("stage_timestamp", "30 minutes").alias("half_hour"))
+        .groupBy("session_id", *keys, F.window("stage_timestamp", "30 minutes").alias("half_hour"))
         .agg(F.min("stage_timestamp").alias("first"), F.max("stage_timestamp").alias("last"))
         .select(
             "session_id",
+            *keys,
             F.lit(None).cast("timestamp_ntz").alias("cart_time"),
             F.lit(None).cast("int").alias("channel_id"),
             F.explode(F.array_distinct(F.array("first", "last"))).alias("purchase_time"),

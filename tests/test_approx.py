@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from conftest import duck, tables
 from shoplens import reports
+from shoplens.operators import approx
+from shoplens.plans import jobs
 
 SF = "sf0.01"
 
@@ -94,3 +96,35 @@ def test_top_products_cover_the_leaders(spark, folder):
             assert p in got
     for p, e in got.items():
         assert abs(e - truth[p]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_buyers_of_any_span(spark, folder, scratch_dir):
+    bought = """
+        SELECT customer_unique_id AS person, order_purchase_timestamp::DATE AS day
+        FROM (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1)
+        JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers) USING (customer_id)
+        WHERE order_status NOT IN ('canceled', 'unavailable')"""
+    months = f"""
+        WITH bought AS ({bought}), months AS (
+          SELECT unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS m FROM bought)
+        SELECT strftime(a.m, '%Y-%m'), strftime(b.m, '%Y-%m'), count(DISTINCT person)
+        FROM months a JOIN months b ON a.m <= b.m LEFT JOIN bought ON day >= a.m AND day < b.m + INTERVAL 1 MONTH GROUP BY ALL"""
+    want = {(first, last): n for first, last, n in duck(tables(folder)).execute(months).fetchall()}
+    found = {(r[0], r[1]): r[2] for r in jobs.distinct_buyers_by_period(spark, tables(folder), scratch_dir).collect()}
+    assert found.keys() == want.keys()
+    assert all(abs(found[span] - n) <= max(1, 0.05 * n) for span, n in want.items())
+    few = f"SELECT count(DISTINCT person) FROM ({bought}) WHERE day BETWEEN '2023-02-11' AND '2023-05-03'"
+    exact = duck(tables(folder)).execute(few).fetchone()[0]
+    estimate = approx.distinct_buyers_between(spark.table("daily_buyers"), "2023-02-11", "2023-05-03").first()[0]
+    assert abs(estimate - exact) <= max(1, 0.05 * exact)
+
+
+def test_months_without_buyers(spark):
+    days = [("a", "2024-01-31"), ("b", "2024-04-01"), ("a", "2024-04-30")]
+    orders = spark.createDataFrame(days, "user_key string, order_date string").withColumn("order_date", F.to_date("order_date"))
+    found = approx.distinct_buyers_by_period(approx.daily_buyer_sketches(orders)).collect()
+    assert {(r[0][-1], r[1][-1]): r[2] for r in found} == {
+        ("1", "1"): 1, ("1", "2"): 1, ("1", "3"): 1, ("1", "4"): 2, ("2", "2"): 0, ("2", "3"): 0, ("2", "4"): 2,
+        ("3", "3"): 0, ("3", "4"): 2, ("4", "4"): 2,
+    }

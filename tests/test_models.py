@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from conftest import tables
+from shoplens import reports
 from shoplens.operators import models
 from shoplens.sources.raw import RawTables
 
@@ -85,3 +87,30 @@ def test_segments_are_nearest_centres(spark):
     for r in rows:
         x = r["features"].toArray()
         assert int(np.argmin(((centres - x) ** 2).sum(axis=1))) == r["prediction"]
+
+
+def test_churn_evaluation_covers_every_eligible_customer(spark, scratch_dir):
+    quality = models.churn_propensity_model_evaluation(spark, tables("sf0.001"), scratch_dir).collect()
+    cohorts = reports.churn_by_cohort(spark, tables("sf0.001")).collect()
+    assert [row[:3] for row in quality] == [row[:3] for row in cohorts]
+    scores = spark.table("churn_predictions").collect()
+    for row in quality:
+        own = [p for p in scores if p.first_order_date.replace(day=1) == row.cohort_month]
+        mean = sum(p.predicted_churn for p in own) / len(own)
+        assert row.mean_predicted_churn == pytest.approx(mean)
+        assert row.calibration_gap == pytest.approx(mean - row.churned_customers / row.customers)
+        pairs = [(p.predicted_churn > q.predicted_churn) + (p.predicted_churn == q.predicted_churn) / 2
+                 for p in own for q in own if p.is_churned and not q.is_churned]
+        assert row.auc == (pytest.approx(sum(pairs) / len(pairs)) if pairs else None)
+
+
+def test_churn_is_predicted_without_the_customer(spark):
+    """Turning one customer's outcome round leaves that customer's own prediction as it was."""
+    features = _eligible_features(spark)
+    person = features.orderBy("user_key").first()["user_key"]
+    turned = features.withColumn("is_churned", F.when(F.col("user_key") == person, 1 - F.col("is_churned")).otherwise(F.col("is_churned")))
+    before, after = (
+        models.held_out_churn(frame).where(F.col("user_key") == person).first()["predicted_churn"] for frame in (features, turned)
+    )
+    assert before == pytest.approx(after, abs=1e-9)
+    assert models.held_out_churn(features.where(F.col("user_key") == person)).first()["predicted_churn"] == 0.5
