@@ -1,11 +1,9 @@
--- Cart sessions without a purchase row, per channel.
-WITH s AS (
-  SELECT c.channel_name, e.session_id,
-         bool_or(e.stage = 'add_to_cart') AS cart, bool_or(e.stage = 'purchase') AS bought
-  FROM web_events e JOIN channels c USING (channel_id) GROUP BY 1, 2
-), r AS (
-  SELECT channel_name, count(*) AS cart_sessions, count(*) FILTER (WHERE NOT bought) AS abandoned_sessions
-  FROM s WHERE cart GROUP BY 1
+-- Cart sessions per channel, and those of them without a purchase row on any channel.
+WITH r AS (
+  SELECT channel_name, count(DISTINCT session_id) AS cart_sessions,
+         count(DISTINCT session_id) FILTER (session_id NOT IN (SELECT session_id FROM web_events WHERE stage = 'purchase'))
+           AS abandoned_sessions
+  FROM web_events JOIN channels USING (channel_id) WHERE stage = 'add_to_cart' GROUP BY 1
 )
 SELECT channel_name, cart_sessions, abandoned_sessions,
        ((20000 * abandoned_sessions + cart_sessions) // (2 * cart_sessions)) / 100.0 AS abandonment_pct

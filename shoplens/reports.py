@@ -75,7 +75,7 @@ def funnel_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cart_abandonment_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of a channel's cart sessions that have no purchase row on that channel."""
+    """Share of a channel's cart sessions that never purchased on any channel."""
     raw = _raw(spark, tables_dir)
     return funnel.cart_abandonment_by_channel(raw.web_events, raw.channels)
 

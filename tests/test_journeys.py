@@ -1,4 +1,4 @@
-"""Purchases lost by stage: worked cases, and laws on the given tables."""
+"""Purchases lost by stage and abandoned carts: worked cases, and laws on the given tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 
 from conftest import tables
 from shoplens import reports
+from shoplens.operators.funnel import cart_abandonment_by_channel
 from shoplens.operators.journeys import purchase_chances, purchases_lost_by_stage, stage_steps
 from shoplens.plans.star import build_fact_events
 from shoplens.sources.raw import RawTables
@@ -51,3 +52,11 @@ def test_chances_explain_all_purchases(spark, folder):
     bought = sum(row.steps for row in steps if row.next_stage == "purchase" and row.stage is not None)
     assert sum(row.starts * row.purchase_chance for row in found) == pytest.approx(bought)
     assert all(row.purchases_gained is None or row.purchases_gained >= -1e-9 for row in found)
+
+
+def test_purchase_on_any_channel_clears_the_cart(spark):
+    rows = [("s1", 1, "add_to_cart"), ("s1", 2, "purchase"), ("s2", 1, "add_to_cart"), ("s2", None, "purchase"),
+            ("s3", 1, "add_to_cart"), ("s3", 2, "add_to_cart"), ("s3", 2, "add_to_cart"), ("s4", 99, "add_to_cart")]
+    events = spark.createDataFrame(rows, "session_id string, channel_id int, stage string")
+    channels = spark.createDataFrame([(1, "one"), (2, "two")], "channel_id int, channel_name string")
+    assert [row[:3] for row in cart_abandonment_by_channel(events, channels).collect()] == [("one", 3, 1), ("two", 1, 1)]
