@@ -5,8 +5,9 @@ switch), so a rerun replaces and never appends, and readers see either the old
 or the new version. The upsert jobs (order snapshots, ad-spend reports) keep
 "latest wins" tables whose result does not depend on how the input is split
 into batches or in what order the batches arrive: merging is a ``max_by`` over
-the union of the stored table and the new batch, which is commutative and
-idempotent, so replaying a batch changes nothing.
+the new batch and the stored rows with its keys, which is commutative and
+idempotent, so replaying a batch changes nothing. These tables are stored by
+month, and a merge writes only the months it changes.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import reports
-from shoplens.functions.common import valid_status
+from shoplens.functions.common import valid_status, year_month
 from shoplens.operators import approx, funnel, marketing, marketplace, retention, sales
 from shoplens.plans import star
 from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
 from shoplens.session import workspace
+from shoplens.sources.monthly import MONTH, create_monthly, is_monthly, merge_monthly
 from shoplens.sources.quality import checked_lookup
 from shoplens.sources.raw import RAW_SCHEMAS, RawTables, read_table
 from shoplens.sources.sinks import export_csv, read_csv, replace_table
@@ -218,39 +220,68 @@ def load_lookup_csvs(spark: SparkSession, paths: dict[str, str], warehouse: str)
     return load_lookups(spark, frames, warehouse)
 
 
+def _batch_and_stored(batch: DataFrame, table: str, scope: Sequence[str], month_of: str, full_reload: bool) -> DataFrame:
+    """``batch`` with its month, and the stored rows that it may replace: those that share its ``scope``.
+
+    A table that is not stored by month yet is taken whole, as it will be written anew.
+    """
+    spark = batch.sparkSession
+    dated = batch.withColumn(MONTH, year_month(month_of))
+    if full_reload or not spark.catalog.tableExists(table):
+        return dated
+    stored = spark.table(table).withColumn(MONTH, year_month(month_of))
+    if is_monthly(spark, table):
+        stored = stored.join(batch.select(*scope).distinct(), list(scope), "left_semi")
+    return stored.select(*dated.columns).unionByName(dated)
+
+
+def _store_months(
+    rows: DataFrame, table: str, warehouse: str, keys: Sequence[str], scope: Sequence[str], full_reload: bool
+) -> DataFrame:
+    """Merge ``rows`` into ``table``, or create it from them; returns the table without its month column."""
+    spark = rows.sparkSession
+    if full_reload or not is_monthly(spark, table):
+        create_monthly(rows, table, warehouse)
+    else:
+        merge_monthly(rows, table, warehouse, keys, scope)
+    return spark.table(table).drop(MONTH)
+
+
 def upsert_latest(
     batch: DataFrame,
     table: str,
     warehouse: str,
     keys: Sequence[str],
     version_column: str,
+    month_of: str,
     full_reload: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into ``table`` keeping, per key, the row with the greatest ``version_column``.
 
     Rows tied on the version are copies. The merge is a grouped ``max_by`` over
-    the stored rows and the batch, so batch order and replays do not matter.
-    ``full_reload`` ignores what is stored and rebuilds the table from ``batch``.
+    the batch and the stored rows with its keys, so batch order and replays do not
+    matter. The table is stored by month of ``month_of``, and only months that
+    change are written. ``full_reload`` ignores what is stored and rebuilds the
+    table from ``batch``.
     """
-    spark = batch.sparkSession
-    combined = batch
-    if not full_reload and spark.catalog.tableExists(table):
-        combined = spark.table(table).select(*batch.columns).unionByName(batch)
-    rest = [c for c in batch.columns if c not in keys and c != version_column]
+    combined = _batch_and_stored(batch, table, keys, month_of, full_reload)
+    rest = [c for c in combined.columns if c not in keys and c != version_column]
     merged = combined.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), version_column).alias("_r"), F.max(version_column).alias(version_column)
     )
-    out = merged.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest], version_column).select(*batch.columns)
-    return replace_table(out, table, warehouse)
+    out = merged.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest], version_column).select(*combined.columns)
+    return _store_months(out, table, warehouse, keys, keys, full_reload)
 
 
-def append_distinct(batch: DataFrame, table: str, warehouse: str, full_reload: bool = False) -> DataFrame:
-    """Add ``batch`` rows to ``table`` unless an equal row is already stored (replays are harmless)."""
-    spark = batch.sparkSession
-    combined = batch
-    if not full_reload and spark.catalog.tableExists(table):
-        combined = spark.table(table).select(*batch.columns).unionByName(batch)
-    return replace_table(combined.distinct(), table, warehouse)
+def append_distinct(
+    batch: DataFrame, table: str, warehouse: str, scope: Sequence[str], month_of: str, full_reload: bool = False
+) -> DataFrame:
+    """Add ``batch`` rows to ``table`` unless an equal row is already stored (replays are harmless).
+
+    Equal rows share their ``scope`` columns, which are never NULL. Only months that get new rows are written.
+    """
+    combined = _batch_and_stored(batch, table, scope, month_of, full_reload).distinct()
+    return _store_months(combined, table, warehouse, batch.columns, scope, full_reload)
 
 
 def order_snapshot_is_bad(statuses: Sequence[str] = ORDER_STATUSES):
@@ -272,8 +303,9 @@ def merge_order_snapshots(
 ) -> DataFrame:
     """Upsert one batch of order snapshots; rows failing validation go to the quarantine table."""
     bad = order_snapshot_is_bad()
-    append_distinct(batch.where(bad), quarantine, warehouse, full_reload)
-    return upsert_latest(batch.where(~bad), table, warehouse, ["order_id"], "updated_at", full_reload)
+    purchased = "order_purchase_timestamp"
+    append_distinct(batch.where(bad), quarantine, warehouse, ["order_id"], purchased, full_reload)
+    return upsert_latest(batch.where(~bad), table, warehouse, ["order_id"], "updated_at", purchased, full_reload)
 
 
 def ingest_order_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -285,7 +317,7 @@ def ingest_order_snapshots(spark: SparkSession, tables_dir: str, warehouse: str
 def order_snapshot_quarantine(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest all order snapshots and return those that failed validation, for repair and re-delivery."""
     ingest_order_snapshots(spark, tables_dir, warehouse)
-    return spark.table("order_snapshot_quarantine")
+    return spark.table("order_snapshot_quarantine").drop(MONTH)
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -300,7 +332,7 @@ def merge_spend_reports(
     """Upsert one batch of campaign reports into the daily spend table; the latest report wins."""
     cols = ["spend_date", "campaign_id", "channel_id", "spend_amount", "reported_at"]
     keys = ["spend_date", "campaign_id"]
-    return upsert_latest(batch.select(*cols), table, warehouse, keys, "reported_at", full_reload)
+    return upsert_latest(batch.select(*cols), table, warehouse, keys, "reported_at", "spend_date", full_reload)
 
 
 def merge_ad_spend_reports(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

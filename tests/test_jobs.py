@@ -70,7 +70,7 @@ def test_snapshot_merge_ignores_batch_order_and_replays(spark, scratch_dir):
     for i, b in enumerate(reversed(batches)):
         jobs.merge_order_snapshots(b, scratch_dir, "co_parts", "q_parts", full_reload=(i == 0))
     jobs.merge_order_snapshots(batches[1], scratch_dir, "co_parts", "q_parts")  # a replayed batch
-    assert same_rows(rows_of(spark.table("co_parts")), full)
+    assert same_rows(rows_of(spark.table("co_parts").drop("year_month")), full)
     assert same_rows(rows_of(spark.table("q_parts")), rows_of(spark.table("q_full")))
     assert spark.table("q_full").where("order_status IS NOT NULL AND updated_at >= order_purchase_timestamp "
                                        "AND order_status IN ('created','approved','invoiced','processing','shipped',"
@@ -82,7 +82,7 @@ def test_spend_merge_ignores_batch_order(spark, scratch_dir):
     full = rows_of(jobs.merge_spend_reports(spend, scratch_dir, "sp_full", full_reload=True))
     for i, b in enumerate(_split(spend, 4)):
         jobs.merge_spend_reports(b, scratch_dir, "sp_parts", full_reload=(i == 0))
-    assert same_rows(rows_of(spark.table("sp_parts")), full)
+    assert same_rows(rows_of(spark.table("sp_parts").drop("year_month")), full)
 
 
 def test_lookup_with_repeated_key_fails_and_is_not_stored(spark, scratch_dir):
