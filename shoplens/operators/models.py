@@ -10,6 +10,8 @@ fitted coefficients.
 * ``early_value_forecast``: expected 180-day revenue of recent customers.
 * ``session_purchase_propensity``: purchase probability of open sessions,
   learned from the stage paths of sessions that already ended.
+* ``customer_value_forecast``: every customer's orders and revenue in the coming
+  year (see ``forecast``).
 * ``customer_segments_kmeans``: recency / frequency / monetary segments.
 """
 
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.common import month_start
-from shoplens.operators import retention
+from shoplens.operators import forecast, retention
 from shoplens.plans.prepared import last_order_date, person_days, person_orders, valid_orders
 from shoplens.session import workspace
 from shoplens.sources.raw import RawTables
@@ -286,3 +288,11 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str, k: int = 4) -
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
     )
     return customer_segments(rfm, k)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's expected orders and revenue in the coming year, and how such a forecast did a year ago."""
+    raw = RawTables(spark, tables_dir)
+    days = person_days(person_orders(raw.shop_orders, raw.shop_customers, raw.order_payments))
+    horizon = valid_orders(raw.shop_orders).agg(F.max("order_date")).first()[0]
+    return forecast.customer_value_forecast(days, horizon)
