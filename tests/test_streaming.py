@@ -196,6 +196,24 @@ def test_order_changes_are_native_and_retract_replaced_states(spark, scratch_dir
     assert same_rows(rows_of(changes), want)
 
 
+def test_canceled_orders_leave_daily_revenue(spark, scratch_dir):
+    from shoplens.sources.raw import RAW_SCHEMAS
+
+    # Made-up orders: a is canceled by the second landing, b moves on, c only ever was canceled.
+    day, hour = dt.datetime(2024, 3, 1), dt.timedelta(hours=1)
+    payments = spark.sql("SELECT * FROM VALUES ('a', 10.00), ('b', 5.00), ('c', 7.00) AS t(order_id, payment)")
+    target, checkpoint = f"{scratch_dir}/changes", f"{scratch_dir}/checkpoint"
+    landings = [("a", "created", 0), ("b", "created", 0), ("c", "canceled", 0)], [("a", "canceled", 1), ("b", "shipped", 1)]
+    for rows, want in zip(landings, [("2024-03-01", 2, 15.0), ("2024-03-01", 1, 5.0)], strict=True):
+        data = [(o, "x", status, day, *[None] * 3, day, 1, day + at * hour) for o, status, at in rows]
+        frame = spark.createDataFrame(data, RAW_SCHEMAS["shop_orders"]).coalesce(1)
+        frame.write.mode("append").parquet(f"{scratch_dir}/shop_orders.parquet")
+        query = od.start_order_changes(table_stream(spark, scratch_dir, "shop_orders"), target, checkpoint)
+        run_until_caught_up(query)
+        assert query.lastProgress["stateOperators"] == []  # no order is held in memory between batches
+        assert rows_of(od.daily_revenue(od.read_changes(spark, target), payments)) == [want]
+
+
 @pytest.mark.parametrize(
     "name, counts",
     [
