@@ -44,6 +44,9 @@ def small_batches(batches: Iterator[pa.RecordBatch], limit: int = _BATCH_BYTES)
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+        # a worker lives on after its task; what its Arrow pool holds unused would be missing elsewhere
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

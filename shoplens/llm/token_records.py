@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from shoplens.llm.storage import as_text
 
 _FILE_BYTES = 12 << 20  # of text; the records of a file are read by one task
 _KNOWN_PIECES = 1 << 19  # pre-tokens that a worker remembers
+_LEARNED_AT_ONCE = 1 << 11  # the library's results take many times the memory of the ids
 
 
 def masked_crc(data: bytes) -> int:
@@ -62,10 +64,13 @@ class _Encoder:
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for at in range(0, len(pieces), _LEARNED_AT_ONCE):
+            some = pieces[at : at + _LEARNED_AT_ONCE]
+            found += (x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False))
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.append(self.ids, np.fromiter((i for ids in found for i in ids), dtype=np.uint32))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=lengths.sum()))
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts, self.lengths = np.insert(self.starts, at, starts), np.insert(self.lengths, at, lengths)

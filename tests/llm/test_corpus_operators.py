@@ -9,6 +9,8 @@ import os
 import random
 import re
 import shutil
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -32,7 +34,7 @@ from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.suffix_array import suffix_array
 from shoplens.llm.suffix_dedup import remove_repeated_strings, repeated_strings
 from shoplens.llm.token_counts import count_tokens
-from shoplens.llm.token_records import read_token_records, write_token_records
+from shoplens.llm.token_records import _Encoder, read_token_records, write_token_records
 from shoplens.llm.warc import payload_digest, read_warc, salvage, write_warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -372,3 +374,46 @@ def test_salvage_inside_one_member():
     assert [(row[3].get("warc-record-id"), row[2] is None) for row in found] == [
         ("0", True), ("1", False), ("2", True), (None, False), ("3", True)
     ]
+
+
+def test_token_encoder_learns_few_pieces_at_a_time():
+    # The library's results for many pieces at once would take a worker's memory.
+    encoder, sizes = _Encoder(TOKENIZER), []
+
+    class Counted:
+        def encode_batch_fast(self, pieces, **options):
+            sizes.append(len(pieces))
+            return library.encode_batch_fast(pieces, **options)
+
+    library, encoder.tokenizer = encoder.tokenizer, Counted()
+    texts = [" ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(a, a + 4000)) for a in (0, 4000, 2000)]
+    ids, first = encoder.encode(pa.array(texts))
+    assert sum(sizes) >= 8000 and max(sizes) <= 2048
+    for text, a, b in zip(texts, first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_workers_hand_back_memory_between_batches():
+    # In a process of its own, as a worker is.
+    script = """
+import re
+import pyarrow as pa
+from shoplens.llm.sequences import small_batches
+
+def resident():
+    return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) >> 10
+
+def texts():
+    for _ in range(3):
+        yield pa.RecordBatch.from_arrays([pa.array(["word " * 1600] * 4096)], names=["text"])
+
+before, most = resident(), 0
+for piece in small_batches(texts(), limit=8 << 20):
+    copy = piece.column("text").cast(pa.large_binary()).fill_null(b"x")
+    most = max(most, resident())
+    del piece, copy
+print(most - before, resident() - before)
+"""
+    found = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True, timeout=60)
+    most, left = map(int, found.stdout.split())
+    assert left < most / 2
